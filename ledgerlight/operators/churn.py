@@ -15,7 +15,6 @@ prediction, so it runs the same on a table or a stream.
 from __future__ import annotations
 
 import json
-import os
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -26,14 +25,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.numeric import nan_to_null, percent_text, round_dp, safe_div
+from ledgerlight.operators.encoding import NULL_TOKEN, build_dictionary, dictionary_frame, encode
 
 NUMERIC_FEATURES = ["age", "tenure_months", "monthly_usage_gb", "support_tickets"]
 FEATURE_NAMES = NUMERIC_FEATURES + ["plan_type"]
 # Values a request gets for fields it leaves out, as the scoring service defines them.
 REQUEST_DEFAULTS = {"age": 35, "tenure_months": 12, "monthly_usage_gb": 15.0, "support_tickets": 3, "plan_type": "standard"}
 UNSEEN_PLAN_CODE = 1
-NULL_TOKEN = "nan"
-MAX_DICTIONARY = 1_000_000
 HIGH_TICKETS = 6
 # Point rule (single-request scoring): at least 0.65 High/red, at least 0.35 Medium/orange, else Low/green.
 POINT_BANDS = [(0.65, "High", "red"), (0.35, "Medium", "orange")]
@@ -42,38 +40,6 @@ LOW_BAND = ("Low", "green")
 BAND_CHART_COLORS = {"Low": "#22c55e", "Medium": "#f97316", "High": "#ef4444"}
 
 
-# ---------------------------------------------------------------- dictionary
-
-def build_dictionary(df: DataFrame, column: str, null_token: str = NULL_TOKEN, max_size: int = MAX_DICTIONARY) -> list[str]:
-    """Distinct strings of ``column`` (null as ``null_token``) in code-point order.
-
-    The distinct values are computed by Spark; only the dictionary itself
-    reaches the driver, and its size is checked before it is collected.
-    """
-    values = df.select(F.coalesce(F.col(column).cast("string"), F.lit(null_token)).alias("v")).distinct()
-    n = values.count()
-    if n > max_size:
-        raise ValueError(f"{column} has {n} distinct values, more than the dictionary bound {max_size}")
-    return sorted(r.v for r in values.collect())
-
-
-def dictionary_frame(spark: SparkSession, values: list[str], value_name: str = "value") -> DataFrame:
-    return spark.createDataFrame([(v, i) for i, v in enumerate(values)], f"{value_name} string, code long")
-
-
-def encode(df: DataFrame, column: str, values: list[str], out: str, unseen: int | None = UNSEEN_PLAN_CODE, null_token: str = NULL_TOKEN) -> DataFrame:
-    """Add the dictionary code of ``column`` as ``out``; unseen strings get ``unseen``.
-
-    The dictionary has a checked size bound, so it is broadcast.
-    """
-    spark = df.sparkSession
-    d = dictionary_frame(spark, values, "_dict_value").withColumnRenamed("code", "_dict_code")
-    key = F.coalesce(F.col(column).cast("string"), F.lit(null_token))
-    joined = df.withColumn("_dict_key", key).join(F.broadcast(d), F.col("_dict_key") == F.col("_dict_value"), "left")
-    code = F.col("_dict_code") if unseen is None else F.coalesce(F.col("_dict_code"), F.lit(unseen).cast("long"))
-    return joined.withColumn(out, code).drop("_dict_key", "_dict_value", "_dict_code")
-
-
 # ---------------------------------------------------------------- split
 
 def split_flag(customer_id: Column, seed: int = 42, share: float = 0.8) -> Column:

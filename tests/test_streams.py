@@ -37,3 +37,19 @@ def test_churn_stream_equals_batch_across_restarts(spark, data_dir, tmp_path):
     cols = ["request_id", "customer_id", "churn_probability", "churn_probability_pct", "risk_level", "risk_color"]
     assert_same_rows(got.select(*cols).collect(), batch.select(*cols).collect())
     assert got.count() == got.select("request_id").distinct().count()
+
+
+def test_anomaly_stream_equals_batch_with_the_saved_model(spark, data_dir, tmp_path):
+    from ledgerlight.operators import anomaly as an
+    from ledgerlight.plans import anomaly
+    from ledgerlight.streaming import anomaly as anomaly_stream
+
+    model_dir = str(tmp_path / "model")
+    batch = anomaly.detect_anomalies(spark, data_dir, output=str(tmp_path / "batch"), model_dir=model_dir)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    src = split_into_files(data_dir, "transactions", tmp_path / "in", 3, 0, 2)
+    anomaly_stream.anomaly_stream_scores(spark, data_dir, src, out, ckpt, model_dir, max_files_per_trigger=1)
+    split_into_files(data_dir, "transactions", tmp_path / "in", 3, 2, 3)
+    got = anomaly_stream.anomaly_stream_scores(spark, data_dir, src, out, ckpt, model_dir, max_files_per_trigger=1)
+    assert got.count() == got.select("transaction_id").distinct().count()
+    assert_same_rows(got.collect(), batch.collect(), rel=1e-12, tol=1e-12)
