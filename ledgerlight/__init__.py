@@ -15,3 +15,12 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run in Python workers (Arrow-batch scoring, per-group fits,
+# the CSV tokenizer) are shipped by value, so executors need only PySpark,
+# NumPy and pandas, not an installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
