@@ -53,3 +53,16 @@ def test_anomaly_stream_equals_batch_with_the_saved_model(spark, data_dir, tmp_p
     got = anomaly_stream.anomaly_stream_scores(spark, data_dir, src, out, ckpt, model_dir, max_files_per_trigger=1)
     assert got.count() == got.select("transaction_id").distinct().count()
     assert_same_rows(got.collect(), batch.collect(), rel=1e-12, tol=1e-12)
+
+
+def test_monthly_revenue_stream_equals_rollup(spark, data_dir, tmp_path):
+    from ledgerlight.plans import revenue
+    from ledgerlight.streaming import revenue as revenue_stream
+
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    src = split_into_files(data_dir, "transactions", tmp_path / "in", 4, 0, 3)
+    revenue_stream.monthly_revenue_stream(spark, data_dir, src, out, ckpt, max_files_per_trigger=1)
+    split_into_files(data_dir, "transactions", tmp_path / "in", 4, 3, 4)
+    got = revenue_stream.monthly_revenue_stream(spark, data_dir, src, out, ckpt, max_files_per_trigger=1)
+    want = revenue.monthly_revenue_rollup(spark, data_dir)
+    assert_same_rows(got.collect(), want.collect())
