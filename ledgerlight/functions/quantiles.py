@@ -92,26 +92,37 @@ def exact_quantiles(
     margin = 3.0 / accuracy
     while any(t.size > max_collect for t in targets):
         wide = [t for t in targets if t.size > max_collect]
-        probes = []
-        for i, t in enumerate(wide):
-            fa = max(0.0, (t.r0 - t.offset) / t.size - margin)
-            fb = min(1.0, (t.r1 - t.offset) / t.size + margin)
+        # One sketch per (column, candidate range) serves all of its targets.
+        groups: dict[tuple, list[_Target]] = {}
+        for t in wide:
+            groups.setdefault((t.column, t.lo, t.hi), []).append(t)
+        probes, where = [], {}
+        for g, (key, members) in enumerate(groups.items()):
+            fracs = []
+            for t in members:
+                where[id(t)] = (g, len(fracs))
+                fracs += [max(0.0, (t.r0 - t.offset) / t.size - margin), min(1.0, (t.r1 - t.offset) / t.size + margin)]
+            t0 = members[0]
             probes.append(
                 F.percentile_approx(
-                    F.when(_in_range(t), F.col(t.column).cast("double")), F.array(F.lit(fa), F.lit(fb)), accuracy
-                ).alias(f"b{i}")
+                    F.when(_in_range(t0), F.col(t0.column).cast("double")), F.array(*[F.lit(f) for f in fracs]), accuracy
+                ).alias(f"b{g}")
             )
-        brackets = df.agg(*probes).first()
+        sketch = df.agg(*probes).first()
+        bounds = {}
+        for t in wide:
+            g, j = where[id(t)]
+            bounds[id(t)] = (sketch[f"b{g}"][j], sketch[f"b{g}"][j + 1])
         checks = []
         for i, t in enumerate(wide):
-            qa, qb = brackets[f"b{i}"]
+            qa, qb = bounds[id(t)]
             c = F.col(t.column).cast("double")
             checks.append(F.count(F.when(_in_range(t) & (c < F.lit(qa)), 1)).alias(f"below{i}"))
             checks.append(F.count(F.when(_in_range(t) & (c >= F.lit(qa)) & (c <= F.lit(qb)), 1)).alias(f"inside{i}"))
         counted = df.agg(*checks).first()
         progressed = False
         for i, t in enumerate(wide):
-            qa, qb = brackets[f"b{i}"]
+            qa, qb = bounds[id(t)]
             below, inside = counted[f"below{i}"], counted[f"inside{i}"]
             if t.offset + below <= t.r0 and t.offset + below + inside > t.r1 and inside < t.size:
                 t.lo, t.hi, t.offset, t.size = qa, qb, t.offset + below, inside
@@ -121,19 +132,25 @@ def exact_quantiles(
             if margin >= 1.0:
                 raise RuntimeError("quantile selection did not converge; raise max_collect")
 
-    total = sum(t.size for t in targets)
-    if total > len(targets) * max_collect:
+    # Targets of one column with the same candidate range share one candidate set.
+    ranges: dict[tuple, int] = {}
+    for t in targets:
+        ranges.setdefault((t.column, t.lo, t.hi), len(ranges))
+    if sum(t.size for t in {ranges[(t.column, t.lo, t.hi)]: t for t in targets}.values()) > len(ranges) * max_collect:
         raise RuntimeError("candidate sets exceed the collect bound")
-    tags = F.array(*[F.when(_in_range(t), F.lit(i)) for i, t in enumerate(targets)])
+    reps = {i: next(t for t in targets if ranges[(t.column, t.lo, t.hi)] == i) for i in ranges.values()}
+    tags = F.array(*[F.when(_in_range(reps[i]), F.lit(i)) for i in sorted(reps)])
     exploded = df.select(F.explode(tags).alias("target"), *[F.col(c).cast("double").alias(c) for c in set(columns)])
     exploded = exploded.where(F.col("target").isNotNull())
-    value = F.coalesce(*[F.when(F.col("target") == i, F.col(t.column)) for i, t in enumerate(targets)])
+    value = F.coalesce(*[F.when(F.col("target") == i, F.col(reps[i].column)) for i in sorted(reps)])
     rows = exploded.select("target", value.alias("v")).collect()
-    by_target: dict[int, list[float]] = {}
+    by_range: dict[int, list[float]] = {}
     for r in rows:
-        by_target.setdefault(r["target"], []).append(r["v"])
-    for i, t in enumerate(targets):
-        vals = sorted(by_target.get(i, []))
+        by_range.setdefault(r["target"], []).append(r["v"])
+    for vals in by_range.values():
+        vals.sort()
+    for t in targets:
+        vals = by_range.get(ranges[(t.column, t.lo, t.hi)], [])
         v0 = vals[t.r0 - t.offset]
         v1 = vals[t.r1 - t.offset]
         pos = t.fraction * (t.n - 1)

@@ -21,7 +21,7 @@ from ledgerlight.functions.numeric import round_dp, safe_div
 from ledgerlight.functions.quantiles import exact_quantile
 from ledgerlight.operators import isolation_forest as iso
 from ledgerlight.operators import profile as pf
-from ledgerlight.operators.encoding import NULL_TOKEN, build_dictionary, dictionary_frame, encode
+from ledgerlight.operators.encoding import NULL_TOKEN, build_dictionaries, encode
 
 CATEGORY_COLUMNS = ["merchant_category", "country"]
 FEATURES = ["amount", "hour_of_day", "day_of_week", "cat_code", "country_code"]
@@ -33,7 +33,7 @@ NORMAL_BINS, FLAGGED_BINS = 30, 10
 
 def category_dictionaries(tx: DataFrame) -> dict[str, list[str]]:
     """Code-point-sorted dictionaries of merchant_category and country (null as 'nan')."""
-    return {c: build_dictionary(tx, c) for c in CATEGORY_COLUMNS}
+    return build_dictionaries(tx, CATEGORY_COLUMNS)
 
 
 def dictionaries_frame(spark: SparkSession, dicts: dict[str, list[str]]) -> DataFrame:
@@ -115,6 +115,7 @@ def fit_and_score(tx: DataFrame, contamination: float = DEFAULT_CONTAMINATION, t
     The scores are checkpointed once, since the threshold selection and the
     flagging both read them.
     """
+    tx = tx.checkpoint(eager=True)
     dicts = category_dictionaries(tx)
     feats = features(tx, dicts).checkpoint(eager=True)
     forest = iso.fit(feats, FEATURES, "transaction_id", trees, max_samples, seed)

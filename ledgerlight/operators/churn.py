@@ -111,6 +111,8 @@ def train(subscribers: DataFrame, max_depth: int = 10, num_trees: int = 100, see
         probabilityCol="_probability",
         rawPredictionCol="_raw",
         predictionCol="_prediction",
+        maxMemoryInMB=1024,
+        cacheNodeIds=True,
     )
     assembler = _assembler()
     forest = rf.fit(assembler.transform(data).select("_features", "_label"))

@@ -21,11 +21,26 @@ def build_dictionary(df: DataFrame, column: str, null_token: str = NULL_TOKEN, m
     The distinct values are computed by Spark; only the dictionary itself
     reaches the driver, and its size is checked before it is collected.
     """
-    values = df.select(F.coalesce(F.col(column).cast("string"), F.lit(null_token)).alias("v")).distinct()
-    n = values.count()
-    if n > max_size:
-        raise ValueError(f"{column} has {n} distinct values, more than the dictionary bound {max_size}")
-    return sorted(r.v for r in values.collect())
+    return build_dictionaries(df, [column], null_token, max_size)[column]
+
+
+def build_dictionaries(df: DataFrame, columns: list[str], null_token: str = NULL_TOKEN, max_size: int = MAX_DICTIONARY) -> dict[str, list[str]]:
+    """Dictionaries of several columns from one distinct pass over ``(column, value)`` pairs.
+
+    At most ``max_size + 1`` values per column are fetched, so an unbounded
+    column fails the size check instead of flooding the driver.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.coalesce(F.col(c).cast("string"), F.lit(null_token)).alias("v")) for c in columns]))
+    values = df.select(pairs.alias("p")).select("p.c", "p.v").distinct()
+    rows = values.limit(len(columns) * (max_size + 1)).collect()
+    out: dict[str, list[str]] = {c: [] for c in columns}
+    for r in rows:
+        out[r.c].append(r.v)
+    for c, vals in out.items():
+        if len(vals) > max_size:
+            raise ValueError(f"{c} has more than {max_size} distinct values, the dictionary bound")
+        vals.sort()
+    return out
 
 
 def dictionary_frame(spark: SparkSession, values: list[str], value_name: str = "value") -> DataFrame:

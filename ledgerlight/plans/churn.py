@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlight.functions.numeric import round_dp
 from ledgerlight.operators import churn as ch
 from ledgerlight.plans._io import persist_result
-from ledgerlight.session import new_work_path, shared_dir
+from ledgerlight.session import shared_dir
 from ledgerlight.sources.tables import clean_subscribers, read_raw
 
 
@@ -85,8 +85,8 @@ def churn_summary_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_train_model(spark: SparkSession, data_dir: str, model_dir: str | None = None, max_depth: int = 10) -> DataFrame:
-    """Fit and save the churn model; one row per feature with its importance and rank."""
-    path = model_dir or new_work_path(spark, "churn_model")
+    """Fit the churn model and save it where the scoring jobs load it; one row per feature."""
+    path = model_dir or default_model_dir(spark, data_dir, max_depth)
     model = ch.train(subscribers(spark, data_dir).cache(), max_depth=max_depth)
     model.save(path)
     rows = [(f, imp, r) for r, f, imp in model.factors()]
