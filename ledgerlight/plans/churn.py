@@ -120,3 +120,19 @@ def churn_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ", ".join(f for _, f, _ in model.factors()[:3])
     s = ch.churn_summary(read_raw(spark, data_dir, "subscribers").dropDuplicates())
     return s.select("total_customers", "churn_rate_pct", "high_risk_estimate", F.lit(names).alias("top_factors"))
+
+
+def churn_holdout_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of the saved model on the held-out 20%: customers, churners, AUC and accuracy at 0.5."""
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    model = load_or_train(spark, data_dir)
+    held = subscribers(spark, data_dir).where(~ch.split_flag(F.col("customer_id")))
+    scored = ch.probability(model, held).select(F.col("_p").alias("p"), F.col("churned").cast("double").alias("y")).cache()
+    auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="y").evaluate(scored)
+    agg = scored.agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("y").cast("long").alias("churners"),
+        F.avg(((F.col("p") >= 0.5).cast("double") == F.col("y")).cast("double")).alias("_acc"),
+    )
+    return agg.select("customers", "churners", F.lit(auc).alias("auc"), round_dp("_acc", 4).alias("accuracy"))
