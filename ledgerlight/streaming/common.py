@@ -32,6 +32,12 @@ def read_stream(spark: SparkSession, source: str, name: str, max_files_per_trigg
     r = spark.readStream.schema(SCHEMAS[name]).option("latestFirst", "false")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        # A table stored as one file: stream its folder, restricted to that file name.
+        return r.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
     return r.parquet(path)
 
 
