@@ -96,3 +96,30 @@ def test_uploads_of_the_data(spark, data_dir):
     res = uploads.analyze_uploads(spark, data_dir)
     n = res.count()
     assert n == res.select("upload_id").distinct().count() > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_kinds_and_missing_match_pandas_reader(spark, folder):
+    """Status, header names, kinds and missing counts agree with pandas' CSV reader on every upload."""
+    import io
+    import os
+    import warnings
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    got = {(r.upload_id, r.column_name): (r.kind, r.missing) for r in uploads.upload_column_types(spark, d).collect()}
+    files = pd.read_parquet(os.path.join(d, "csv_uploads.parquet")).drop_duplicates("upload_id")
+    want = {}
+    for uid, content in zip(files.upload_id, files.content):
+        try:
+            with warnings.catch_warnings():
+                warnings.simplefilter("ignore")
+                df = pd.read_csv(io.StringIO(content), keep_default_na=False, na_values=MISSING_TOKENS)
+        except Exception:
+            continue
+        if len(df) == 0:
+            continue
+        for col in df.columns:
+            s = df[col]
+            kind = "boolean" if s.dtype == bool else "numeric" if pd.api.types.is_numeric_dtype(s) else "categorical"
+            want[(uid, col)] = (kind, int(s.isna().sum()))
+    assert got == want
