@@ -7,7 +7,7 @@ or NaN in a floating column.  The work is a handful of distributed passes:
 * the exact-quantile selection of :mod:`ledgerlight.functions.quantiles`;
 * one unpivot + grouped count of (column, value) for the categorical columns,
   which feeds distinct counts, top values and frequency tables;
-* one aggregate of pairwise co-moments for the correlation matrix.
+* three small aggregates of shifted, centred pairwise co-moments for the correlation matrix.
 
 Everything downstream (findings, grade, recommendations) works on those
 schema-sized results.
@@ -15,6 +15,8 @@ schema-sized results.
 
 from __future__ import annotations
 
+import decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -125,6 +127,23 @@ def quality_grade(df: DataFrame, counts: dict | None = None) -> DataFrame:
     return agg.select(m.alias("avg_missing_pct"), "high_missing_columns", grade.alias("grade"))
 
 
+def _exact_sum(df: DataFrame, name: str) -> Column:
+    """Sum of a numeric column in decimal arithmetic (null on overflow), for an exactly rounded mean."""
+    dtype = df.schema[name].dataType
+    scale = 0 if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)) else 12
+    return F.try_sum(_value(df, name).try_cast(T.DecimalType(38, scale)))
+
+
+def _exact_mean(total, n: int, fallback: float | None) -> float | None:
+    if n == 0:
+        return None
+    if total is None:
+        return fallback
+    with decimal.localcontext() as ctx:
+        ctx.prec = 60
+        return float(decimal.Decimal(total) / decimal.Decimal(n))
+
+
 def _moments(df: DataFrame, cols: list[str], approx_quantiles: bool = False, accuracy: int = 10_000) -> dict:
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i, c in enumerate(cols):
@@ -132,6 +151,7 @@ def _moments(df: DataFrame, cols: list[str], approx_quantiles: bool = False, acc
         aggs += [
             F.count(v).alias(f"n{i}"),
             F.avg(v).alias(f"mean{i}"),
+            _exact_sum(df, c).alias(f"sum{i}"),
             F.stddev_samp(v).alias(f"std{i}"),
             F.min(v).alias(f"min{i}"),
             F.max(v).alias(f"max{i}"),
@@ -145,7 +165,7 @@ def _moments(df: DataFrame, cols: list[str], approx_quantiles: bool = False, acc
         stats = {
             "count": n,
             "missing": int(row["rows"]) - n,
-            "mean": row[f"mean{i}"],
+            "mean": _exact_mean(row[f"sum{i}"], n, row[f"mean{i}"]),
             "std": row[f"std{i}"] if n >= 2 else None,
             "min": row[f"min{i}"],
             "max": row[f"max{i}"],
@@ -291,37 +311,61 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 def correlation_matrix(df: DataFrame) -> DataFrame:
     """Pearson r of every ordered pair of numeric columns on pairwise-complete rows.
 
-    r = Sxy / sqrt(Sxx Syy) from one aggregate of pairwise co-moments (Spark's
-    regr_* aggregates skip a pair when either side is null).  A constant column
-    or fewer than two complete rows give null instead of an error.
+    Passes of plain sums, each small enough for whole-stage codegen: column
+    minimums, then each pair's complete-row count and means of the values
+    shifted by those minimums, then the co-moments centred on the means
+    (shifting and centring keep large values such as ids from cancelling).  r = Sxy / sqrt(Sxx Syy); a constant
+    column or fewer than two complete rows give null instead of an error.
     """
     cols = numeric_columns(df)
     spark = df.sparkSession
     if len(cols) < 2:
         return spark.createDataFrame([], "col_a string, col_b string, correlation double")
-    vals = df.select(*[_value(df, c).alias(f"v{i}") for i, c in enumerate(cols)])
-    aggs = []
-    for i in range(len(cols)):
-        for j in range(i, len(cols)):
-            x, y = F.col(f"v{i}"), F.col(f"v{j}")
-            aggs += [
-                F.regr_count(y, x).alias(f"n_{i}_{j}"),
-                F.regr_sxy(y, x).alias(f"sxy_{i}_{j}"),
-                F.regr_sxx(y, x).alias(f"sxx_{i}_{j}"),
-                F.regr_syy(y, x).alias(f"syy_{i}_{j}"),
-            ]
-    row = vals.agg(*aggs).first()
+    raw = df.select(*[_value(df, c).alias(f"v{i}") for i, c in enumerate(cols)])
+    # Shift every column by its minimum so sums of large values (ids) stay exact.
+    low = raw.agg(*[F.min(f"v{i}").alias(f"p{i}") for i in range(len(cols))]).first()
+    vals = raw.select(*[(F.col(f"v{i}") - F.lit(low[f"p{i}"] or 0.0)).alias(f"v{i}") for i in range(len(cols))])
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+
+    def both(i, j):
+        return F.col(f"v{i}").isNotNull() & F.col(f"v{j}").isNotNull()
+
+    first = vals.agg(
+        *[
+            e
+            for i, j in pairs
+            for e in (
+                F.count(F.when(both(i, j), 1)).alias(f"n_{i}_{j}"),
+                F.sum(F.when(both(i, j), F.col(f"v{i}"))).alias(f"sx_{i}_{j}"),
+                F.sum(F.when(both(i, j), F.col(f"v{j}"))).alias(f"sy_{i}_{j}"),
+            )
+        ]
+    ).first()
+    means = {}
+    for i, j in pairs:
+        n = first[f"n_{i}_{j}"]
+        if n:
+            means[(i, j)] = (first[f"sx_{i}_{j}"] / n, first[f"sy_{i}_{j}"] / n)
+    second_aggs = []
+    for (i, j), (mx, my) in means.items():
+        dx = F.col(f"v{i}") - F.lit(mx)
+        dy = F.col(f"v{j}") - F.lit(my)
+        second_aggs += [
+            F.sum(F.when(both(i, j), dx * dy)).alias(f"sxy_{i}_{j}"),
+            F.sum(F.when(both(i, j), dx * dx)).alias(f"sxx_{i}_{j}"),
+            F.sum(F.when(both(i, j), dy * dy)).alias(f"syy_{i}_{j}"),
+        ]
+    second = vals.agg(*second_aggs).first() if second_aggs else None
     out = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
             lo, hi = min(i, j), max(i, j)
-            n, sxy = row[f"n_{lo}_{hi}"], row[f"sxy_{lo}_{hi}"]
-            sxx, syy = row[f"sxx_{lo}_{hi}"], row[f"syy_{lo}_{hi}"]
-            if i > j:
-                sxx, syy = syy, sxx
             r = None
-            if n and n >= 2 and sxx and syy and sxx > 0 and syy > 0:
-                r = 1.0 if i == j else max(-1.0, min(1.0, sxy / (sxx * syy) ** 0.5))
+            n = first[f"n_{lo}_{hi}"]
+            if n and n >= 2:
+                sxy, sxx, syy = second[f"sxy_{lo}_{hi}"], second[f"sxx_{lo}_{hi}"], second[f"syy_{lo}_{hi}"]
+                if sxx > 0 and syy > 0:
+                    r = 1.0 if i == j else max(-1.0, min(1.0, sxy / (sxx * syy) ** 0.5))
             out.append((a, b, r))
     return spark.createDataFrame(out, "col_a string, col_b string, correlation double")
 

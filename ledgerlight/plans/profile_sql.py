@@ -97,14 +97,21 @@ SELECT value, count, (row_number() OVER (ORDER BY count DESC, value))::INT AS ra
   WHERE merchant_category IS NOT NULL GROUP BY 1)
 """
 
-_PAIRS = " UNION ALL ".join(
-    f"SELECT '{a}' AS col_a, '{b}' AS col_b, {i} AS pa, {j} AS pb, "
-    f"CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0 THEN "
-    f"{'1.0' if a == b else 'regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x))'} END AS r "
-    f"FROM (SELECT {_v(a)} AS x, {_v(b)} AS y FROM transactions)"
-    for i, a in enumerate(_NUM)
-    for j, b in enumerate(_NUM)
-)
+
+def _pair(i: int, j: int, a: str, b: str) -> str:
+    """r of one pair on complete rows: values shifted by the column minimum, then centred (exact-friendly)."""
+    r = "1.0" if a == b else "sum((x - mx) * (y - my)) / sqrt(sum((x - mx) * (x - mx)) * sum((y - my) * (y - my)))"
+    return (
+        f"SELECT '{a}' AS col_a, '{b}' AS col_b, {i} AS pa, {j} AS pb, "
+        f"CASE WHEN count(*) >= 2 AND sum((x - mx) * (x - mx)) > 0 AND sum((y - my) * (y - my)) > 0 THEN {r} END AS r "
+        f"FROM (SELECT x, y, avg(x) OVER () AS mx, avg(y) OVER () AS my FROM ("
+        f"SELECT {_v(a)} - (SELECT min({_v(a)}) FROM transactions) AS x, "
+        f"{_v(b)} - (SELECT min({_v(b)}) FROM transactions) AS y FROM transactions) "
+        f"WHERE x IS NOT NULL AND y IS NOT NULL)"
+    )
+
+
+_PAIRS = " UNION ALL ".join(_pair(i, j, a, b) for i, a in enumerate(_NUM) for j, b in enumerate(_NUM))
 
 CORRELATION_MATRIX_SQL = f"SELECT col_a, col_b, r AS correlation FROM ({_PAIRS})"
 
