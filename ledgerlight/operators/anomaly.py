@@ -46,9 +46,19 @@ def unseen_code(values: list[str]) -> int:
     return values.index(NULL_TOKEN) if NULL_TOKEN in values else 0
 
 
+DETAIL_COLUMNS = ["customer_id", "amount", "hour_of_day", "day_of_week", "merchant_category", "country"]
+RAW_PREFIX = "raw_"
+
+
 def features(tx: DataFrame, dicts: dict[str, list[str]], keep: list[str] | None = None) -> DataFrame:
-    """The five-number feature row of every transaction, plus the ``keep`` columns."""
+    """The five-number feature row of every transaction, plus the ``keep`` columns as stored.
+
+    Kept columns whose names clash with a feature are carried as ``raw_<name>``.
+    """
     keep = keep or []
+    clash = set(FEATURES)
+    tx = tx.select("*", *[F.col(c).alias(RAW_PREFIX + c) for c in keep if c in clash])
+    keep = [RAW_PREFIX + c if c in clash else c for c in keep]
     out = encode(tx, "merchant_category", dicts["merchant_category"], "cat_code", unseen_code(dicts["merchant_category"]))
     out = encode(out, "country", dicts["country"], "country_code", unseen_code(dicts["country"]))
     amount = F.col("amount").cast("double")
@@ -109,21 +119,35 @@ def apply_threshold(scores: DataFrame, contamination: float = DEFAULT_CONTAMINAT
     return flag(scores, q, raw), q
 
 
-def fit_and_score(tx: DataFrame, contamination: float = DEFAULT_CONTAMINATION, trees: int = 100, max_samples: int = 256, seed: int = 42) -> tuple[DataFrame, AnomalyModel]:
+def fit_and_score(
+    tx: DataFrame,
+    contamination: float = DEFAULT_CONTAMINATION,
+    trees: int = 100,
+    max_samples: int = 256,
+    seed: int = 42,
+    keep: list[str] | None = None,
+) -> tuple[DataFrame, AnomalyModel]:
     """Fit dictionaries, forest and threshold on one-row-per-transaction data and score it.
 
-    The scores are checkpointed once, since the threshold selection and the
-    flagging both read them.
+    ``keep`` columns ride along as stored (see :func:`features`), so reports
+    need no join back to the input.  The scores are checkpointed once, since
+    the threshold selection and the flagging both read them.
     """
     tx = tx.checkpoint(eager=True)
     dicts = category_dictionaries(tx)
-    feats = features(tx, dicts).checkpoint(eager=True)
+    feats = features(tx, dicts, keep).checkpoint(eager=True)
     forest = iso.fit(feats, FEATURES, "transaction_id", trees, max_samples, seed)
     scored = iso.score(forest, feats, "transaction_id").checkpoint(eager=True)
     flagged, q = apply_threshold(scored, contamination)
     return flagged, AnomalyModel(forest, dicts, q, contamination)
 
 
+def details(scored: DataFrame) -> DataFrame:
+    """The transaction columns as stored plus score and flag, from a table scored with ``keep=DETAIL_COLUMNS``."""
+    cols = [F.col(RAW_PREFIX + c).alias(c) if c in FEATURES else F.col(c) for c in DETAIL_COLUMNS]
+    return scored.select("transaction_id", *cols, "anomaly_score", "is_anomaly")
+
+
 def score_with_model(model: AnomalyModel, tx: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Score transactions with a saved model: saved dictionaries, forest and threshold."""
     feats = features(tx, model.dictionaries, keep)

@@ -217,27 +217,31 @@ def skewed_columns(df: DataFrame, profile: DataFrame | None = None) -> DataFrame
 def value_counts_long(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """``(column_name, value, count)`` for every non-null value of the categorical columns.
 
-    Timestamps are written ``yyyy-MM-dd HH:mm:ss.SSSSSS``.  Partial aggregation
-    collapses repeated values before the shuffle.
+    Values are grouped in their own type (a timestamp shuffles as 8 bytes, not
+    as text) and written as text afterwards, timestamps as
+    ``yyyy-MM-dd HH:mm:ss.SSSSSS``.  Partial aggregation collapses repeated
+    values before the shuffle.
     """
     cols = cols if cols is not None else categorical_columns(df)
     if not cols:
         return df.sparkSession.createDataFrame([], "column_name string, value string, count long")
 
-    def text(c: str) -> Column:
-        dtype = df.schema[c].dataType
-        if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-            return F.date_format(_q(c), "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        return _q(c).cast("string")
+    def is_ts(c: str) -> bool:
+        return isinstance(df.schema[c].dataType, (T.TimestampType, T.TimestampNTZType))
 
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), text(c).alias("value")) for c in cols]))
-    return (
-        df.select(pairs.alias("p"))
-        .select("p.column_name", "p.value")
-        .where(F.col("value").isNotNull())
-        .groupBy("column_name", "value")
+    def entry(c: str) -> Column:
+        text = F.lit(None).cast("string") if is_ts(c) else _q(c).cast("string")
+        moment = _q(c).cast("timestamp_ntz") if is_ts(c) else F.lit(None).cast("timestamp_ntz")
+        return F.struct(F.lit(c).alias("column_name"), text.alias("s"), moment.alias("ts"))
+
+    pairs = df.select(F.explode(F.array(*[entry(c) for c in cols])).alias("p")).select("p.*")
+    counted = (
+        pairs.where(F.col("s").isNotNull() | F.col("ts").isNotNull())
+        .groupBy("column_name", "s", "ts")
         .agg(F.count(F.lit(1)).alias("count"))
     )
+    value = F.coalesce(F.col("s"), F.date_format("ts", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    return counted.select("column_name", value.alias("value"), "count")
 
 
 def categorical_profile(df: DataFrame, counted: DataFrame | None = None, counts: dict | None = None) -> DataFrame:
