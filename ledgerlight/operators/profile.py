@@ -182,10 +182,12 @@ def numeric_stats(df: DataFrame, approx_quantiles: bool = False) -> dict:
     cols = numeric_columns(df)
     stats = _moments(df, cols, approx_quantiles)
     if not approx_quantiles and cols:
-        values = df.select(*[_value(df, c).alias(c) for c in cols])
-        qs = exact_quantiles(values, cols, QUARTILES, counts={c: stats[c]["count"] for c in cols})
-        for c in cols:
-            stats[c].update(q25=qs[(c, 0.25)], median=qs[(c, 0.5)], q75=qs[(c, 0.75)])
+        # Internal names keep dots or spaces in column names from reading as field access.
+        safe = [f"_x{i}" for i in range(len(cols))]
+        values = df.select(*[_value(df, c).alias(k) for c, k in zip(cols, safe)])
+        qs = exact_quantiles(values, safe, QUARTILES, counts={k: stats[c]["count"] for c, k in zip(cols, safe)})
+        for c, k in zip(cols, safe):
+            stats[c].update(q25=qs[(k, 0.25)], median=qs[(k, 0.5)], q75=qs[(k, 0.75)])
     return stats
 
 

@@ -226,23 +226,31 @@ def value_counts(spark: SparkSession, data_dir: str, column: str = "merchant_cat
     return pf.value_counts(_transactions(spark, data_dir), column)
 
 
-def profile_transactions(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """Profile the whole transaction feed and store it as one analysis; returns the per-column profile."""
+def store_profile(spark: SparkSession, df: DataFrame, source_id: str, filename: str, store: AnalysisStore) -> DataFrame:
+    """Profile ``df`` and store it as one analysis with its parts; returns the per-column profile."""
     started = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    prof = _profile(spark, data_dir)
+    prof = TableProfile(df)
     columns = prof.column_profile()
     analysis_id = str(uuid.uuid4())
     tag = F.lit(analysis_id).alias("analysis_id")
     grade = prof.grade().first().grade
     kinds = pf.kinds(prof.df)
-    store = AnalysisStore(spark, store_root)
+    numeric = pf.numeric_columns(prof.df)
+    parts = {
+        "column_stats": columns.select(tag, "*"),
+        "top_values": prof.top_values().select(tag, "*"),
+        "correlations": prof.top_correlations.select(tag, "*"),
+        "findings": prof.findings().select(tag, "*"),
+    }
+    if numeric:
+        parts["histograms"] = prof.histograms().select(tag, "*")
     completed = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     head = spark.createDataFrame(
         [
             (
                 analysis_id,
-                "transactions",
-                "transactions",
+                source_id,
+                filename,
                 "complete",
                 None,
                 prof.counts["rows"],
@@ -257,19 +265,23 @@ def profile_transactions(spark: SparkSession, data_dir: str, store_root: str | N
         "analysis_id string, upload_id string, filename string, status string, error string, rows long, columns int, "
         "numeric_columns int, categorical_columns int, grade string, started_at timestamp_ntz, completed_at timestamp_ntz",
     )
-    store.append(
-        new_run_id(),
-        {
-            "column_stats": columns.select(tag, "*"),
-            "top_values": prof.top_values().select(tag, "*"),
-            "correlations": prof.top_correlations.select(tag, "*"),
-            "findings": prof.findings().select(tag, "*"),
-            "histograms": prof.histograms().select(tag, "*"),
-            "analyses": head.select(
-                *[F.col(c) for c in head.columns if c not in ("started_at", "completed_at")],
-                F.col("started_at").cast("timestamp"),
-                F.col("completed_at").cast("timestamp"),
-            ),
-        },
+    parts["analyses"] = head.select(
+        *[F.col(c) for c in head.columns if c not in ("started_at", "completed_at")],
+        F.col("started_at").cast("timestamp"),
+        F.col("completed_at").cast("timestamp"),
     )
+    store.append(new_run_id(), parts)
     return columns
+
+
+def profile_transactions(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
+    """Profile the whole transaction feed and store it as one analysis; returns the per-column profile."""
+    return store_profile(spark, _transactions(spark, data_dir), "transactions", "transactions", AnalysisStore(spark, store_root))
+
+
+def analyze_csv(spark: SparkSession, path: str, store_root: str | None = None) -> DataFrame:
+    """Read a CSV file from storage, profile it and store the analysis; returns the per-column profile."""
+    from ledgerlight.sources.csv_files import read_csv
+
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return store_profile(spark, read_csv(spark, path), name, name, AnalysisStore(spark, store_root))

@@ -123,3 +123,22 @@ def test_kinds_and_missing_match_pandas_reader(spark, folder):
             kind = "boolean" if s.dtype == bool else "numeric" if pd.api.types.is_numeric_dtype(s) else "categorical"
             want[(uid, col)] = (kind, int(s.isna().sum()))
     assert got == want
+
+
+def test_csv_file_reader_types_and_profile(spark, tmp_path):
+    from ledgerlight.plans.profile import analyze_csv
+    from ledgerlight.sources.csv_files import read_csv
+
+    # A made-up CSV file for the test, with tokens, a repeated name and quoted commas.
+    path = tmp_path / "sales.csv"
+    path.write_text('id,amount,ok,city,id\r\n1,2.5,True,"Oslo, N",9\r\n2,NA,False,Bergen,8\r\n3,4,True,-,7\r\n')
+    df = read_csv(spark, str(path))
+    assert df.columns == ["id", "amount", "ok", "city", "id.1"]
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["bigint", "double", "boolean", "string", "bigint"]
+    assert df.where("amount is null").count() == 1 and df.where("city = 'Oslo, N'").count() == 1
+    prof = {r.column_name: r for r in analyze_csv(spark, str(path), store_root=str(tmp_path / "store")).collect()}
+    assert prof["amount"]["count"] == 2 and prof["amount"].missing == 1 and prof["amount"].mean == 3.25
+    empty = tmp_path / "empty.csv"
+    empty.write_text("a,b\n")
+    with pytest.raises(ValueError):
+        read_csv(spark, str(empty))
