@@ -8,8 +8,9 @@ statistics:
 1. count the valid values of each column;
 2. while a target's candidate range still holds more than ``max_collect``
    rows, bracket its ranks with ``percentile_approx`` (rank error at most
-   ``1/accuracy`` of the range), count the rows below the bracket exactly and
-   keep only the rows inside it;
+   ``1/accuracy`` of the range, with the accuracy just fine enough for the
+   bracket to fit the collect bound), count the rows below the bracket
+   exactly and keep only the rows inside it;
 3. collect the small candidate sets (their size is checked first) and read
    the two order statistics around ``f * (n - 1)``, interpolating linearly.
 
@@ -89,9 +90,12 @@ def exact_quantiles(
             r0 = int(math.floor(pos))
             targets.append(_Target(c, f, n, r0, min(r0 + 1, n - 1), size=n))
 
-    margin = 3.0 / accuracy
+    widen = 1.0
     while any(t.size > max_collect for t in targets):
         wide = [t for t in targets if t.size > max_collect]
+        # The coarsest sketch whose bracket (about 6 / accuracy of the range) fits the collect bound.
+        acc = int(min(accuracy, max(100, math.ceil(12 * max(t.size for t in wide) / max_collect))))
+        margin = min(1.0, widen * 3.0 / acc)
         # One sketch per (column, candidate range) serves all of its targets.
         groups: dict[tuple, list[_Target]] = {}
         for t in wide:
@@ -105,7 +109,7 @@ def exact_quantiles(
             t0 = members[0]
             probes.append(
                 F.percentile_approx(
-                    F.when(_in_range(t0), F.col(t0.column).cast("double")), F.array(*[F.lit(f) for f in fracs]), accuracy
+                    F.when(_in_range(t0), F.col(t0.column).cast("double")), F.array(*[F.lit(f) for f in fracs]), acc
                 ).alias(f"b{g}")
             )
         sketch = df.agg(*probes).first()
@@ -128,9 +132,9 @@ def exact_quantiles(
                 t.lo, t.hi, t.offset, t.size = qa, qb, t.offset + below, inside
                 progressed = True
         if not progressed:
-            margin *= 4
             if margin >= 1.0:
                 raise RuntimeError("quantile selection did not converge; raise max_collect")
+            widen *= 4
 
     # Targets of one column with the same candidate range share one candidate set.
     ranges: dict[tuple, int] = {}
