@@ -11,8 +11,9 @@ statistics:
    ``1/accuracy`` of the range, with the accuracy just fine enough for the
    bracket to fit the collect bound), count the rows below the bracket
    exactly and keep only the rows inside it;
-3. collect the small candidate sets (their size is checked first) and read
-   the two order statistics around ``f * (n - 1)``, interpolating linearly.
+3. collect the small candidate sets (their size is checked first) as
+   ``(value, count)`` pairs and read the two order statistics around
+   ``f * (n - 1)``, interpolating linearly.
 
 Every pass is a distributed aggregate; the driver only ever receives
 bracket values, counts and candidate sets of bounded size.  Quantiles use
@@ -147,16 +148,26 @@ def exact_quantiles(
     exploded = df.select(F.explode(tags).alias("target"), *[F.col(c).cast("double").alias(c) for c in set(columns)])
     exploded = exploded.where(F.col("target").isNotNull())
     value = F.coalesce(*[F.when(F.col("target") == i, F.col(reps[i].column)) for i in sorted(reps)])
-    rows = exploded.select("target", value.alias("v")).collect()
-    by_range: dict[int, list[float]] = {}
+    # Ties collapse into (value, count) pairs before anything reaches the driver.
+    rows = exploded.select("target", value.alias("v")).groupBy("target", "v").agg(F.count(F.lit(1)).alias("n")).collect()
+    by_range: dict[int, list[tuple[float, int]]] = {}
     for r in rows:
-        by_range.setdefault(r["target"], []).append(r["v"])
+        by_range.setdefault(r["target"], []).append((r["v"], r["n"]))
     for vals in by_range.values():
         vals.sort()
+
+    def order_stat(vals: list[tuple[float, int]], k: int) -> float:
+        seen = 0
+        for v, n in vals:
+            seen += n
+            if k < seen:
+                return v
+        raise RuntimeError("order statistic outside its candidate range")
+
     for t in targets:
         vals = by_range.get(ranges[(t.column, t.lo, t.hi)], [])
-        v0 = vals[t.r0 - t.offset]
-        v1 = vals[t.r1 - t.offset]
+        v0 = order_stat(vals, t.r0 - t.offset)
+        v1 = order_stat(vals, t.r1 - t.offset)
         pos = t.fraction * (t.n - 1)
         result[(t.column, t.fraction)] = v0 + (pos - t.r0) * (v1 - v0)
     return result
