@@ -3,21 +3,25 @@
 Spark's exact ``percentile`` aggregate merges every distinct value of a
 column into one task for a global aggregate, which does not survive a column
 of billions of rows.  :func:`exact_quantiles` instead selects the needed order
-statistics:
+statistics (the two ranks around ``f * (n - 1)`` of every fraction ``f``):
 
 1. count the valid values of each column;
-2. while a target's candidate range still holds more than ``max_collect``
-   rows, bracket its ranks with ``percentile_approx`` (rank error at most
-   ``1/accuracy`` of the range, with the accuracy just fine enough for the
-   bracket to fit the collect bound), count the rows below the bracket
-   exactly and keep only the rows inside it;
-3. collect the small candidate sets (their size is checked first) as
-   ``(value, count)`` pairs and read the two order statistics around
-   ``f * (n - 1)``, interpolating linearly.
+2. while an order statistic's candidate range still holds more than
+   ``max_collect`` rows of more than ``max_collect / 2`` distinct values,
+   bracket its rank with ``percentile_approx`` (rank error at most
+   ``1/accuracy`` of the range, the accuracy just fine enough for the bracket
+   to fit the collect bound) and count, in one pass, the rows below, equal to
+   and above the two bracket values.  A rank that falls on the ties of a
+   bracket value is resolved on the spot; otherwise the range shrinks to the
+   part that holds the rank.  Bracket values are values of the range, so
+   every step removes at least one distinct value and the loop ends;
+3. collect the small candidate sets as ``(value, count)`` pairs (their size is
+   checked first) and read the remaining order statistics.
 
 Every pass is a distributed aggregate; the driver only ever receives
 bracket values, counts and candidate sets of bounded size.  Quantiles use
-linear interpolation, as pandas and NumPy do by default.
+linear interpolation between the two order statistics, as pandas and NumPy
+do by default.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_COLLECT = 100_000
@@ -33,33 +37,100 @@ DEFAULT_ACCURACY = 10_000
 
 
 @dataclass
-class _Target:
+class _Rank:
+    """One order statistic of one column and its current candidate range."""
+
     column: str
-    fraction: float
-    n: int
-    r0: int = 0
-    r1: int = 0
-    lo: float | None = None  # inclusive lower bound of the candidate range
-    hi: float | None = None  # inclusive upper bound of the candidate range
+    rank: int  # 0-based rank among the column's valid values
+    lo: float | None = None
+    lo_open: bool = False
+    hi: float | None = None
+    hi_open: bool = False
     offset: int = 0  # valid values below the candidate range
     size: int = 0  # valid values inside the candidate range
+    distinct: float = float("inf")  # estimated distinct values inside the range
+    value: float | None = None  # set once resolved
+
+    def open(self, max_collect: int) -> bool:
+        return self.value is None and self.size > max_collect and self.distinct > max_collect / 2
+
+    def key(self) -> tuple:
+        return (self.column, self.lo, self.lo_open, self.hi, self.hi_open)
+
+
+def _x(col: str) -> Column:
+    return F.col(col).cast("double")
 
 
-def _valid(col: str):
-    c = F.col(col).cast("double")
+def _valid(col: str) -> Column:
+    c = _x(col)
     return c.isNotNull() & ~F.isnan(c)
 
 
-def _in_range(t: _Target):
-    c = F.col(t.column).cast("double")
+def _in_range(t: _Rank) -> Column:
+    c = _x(t.column)
     cond = _valid(t.column)
     if t.lo is not None:
-        cond = cond & (c >= F.lit(t.lo))
+        cond = cond & ((c > F.lit(t.lo)) if t.lo_open else (c >= F.lit(t.lo)))
     if t.hi is not None:
-        cond = cond & (c <= F.lit(t.hi))
+        cond = cond & ((c < F.lit(t.hi)) if t.hi_open else (c <= F.lit(t.hi)))
     return cond
 
 
+def _narrow(df: DataFrame, ranks: list[_Rank], max_collect: int, accuracy: int) -> None:
+    """One bracketing step for every open order statistic."""
+    acc = int(min(accuracy, max(100, math.ceil(12 * max(t.size for t in ranks) / max_collect))))
+    margin = 3.0 / acc
+    groups: dict[tuple, list[_Rank]] = {}
+    for t in ranks:
+        groups.setdefault(t.key(), []).append(t)
+    probes, where = [], {}
+    for g, members in enumerate(groups.values()):
+        fracs = []
+        for t in members:
+            where[id(t)] = (g, len(fracs))
+            k = (t.rank - t.offset) / t.size
+            fracs += [max(0.0, k - margin), min(1.0, k + margin)]
+        first = members[0]
+        probes.append(
+            F.percentile_approx(F.when(_in_range(first), _x(first.column)), F.array(*[F.lit(f) for f in fracs]), acc).alias(f"b{g}")
+        )
+    sketch = df.agg(*probes).first()
+    bounds, checks = {}, []
+    for i, t in enumerate(ranks):
+        g, j = where[id(t)]
+        qa, qb = sketch[f"b{g}"][j], sketch[f"b{g}"][j + 1]
+        bounds[id(t)] = (qa, qb)
+        c, r = _x(t.column), _in_range(t)
+        checks += [
+            F.count(F.when(r & (c < F.lit(qa)), 1)).alias(f"below{i}"),
+            F.count(F.when(r & (c == F.lit(qa)), 1)).alias(f"eqa{i}"),
+            F.count(F.when(r & (c <= F.lit(qb)), 1)).alias(f"upto{i}"),
+            F.count(F.when(r & (c == F.lit(qb)), 1)).alias(f"eqb{i}"),
+            F.approx_count_distinct(F.when(r & (c > F.lit(qa)) & (c < F.lit(qb)), c), 0.05).alias(f"dmid{i}"),
+            F.approx_count_distinct(F.when(r & (c < F.lit(qa)), c), 0.05).alias(f"dlow{i}"),
+            F.approx_count_distinct(F.when(r & (c > F.lit(qb)), c), 0.05).alias(f"dhigh{i}"),
+        ]
+    counted = df.agg(*checks).first()
+    for i, t in enumerate(ranks):
+        qa, qb = bounds[id(t)]
+        below, eqa, upto, eqb = (counted[f"{n}{i}"] for n in ("below", "eqa", "upto", "eqb"))
+        k = t.rank - t.offset
+        if below <= k < below + eqa:
+            t.value = qa
+        elif upto - eqb <= k < upto:
+            t.value = qb
+        elif below + eqa <= k < upto - eqb:
+            t.lo, t.lo_open, t.hi, t.hi_open = qa, True, qb, True
+            t.offset, t.size, t.distinct = t.offset + below + eqa, upto - eqb - below - eqa, counted[f"dmid{i}"]
+        elif k < below:
+            t.hi, t.hi_open = qa, True
+            t.size, t.distinct = below, counted[f"dlow{i}"]
+        else:
+            t.lo, t.lo_open = qb, True
+            t.offset, t.size, t.distinct = t.offset + upto, t.size - upto, counted[f"dhigh{i}"]
+
+
 def exact_quantiles(
     df: DataFrame,
     columns: list[str],
@@ -79,97 +150,62 @@ def exact_quantiles(
     if counts is None:
         row = df.agg(*[F.count(F.when(_valid(c), 1)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
         counts = {c: int(row[f"n{i}"]) for i, c in enumerate(columns)}
+    ranks: dict[tuple[str, int], _Rank] = {}
+    for c in columns:
+        n = counts[c]
+        for f in fractions:
+            if n:
+                r0 = int(math.floor(f * (n - 1)))
+                for r in (r0, min(r0 + 1, n - 1)):
+                    ranks.setdefault((c, r), _Rank(c, r, size=n))
+
+    todo = list(ranks.values())
+    while any(t.open(max_collect) for t in todo):
+        _narrow(df, [t for t in todo if t.open(max_collect)], max_collect, accuracy)
+
+    pending = [t for t in todo if t.value is None]
+    if pending:
+        ids: dict[tuple, int] = {}
+        for t in pending:
+            ids.setdefault(t.key(), len(ids))
+        reps = {ids[t.key()]: t for t in pending}
+        if sum(min(t.size, t.distinct) for t in reps.values()) > len(reps) * max_collect:
+            raise RuntimeError("candidate sets exceed the collect bound")
+        tags = F.array(*[F.when(_in_range(reps[i]), F.lit(i)) for i in sorted(reps)])
+        exploded = df.select(F.explode(tags).alias("target"), *[_x(c).alias(c) for c in set(columns)])
+        value = F.coalesce(*[F.when(F.col("target") == i, F.col(reps[i].column)) for i in sorted(reps)])
+        # Ties collapse into (value, count) pairs before anything reaches the driver.
+        rows = (
+            exploded.where(F.col("target").isNotNull())
+            .select("target", value.alias("v"))
+            .groupBy("target", "v")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .collect()
+        )
+        by_range: dict[int, list[tuple[float, int]]] = {}
+        for r in rows:
+            by_range.setdefault(r["target"], []).append((r["v"], r["n"]))
+        for t in pending:
+            seen = 0
+            for v, m in sorted(by_range.get(ids[t.key()], [])):
+                seen += m
+                if t.rank - t.offset < seen:
+                    t.value = v
+                    break
+            if t.value is None:
+                raise RuntimeError("order statistic outside its candidate range")
+
     result: dict[tuple[str, float], float | None] = {}
-    targets: list[_Target] = []
     for c in columns:
+        n = counts[c]
         for f in fractions:
-            n = counts[c]
-            if n == 0:
+            if not n:
                 result[(c, f)] = None
                 continue
             pos = f * (n - 1)
             r0 = int(math.floor(pos))
-            targets.append(_Target(c, f, n, r0, min(r0 + 1, n - 1), size=n))
-
-    widen = 1.0
-    while any(t.size > max_collect for t in targets):
-        wide = [t for t in targets if t.size > max_collect]
-        # The coarsest sketch whose bracket (about 6 / accuracy of the range) fits the collect bound.
-        acc = int(min(accuracy, max(100, math.ceil(12 * max(t.size for t in wide) / max_collect))))
-        margin = min(1.0, widen * 3.0 / acc)
-        # One sketch per (column, candidate range) serves all of its targets.
-        groups: dict[tuple, list[_Target]] = {}
-        for t in wide:
-            groups.setdefault((t.column, t.lo, t.hi), []).append(t)
-        probes, where = [], {}
-        for g, (key, members) in enumerate(groups.items()):
-            fracs = []
-            for t in members:
-                where[id(t)] = (g, len(fracs))
-                fracs += [max(0.0, (t.r0 - t.offset) / t.size - margin), min(1.0, (t.r1 - t.offset) / t.size + margin)]
-            t0 = members[0]
-            probes.append(
-                F.percentile_approx(
-                    F.when(_in_range(t0), F.col(t0.column).cast("double")), F.array(*[F.lit(f) for f in fracs]), acc
-                ).alias(f"b{g}")
-            )
-        sketch = df.agg(*probes).first()
-        bounds = {}
-        for t in wide:
-            g, j = where[id(t)]
-            bounds[id(t)] = (sketch[f"b{g}"][j], sketch[f"b{g}"][j + 1])
-        checks = []
-        for i, t in enumerate(wide):
-            qa, qb = bounds[id(t)]
-            c = F.col(t.column).cast("double")
-            checks.append(F.count(F.when(_in_range(t) & (c < F.lit(qa)), 1)).alias(f"below{i}"))
-            checks.append(F.count(F.when(_in_range(t) & (c >= F.lit(qa)) & (c <= F.lit(qb)), 1)).alias(f"inside{i}"))
-        counted = df.agg(*checks).first()
-        progressed = False
-        for i, t in enumerate(wide):
-            qa, qb = bounds[id(t)]
-            below, inside = counted[f"below{i}"], counted[f"inside{i}"]
-            if t.offset + below <= t.r0 and t.offset + below + inside > t.r1 and inside < t.size:
-                t.lo, t.hi, t.offset, t.size = qa, qb, t.offset + below, inside
-                progressed = True
-        if not progressed:
-            if margin >= 1.0:
-                raise RuntimeError("quantile selection did not converge; raise max_collect")
-            widen *= 4
-
-    # Targets of one column with the same candidate range share one candidate set.
-    ranges: dict[tuple, int] = {}
-    for t in targets:
-        ranges.setdefault((t.column, t.lo, t.hi), len(ranges))
-    if sum(t.size for t in {ranges[(t.column, t.lo, t.hi)]: t for t in targets}.values()) > len(ranges) * max_collect:
-        raise RuntimeError("candidate sets exceed the collect bound")
-    reps = {i: next(t for t in targets if ranges[(t.column, t.lo, t.hi)] == i) for i in ranges.values()}
-    tags = F.array(*[F.when(_in_range(reps[i]), F.lit(i)) for i in sorted(reps)])
-    exploded = df.select(F.explode(tags).alias("target"), *[F.col(c).cast("double").alias(c) for c in set(columns)])
-    exploded = exploded.where(F.col("target").isNotNull())
-    value = F.coalesce(*[F.when(F.col("target") == i, F.col(reps[i].column)) for i in sorted(reps)])
-    # Ties collapse into (value, count) pairs before anything reaches the driver.
-    rows = exploded.select("target", value.alias("v")).groupBy("target", "v").agg(F.count(F.lit(1)).alias("n")).collect()
-    by_range: dict[int, list[tuple[float, int]]] = {}
-    for r in rows:
-        by_range.setdefault(r["target"], []).append((r["v"], r["n"]))
-    for vals in by_range.values():
-        vals.sort()
-
-    def order_stat(vals: list[tuple[float, int]], k: int) -> float:
-        seen = 0
-        for v, n in vals:
-            seen += n
-            if k < seen:
-                return v
-        raise RuntimeError("order statistic outside its candidate range")
-
-    for t in targets:
-        vals = by_range.get(ranges[(t.column, t.lo, t.hi)], [])
-        v0 = order_stat(vals, t.r0 - t.offset)
-        v1 = order_stat(vals, t.r1 - t.offset)
-        pos = t.fraction * (t.n - 1)
-        result[(t.column, t.fraction)] = v0 + (pos - t.r0) * (v1 - v0)
+            v0, v1 = ranks[(c, r0)].value, ranks[(c, min(r0 + 1, n - 1))].value
+            result[(c, f)] = v0 + (pos - r0) * (v1 - v0)
     return result
 
 
