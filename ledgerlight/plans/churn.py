@@ -136,3 +136,16 @@ def churn_holdout_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(((F.col("p") >= 0.5).cast("double") == F.col("y")).cast("double")).alias("_acc"),
     )
     return agg.select("customers", "churners", F.lit(auc).alias("auc"), round_dp("_acc", 4).alias("accuracy"))
+
+
+def churn_scores_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plan_type as stored: subscribers, mean churn probability (4 dp) and batch-band counts."""
+    model = load_or_train(spark, data_dir)
+    scored = ch.probability(model, subscribers(spark, data_dir)).withColumn("_band", ch.risk_level_batch(F.col("_p")))
+    return scored.groupBy("plan_type").agg(
+        F.count(F.lit(1)).alias("customers"),
+        round_dp(F.avg("_p"), 4).alias("avg_churn_probability"),
+        F.count(F.when(F.col("_band") == "High", 1)).alias("high"),
+        F.count(F.when(F.col("_band") == "Medium", 1)).alias("medium"),
+        F.count(F.when(F.col("_band") == "Low", 1)).alias("low"),
+    )

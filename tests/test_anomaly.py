@@ -94,3 +94,10 @@ def test_threshold_ties_flag_nothing(spark):
     assert q == 0.25 and flagged.where("is_anomaly").count() == 0
     s = an.anomaly_summary(flagged.withColumn("amount", F.lit(1.0))).first()
     assert s.anomalies_found == 0 and s.avg_anomaly_amount == 0.0
+
+
+def test_summary_by_country_adds_up(spark, data_dir):
+    rows = anomaly.anomaly_summary_by_country(spark, data_dir).collect()
+    n = duck_rows("SELECT count(DISTINCT transaction_id) FROM transactions", data_dir)[0][0]
+    assert sum(r.total_transactions for r in rows) == n
+    assert sum(r.anomalies_found for r in rows) <= int(0.05 * (n - 1)) + 1

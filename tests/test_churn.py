@@ -100,3 +100,10 @@ def test_digest_matches_summary(spark, data_dir):
     s = churn.churn_summary(spark, data_dir).first()
     assert (d.total_customers, d.churn_rate_pct, d.high_risk_estimate) == (s.total_customers, s.churn_rate_pct, s.high_risk_estimate)
     assert len(d.top_factors.split(", ")) == 3
+
+
+def test_scores_by_plan_cover_every_subscriber(spark, data_dir):
+    rows = churn.churn_scores_by_plan(spark, data_dir).collect()
+    total = churn.subscribers(spark, data_dir).count()
+    assert sum(r.customers for r in rows) == total
+    assert all(r.high + r.medium + r.low <= r.customers for r in rows)
