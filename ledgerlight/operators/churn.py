@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.numeric import nan_to_null, percent_text, round_dp, safe_div
-from ledgerlight.operators.encoding import NULL_TOKEN, build_dictionary, dictionary_frame, encode
+from ledgerlight.operators.encoding import build_dictionary, dictionary_frame, encode
 
 NUMERIC_FEATURES = ["age", "tenure_months", "monthly_usage_gb", "support_tickets"]
 FEATURE_NAMES = NUMERIC_FEATURES + ["plan_type"]

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 from ledgerlight.operators import churn as ch
 from ledgerlight.plans import churn
@@ -40,7 +39,6 @@ def test_churn_stream_equals_batch_across_restarts(spark, data_dir, tmp_path):
 
 
 def test_anomaly_stream_equals_batch_with_the_saved_model(spark, data_dir, tmp_path):
-    from ledgerlight.operators import anomaly as an
     from ledgerlight.plans import anomaly
     from ledgerlight.streaming import anomaly as anomaly_stream
 
