@@ -10,12 +10,14 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Written tables, saved models, stream checkpoints and lineage cuts all go
-    below it, so they survive the loss of any executor.
+    Written tables, saved models, stream checkpoints and analysis stores go
+    below it, so they survive the loss of any executor.  The configured folder
+    is preferred over the context's checkpoint folder (a random subfolder per
+    application), so saved models and stores are found again by later runs.
     """
-    d = spark.sparkContext.getCheckpointDir()
+    d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not d:
-        d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return d.rstrip("/")
