@@ -133,7 +133,8 @@ def fit_and_score(
     need no join back to the input.  The scores are checkpointed once, since
     the threshold selection and the flagging both read them.
     """
-    tx = tx.checkpoint(eager=True)
+    needed = ["transaction_id", "amount", "hour_of_day", "day_of_week", *CATEGORY_COLUMNS]
+    tx = tx.select(*dict.fromkeys(needed + list(keep or []))).checkpoint(eager=True)
     dicts = category_dictionaries(tx)
     feats = features(tx, dicts, keep).checkpoint(eager=True)
     forest = iso.fit(feats, FEATURES, "transaction_id", trees, max_samples, seed)
