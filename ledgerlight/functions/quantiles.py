@@ -6,9 +6,8 @@ of billions of rows.  :func:`exact_quantiles` instead selects the needed order
 statistics (the two ranks around ``f * (n - 1)`` of every fraction ``f``):
 
 1. count the valid values of each column;
-2. while an order statistic's candidate range still holds more than
-   ``max_collect`` rows of more than ``max_collect / 2`` distinct values,
-   bracket its rank with ``percentile_approx`` (rank error at most
+2. while a quantile's candidate range still holds more than ``max_collect``
+   rows, bracket its one or two ranks with ``percentile_approx`` (rank error at most
    ``1/accuracy`` of the range, the accuracy just fine enough for the bracket
    to fit the collect bound) and count, in one pass, the rows below, equal to
    and above the two bracket values.  A rank that falls on the ties of a
@@ -27,7 +26,7 @@ do by default.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,22 +36,24 @@ DEFAULT_ACCURACY = 10_000
 
 
 @dataclass
-class _Rank:
-    """One order statistic of one column and its current candidate range."""
+class _Target:
+    """The order statistics of one quantile (one or two adjacent ranks) and their candidate range."""
 
     column: str
-    rank: int  # 0-based rank among the column's valid values
+    ranks: list[int]  # 0-based ranks among the column's valid values
     lo: float | None = None
     lo_open: bool = False
     hi: float | None = None
     hi_open: bool = False
     offset: int = 0  # valid values below the candidate range
     size: int = 0  # valid values inside the candidate range
-    distinct: float = float("inf")  # estimated distinct values inside the range
-    value: float | None = None  # set once resolved
+    values: dict = field(default_factory=dict)  # resolved rank -> value
+
+    def pending(self) -> list[int]:
+        return [r for r in self.ranks if r not in self.values]
 
     def open(self, max_collect: int) -> bool:
-        return self.value is None and self.size > max_collect and self.distinct > max_collect / 2
+        return bool(self.pending()) and self.size > max_collect
 
     def key(self) -> tuple:
         return (self.column, self.lo, self.lo_open, self.hi, self.hi_open)
@@ -67,7 +68,7 @@ def _valid(col: str) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-def _in_range(t: _Rank) -> Column:
+def _in_range(t: _Target) -> Column:
     c = _x(t.column)
     cond = _valid(t.column)
     if t.lo is not None:
@@ -77,27 +78,27 @@ def _in_range(t: _Rank) -> Column:
     return cond
 
 
-def _narrow(df: DataFrame, ranks: list[_Rank], max_collect: int, accuracy: int) -> None:
-    """One bracketing step for every open order statistic."""
-    acc = int(min(accuracy, max(100, math.ceil(12 * max(t.size for t in ranks) / max_collect))))
+def _narrow(df: DataFrame, targets: list[_Target], max_collect: int, accuracy: int) -> list[_Target]:
+    """One bracketing step for every open target; returns targets split off on the way."""
+    acc = int(min(accuracy, max(100, math.ceil(12 * max(t.size for t in targets) / max_collect))))
     margin = 3.0 / acc
-    groups: dict[tuple, list[_Rank]] = {}
-    for t in ranks:
+    groups: dict[tuple, list[_Target]] = {}
+    for t in targets:
         groups.setdefault(t.key(), []).append(t)
     probes, where = [], {}
     for g, members in enumerate(groups.values()):
         fracs = []
         for t in members:
             where[id(t)] = (g, len(fracs))
-            k = (t.rank - t.offset) / t.size
-            fracs += [max(0.0, k - margin), min(1.0, k + margin)]
+            pend = t.pending()
+            fracs += [max(0.0, (min(pend) - t.offset) / t.size - margin), min(1.0, (max(pend) - t.offset) / t.size + margin)]
         first = members[0]
         probes.append(
             F.percentile_approx(F.when(_in_range(first), _x(first.column)), F.array(*[F.lit(f) for f in fracs]), acc).alias(f"b{g}")
         )
     sketch = df.agg(*probes).first()
     bounds, checks = {}, []
-    for i, t in enumerate(ranks):
+    for i, t in enumerate(targets):
         g, j = where[id(t)]
         qa, qb = sketch[f"b{g}"][j], sketch[f"b{g}"][j + 1]
         bounds[id(t)] = (qa, qb)
@@ -107,28 +108,41 @@ def _narrow(df: DataFrame, ranks: list[_Rank], max_collect: int, accuracy: int)
             F.count(F.when(r & (c == F.lit(qa)), 1)).alias(f"eqa{i}"),
             F.count(F.when(r & (c <= F.lit(qb)), 1)).alias(f"upto{i}"),
             F.count(F.when(r & (c == F.lit(qb)), 1)).alias(f"eqb{i}"),
-            F.approx_count_distinct(F.when(r & (c > F.lit(qa)) & (c < F.lit(qb)), c), 0.05).alias(f"dmid{i}"),
-            F.approx_count_distinct(F.when(r & (c < F.lit(qa)), c), 0.05).alias(f"dlow{i}"),
-            F.approx_count_distinct(F.when(r & (c > F.lit(qb)), c), 0.05).alias(f"dhigh{i}"),
         ]
     counted = df.agg(*checks).first()
-    for i, t in enumerate(ranks):
+    spun = []
+    for i, t in enumerate(targets):
         qa, qb = bounds[id(t)]
         below, eqa, upto, eqb = (counted[f"{n}{i}"] for n in ("below", "eqa", "upto", "eqb"))
-        k = t.rank - t.offset
-        if below <= k < below + eqa:
-            t.value = qa
-        elif upto - eqb <= k < upto:
-            t.value = qb
-        elif below + eqa <= k < upto - eqb:
-            t.lo, t.lo_open, t.hi, t.hi_open = qa, True, qb, True
-            t.offset, t.size, t.distinct = t.offset + below + eqa, upto - eqb - below - eqa, counted[f"dmid{i}"]
-        elif k < below:
-            t.hi, t.hi_open = qa, True
-            t.size, t.distinct = below, counted[f"dlow{i}"]
-        else:
-            t.lo, t.lo_open = qb, True
-            t.offset, t.size, t.distinct = t.offset + upto, t.size - upto, counted[f"dhigh{i}"]
+        regions: dict[str, list[int]] = {}
+        for rank in t.pending():
+            k = rank - t.offset
+            if below <= k < below + eqa:
+                t.values[rank] = qa
+            elif upto - eqb <= k < upto:
+                t.values[rank] = qb
+            else:
+                regions.setdefault("low" if k < below else "mid" if k < upto - eqb else "high", []).append(rank)
+        base = (t.lo, t.lo_open, t.hi, t.hi_open, t.offset, t.size)
+        parts = []
+        for region, ranks in regions.items():
+            u = _Target(t.column, ranks, *base)
+            if region == "low":
+                u.hi, u.hi_open, u.size = qa, True, below
+            elif region == "mid":
+                u.lo, u.lo_open, u.hi, u.hi_open = qa, True, qb, True
+                u.offset, u.size = base[4] + below + eqa, upto - eqb - below - eqa
+            else:
+                u.lo, u.lo_open = qb, True
+                u.offset, u.size = base[4] + upto, base[5] - upto
+            parts.append(u)
+        if parts:
+            # The target keeps the first region (and its resolved ranks); other regions split off.
+            first = parts[0]
+            t.ranks = sorted(set(t.values) | set(first.ranks))
+            t.lo, t.lo_open, t.hi, t.hi_open, t.offset, t.size = first.lo, first.lo_open, first.hi, first.hi_open, first.offset, first.size
+        spun += parts[1:]
+    return spun
 
 
 def exact_quantiles(
@@ -150,26 +164,25 @@ def exact_quantiles(
     if counts is None:
         row = df.agg(*[F.count(F.when(_valid(c), 1)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
         counts = {c: int(row[f"n{i}"]) for i, c in enumerate(columns)}
-    ranks: dict[tuple[str, int], _Rank] = {}
+    targets: list[_Target] = []
     for c in columns:
         n = counts[c]
         for f in fractions:
             if n:
                 r0 = int(math.floor(f * (n - 1)))
-                for r in (r0, min(r0 + 1, n - 1)):
-                    ranks.setdefault((c, r), _Rank(c, r, size=n))
+                targets.append(_Target(c, sorted({r0, min(r0 + 1, n - 1)}), size=n))
 
-    todo = list(ranks.values())
-    while any(t.open(max_collect) for t in todo):
-        _narrow(df, [t for t in todo if t.open(max_collect)], max_collect, accuracy)
+    work = list(targets)
+    while any(t.open(max_collect) for t in work):
+        work += _narrow(df, [t for t in work if t.open(max_collect)], max_collect, accuracy)
 
-    pending = [t for t in todo if t.value is None]
+    pending = [t for t in work if t.pending()]
     if pending:
         ids: dict[tuple, int] = {}
         for t in pending:
             ids.setdefault(t.key(), len(ids))
         reps = {ids[t.key()]: t for t in pending}
-        if sum(min(t.size, t.distinct) for t in reps.values()) > len(reps) * max_collect:
+        if sum(t.size for t in reps.values()) > len(reps) * max_collect:
             raise RuntimeError("candidate sets exceed the collect bound")
         tags = F.array(*[F.when(_in_range(reps[i]), F.lit(i)) for i in sorted(reps)])
         exploded = df.select(F.explode(tags).alias("target"), *[_x(c).alias(c) for c in set(columns)])
@@ -186,15 +199,21 @@ def exact_quantiles(
         for r in rows:
             by_range.setdefault(r["target"], []).append((r["v"], r["n"]))
         for t in pending:
-            seen = 0
-            for v, m in sorted(by_range.get(ids[t.key()], [])):
-                seen += m
-                if t.rank - t.offset < seen:
-                    t.value = v
-                    break
-            if t.value is None:
-                raise RuntimeError("order statistic outside its candidate range")
-
+            pairs = sorted(by_range.get(ids[t.key()], []))
+            for rank in t.pending():
+                seen = 0
+                for v, m in pairs:
+                    seen += m
+                    if rank - t.offset < seen:
+                        t.values[rank] = v
+                        break
+                if rank not in t.values:
+                    raise RuntimeError("order statistic outside its candidate range")
+
+    resolved: dict[tuple[str, int], float] = {}
+    for t in work:
+        for rank, v in t.values.items():
+            resolved[(t.column, rank)] = v
     result: dict[tuple[str, float], float | None] = {}
     for c in columns:
         n = counts[c]
@@ -204,7 +223,7 @@ def exact_quantiles(
                 continue
             pos = f * (n - 1)
             r0 = int(math.floor(pos))
-            v0, v1 = ranks[(c, r0)].value, ranks[(c, min(r0 + 1, n - 1))].value
+            v0, v1 = resolved[(c, r0)], resolved[(c, min(r0 + 1, n - 1))]
             result[(c, f)] = v0 + (pos - r0) * (v1 - v0)
     return result
 
