@@ -2,7 +2,8 @@
 
 Starts from the tokenised uploads of :mod:`ledgerlight.sources.csv_upload`
 and works per ``(upload_id, position)`` with grouped aggregates, so thousands
-of files are profiled in the same few jobs.  A file holds at most a few
+of files are profiled in the same few jobs; column-pair correlations are
+computed per file inside ``applyInPandas``.  A file holds at most a few
 thousand rows, which bounds every group, including the exact grouped
 ``percentile`` of the numeric profiles.
 
@@ -13,6 +14,8 @@ False and none is missing, else ``categorical`` (dates included).
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,20 +140,47 @@ def top_values(cell: DataFrame, types: DataFrame, k: int = 5) -> DataFrame:
     return counted.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
+
+
+def _file_correlations():
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        wide = pdf.pivot_table(index="row", columns="position", values="x", aggfunc="first", dropna=False)
+        names = pdf.drop_duplicates("position").set_index("position")["column_name"]
+        cols = sorted(wide.columns)
+        x = wide.reindex(columns=cols).to_numpy(dtype=float)
+        pairs = []
+        for ia in range(len(cols)):
+            for ib in range(ia + 1, len(cols)):
+                both = ~np.isnan(x[:, ia]) & ~np.isnan(x[:, ib])
+                r = None
+                if both.sum() >= 2:
+                    u, v = x[both, ia], x[both, ib]
+                    du, dv = u - u.mean(), v - v.mean()
+                    sxx, syy = float((du * du).sum()), float((dv * dv).sum())
+                    if sxx > 0 and syy > 0:
+                        r = max(-1.0, min(1.0, float((du * dv).sum()) / (sxx * syy) ** 0.5))
+                pairs.append((cols[ia], cols[ib], r))
+        out = pd.DataFrame(pairs, columns=["pa", "pb", "r"])
+        out["upload_id"] = pdf["upload_id"].iloc[0]
+        out["col_a"] = out["pa"].map(names)
+        out["col_b"] = out["pb"].map(names)
+        return out[["upload_id", "pa", "pb", "col_a", "col_b", "r"]]
+
+    return run
+
+
 def correlations(values: DataFrame, k: int = 10) -> DataFrame:
-    """Top ``k`` column pairs by |r| (4 dp) per file, on pairwise-complete rows."""
-    a = values.select("upload_id", "row", F.col("position").alias("pa"), F.col("column_name").alias("col_a"), F.col("x").alias("xa"))
-    b = values.select("upload_id", "row", F.col("position").alias("pb"), F.col("column_name").alias("col_b"), F.col("x").alias("xb"))
-    pairs = a.join(b, ["upload_id", "row"]).where(F.col("pa") < F.col("pb"))
-    agg = pairs.groupBy("upload_id", "pa", "pb", "col_a", "col_b").agg(
-        F.regr_count("xb", "xa").alias("n"),
-        F.regr_sxy("xb", "xa").alias("sxy"),
-        F.regr_sxx("xb", "xa").alias("sxx"),
-        F.regr_syy("xb", "xa").alias("syy"),
-    )
-    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
-    r = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))))
-    scored = agg.withColumn("correlation", round_dp(r, 4))
+    """Top ``k`` column pairs by |r| (4 dp) per file, on pairwise-complete rows.
+
+    Each file's numeric fields are grouped by upload and the pairs computed
+    with NumPy inside the group (a file is bounded by its size); the ranking
+    and rounding stay in Spark.
+    """
+    schema = "upload_id string, pa int, pb int, col_a string, col_b string, r double"
+    per_file = values.select("upload_id", "row", "position", "column_name", "x").groupBy("upload_id").applyInPandas(
+        _file_correlations(), schema
+    )
+    scored = per_file.withColumn("correlation", round_dp("r", 4))
     w = Window.partitionBy("upload_id").orderBy(F.abs("correlation").desc_nulls_last(), "pa", "pb")
     return scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k).select(
         "upload_id", "rank", "col_a", "col_b", "correlation"
