@@ -144,8 +144,11 @@ def _exact_mean(total, n: int, fallback: float | None) -> float | None:
         return float(decimal.Decimal(total) / decimal.Decimal(n))
 
 
-def _moments(df: DataFrame, cols: list[str], approx_quantiles: bool = False, accuracy: int = 10_000) -> dict:
+def _moments(df: DataFrame, cols: list[str], approx_quantiles: bool = False, accuracy: int = 10_000, with_counts: bool = False):
+    """Moments of the numeric columns in one pass; with ``with_counts`` also the overview counts."""
     aggs = [F.count(F.lit(1)).alias("rows")]
+    if with_counts:
+        aggs += [F.count(F.when(missing_expr(df, c), 1)).alias(f"miss{i}") for i, c in enumerate(df.columns)]
     for i, c in enumerate(cols):
         v = _value(df, c)
         aggs += [
@@ -174,13 +177,25 @@ def _moments(df: DataFrame, cols: list[str], approx_quantiles: bool = False, acc
             q = row[f"pq{i}"] or [None, None, None]
             stats.update(q25=q[0], median=q[1], q75=q[2])
         out[c] = stats
+    if with_counts:
+        counts = {"rows": int(row["rows"]), "missing": {c: int(row[f"miss{i}"]) for i, c in enumerate(df.columns)}}
+        return out, counts
     return out
 
 
-def numeric_stats(df: DataFrame, approx_quantiles: bool = False) -> dict:
-    """Unrounded count, missing, mean, sample std, min, max and quartiles of every numeric column."""
+def first_pass(df: DataFrame, approx_quantiles: bool = False) -> tuple[dict, dict]:
+    """Overview counts and numeric moments of a table from a single scan: ``(counts, moments)``."""
+    moments, counts = _moments(df, numeric_columns(df), approx_quantiles, with_counts=True)
+    return counts, moments
+
+
+def numeric_stats(df: DataFrame, approx_quantiles: bool = False, moments: dict | None = None) -> dict:
+    """Unrounded count, missing, mean, sample std, min, max and quartiles of every numeric column.
+
+    ``moments`` may pass the result of :func:`first_pass` to skip that scan.
+    """
     cols = numeric_columns(df)
-    stats = _moments(df, cols, approx_quantiles)
+    stats = {c: dict(v) for c, v in moments.items()} if moments is not None else _moments(df, cols, approx_quantiles)
     if not approx_quantiles and cols:
         # Internal names keep dots or spaces in column names from reading as field access.
         safe = [f"_x{i}" for i in range(len(cols))]
@@ -314,11 +329,11 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
     return ranked.select("value", "count", "rank")
 
 
-def correlation_matrix(df: DataFrame) -> DataFrame:
+def correlation_matrix(df: DataFrame, pivots: dict[str, float | None] | None = None) -> DataFrame:
     """Pearson r of every ordered pair of numeric columns on pairwise-complete rows.
 
     Passes of plain sums, each small enough for whole-stage codegen: column
-    minimums, then each pair's complete-row count and means of the values
+    minimums (or the ``pivots`` a caller already has), then each pair's complete-row count and means of the values
     shifted by those minimums, then the co-moments centred on the means
     (shifting and centring keep large values such as ids from cancelling).  r = Sxy / sqrt(Sxx Syy); a constant
     column or fewer than two complete rows give null instead of an error.
@@ -329,8 +344,10 @@ def correlation_matrix(df: DataFrame) -> DataFrame:
         return spark.createDataFrame([], "col_a string, col_b string, correlation double")
     raw = df.select(*[_value(df, c).alias(f"v{i}") for i, c in enumerate(cols)])
     # Shift every column by its minimum so sums of large values (ids) stay exact.
-    low = raw.agg(*[F.min(f"v{i}").alias(f"p{i}") for i in range(len(cols))]).first()
-    vals = raw.select(*[(F.col(f"v{i}") - F.lit(low[f"p{i}"] or 0.0)).alias(f"v{i}") for i in range(len(cols))])
+    if pivots is None:
+        low = raw.agg(*[F.min(f"v{i}").alias(f"p{i}") for i in range(len(cols))]).first()
+        pivots = {c: low[f"p{i}"] for i, c in enumerate(cols)}
+    vals = raw.select(*[(F.col(f"v{i}") - F.lit(pivots.get(c) or 0.0)).alias(f"v{i}") for i, c in enumerate(cols)])
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
 
     def both(i, j):

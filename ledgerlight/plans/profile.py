@@ -28,13 +28,17 @@ class TableProfile:
         self.df = df
         self.approx = approx
 
+    @cached_property
+    def _first(self) -> tuple[dict, dict]:
+        return pf.first_pass(self.df, approx_quantiles=self.approx)
+
     @cached_property
     def counts(self) -> dict:
-        return pf.overview_counts(self.df)
+        return self._first[0]
 
     @cached_property
     def stats(self) -> dict:
-        return pf.numeric_stats(self.df, approx_quantiles=self.approx)
+        return pf.numeric_stats(self.df, approx_quantiles=self.approx, moments=self._first[1])
 
     @cached_property
     def numeric(self) -> DataFrame:
@@ -46,7 +50,8 @@ class TableProfile:
 
     @cached_property
     def matrix(self) -> DataFrame:
-        return pf.correlation_matrix(self.df).cache()
+        pivots = {c: s["min"] for c, s in self._first[1].items()}
+        return pf.correlation_matrix(self.df, pivots).cache()
 
     @cached_property
     def top_correlations(self) -> DataFrame:
