@@ -130,13 +130,14 @@ def fit_and_score(
     """Fit dictionaries, forest and threshold on one-row-per-transaction data and score it.
 
     ``keep`` columns ride along as stored (see :func:`features`), so reports
-    need no join back to the input.  The scores are checkpointed once, since
-    the threshold selection and the flagging both read them.
+    need no join back to the input.  The deduplicated input and the scores are
+    each materialised once, since several passes read them.
     """
     needed = ["transaction_id", "amount", "hour_of_day", "day_of_week", *CATEGORY_COLUMNS]
     tx = tx.select(*dict.fromkeys(needed + list(keep or []))).checkpoint(eager=True)
     dicts = category_dictionaries(tx)
-    feats = features(tx, dicts, keep).checkpoint(eager=True)
+    # Features are a projection and broadcast lookups over the materialised rows, cheaper to recompute than to store.
+    feats = features(tx, dicts, keep)
     forest = iso.fit(feats, FEATURES, "transaction_id", trees, max_samples, seed)
     scored = iso.score(forest, feats, "transaction_id").checkpoint(eager=True)
     flagged, q = apply_threshold(scored, contamination)
