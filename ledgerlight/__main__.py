@@ -23,14 +23,15 @@ MODULES = [revenue, profile, churn, segment, anomaly, uploads, batches, headline
 
 
 def jobs() -> dict:
-    """Public functions whose first two parameters are ``spark`` and ``data_dir``."""
+    """Public functions taking ``(spark, data_dir, ...)`` and returning a DataFrame."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            sig = inspect.signature(fn)
+            returns = sig.return_annotation
+            if list(sig.parameters)[:2] == ["spark", "data_dir"] and getattr(returns, "__name__", returns) == "DataFrame":
                 found.setdefault(name, fn)
     return found
 
