@@ -105,3 +105,36 @@ def test_profile_transactions_stores_one_analysis(spark, small_dir, tmp_path):
     a = store.all_analyses().collect()
     assert len(a) == 1 and a[0].status == "complete" and a[0].started_at <= a[0].completed_at
     assert store.read("histograms").select("column_name").distinct().count() == 3
+
+
+def test_approximate_profiles_stay_within_their_bounds(spark, data_dir):
+    exact = {r.column_name: r for r in profile.categorical_profile(spark, data_dir).collect()}
+    approx = {r.column_name: r for r in profile.categorical_profile_approx(spark, data_dir).collect()}
+    for c, e in exact.items():
+        a = approx[c]
+        assert (a["count"], a.missing) == (e["count"], e.missing)
+        assert a.unique == e.unique if e.unique <= 100 else abs(a.unique - e.unique) <= 0.05 * e.unique
+    ex = {r.column_name: r for r in profile.numeric_profile(spark, data_dir).collect()}
+    ap = {r.column_name: r for r in profile.numeric_profile_approx(spark, data_dir).collect()}
+    values = duck_rows("SELECT transaction_id::DOUBLE, customer_id::DOUBLE, CASE WHEN isnan(amount) THEN NULL ELSE amount END, "
+                       "hour_of_day::DOUBLE, day_of_week::DOUBLE FROM transactions", data_dir)
+    for i, c in enumerate(["transaction_id", "customer_id", "amount", "hour_of_day", "day_of_week"]):
+        col = sorted(v[i] for v in values if v[i] is not None)
+        n = len(col)
+        for field, f in (("q25", 0.25), ("median", 0.5), ("q75", 0.75)):
+            got = ap[c][field]
+            lo = next(k for k, v in enumerate(col) if round(v, 4) >= got)
+            hi = max(k for k, v in enumerate(col) if round(v, 4) <= got)
+            target = f * (n - 1)
+            assert lo - 0.001 * n <= target <= hi + 0.001 * n
+        for field in ("count", "missing", "mean", "std", "min", "max"):
+            assert ap[c][field] == ex[c][field]
+
+
+def test_mean_is_exact_for_large_integers(spark):
+    from fractions import Fraction
+
+    ids = [4_000_000_000_000 + 7 * i + (i % 3) for i in range(20_000)]
+    df = spark.createDataFrame([(v,) for v in ids], "x long")
+    got = pf.numeric_profile(df).first().mean
+    assert got == round(float(Fraction(sum(ids), len(ids))), 4)
