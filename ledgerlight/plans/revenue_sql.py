@@ -106,3 +106,15 @@ SELECT step::INT AS step, 'Month +' || step AS period,
        '95%' AS confidence
 FROM steps
 """
+
+FORECAST_SERIES_SQL = "WITH " + _LATEST_INDEXED + """,
+steps AS (
+  SELECT f.series_id, s.i AS step, p.m, f.a + f.b * (p.m - 1 + s.i) AS f, 1.96 * r.s AS band
+  FROM fit f JOIN periods p USING (series_id) JOIN resid r USING (series_id)
+  JOIN (SELECT unnest([1, 2, 3]) AS i) s ON true)
+SELECT series_id, 'history' AS kind, t, revenue AS value, NULL::DOUBLE AS lower_bound, NULL::DOUBLE AS upper_bound FROM idx
+UNION ALL
+SELECT series_id, 'forecast', (m - 1 + step)::INT, printf('%.2f', f)::DOUBLE,
+       printf('%.2f', greatest(0, f - band))::DOUBLE, printf('%.2f', f + band)::DOUBLE
+FROM steps
+"""

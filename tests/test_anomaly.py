@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from ledgerlight.operators import anomaly as an
 from ledgerlight.operators import isolation_forest as iso
-from ledgerlight.plans import anomaly
-from tests.conftest import duck_rows
+from ledgerlight.plans import anomaly, anomaly_sql
+from tests.conftest import assert_same_rows, duck_rows
 
 
 @pytest.fixture(scope="module")
@@ -100,3 +100,18 @@ def test_summary_by_country_adds_up(spark, data_dir):
     n = duck_rows("SELECT count(DISTINCT transaction_id) FROM transactions", data_dir)[0][0]
     assert sum(r.total_transactions for r in rows) == n
     assert sum(r.anomalies_found for r in rows) <= int(0.05 * (n - 1)) + 1
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (anomaly.load_transactions, anomaly_sql.LOAD_TRANSACTIONS_SQL),
+        (anomaly.category_label_encode, anomaly_sql.CATEGORY_LABEL_ENCODE_SQL),
+        (anomaly.anomaly_features, anomaly_sql.ANOMALY_FEATURES_SQL),
+    ],
+    ids=["load_transactions", "category_label_encode", "anomaly_features"],
+)
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
+def test_matches_reference_sql(spark, request, job, sql, folder):
+    d = request.getfixturevalue(folder)
+    assert_same_rows(job(spark, d).collect(), duck_rows(sql, d), rel=1e-12)
