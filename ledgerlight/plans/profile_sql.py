@@ -134,3 +134,12 @@ SELECT bins.bin::INT AS bin, lo + bins.bin * (hi - lo) / 20 AS bin_start, lo + (
        (SELECT count(*) FROM placed WHERE placed.bin = bins.bin) AS count
 FROM bins JOIN rng ON true
 """
+
+COLUMN_KINDS_SQL = """
+SELECT column_name, ordinal_position::INT AS position,
+       CASE WHEN data_type IN ('TINYINT', 'SMALLINT', 'INTEGER', 'BIGINT', 'HUGEINT', 'FLOAT', 'REAL', 'DOUBLE')
+                 OR data_type LIKE 'DECIMAL%' THEN 'numeric'
+            WHEN data_type IN ('VARCHAR', 'DATE') OR data_type LIKE 'TIMESTAMP%' THEN 'categorical'
+            ELSE 'other' END AS kind
+FROM information_schema.columns WHERE table_name = 'transactions'
+"""

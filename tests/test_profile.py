@@ -14,6 +14,7 @@ from ledgerlight.plans import profile, profile_sql
 from tests.conftest import assert_same_rows, duck_rows
 
 CASES = [
+    (profile.column_kinds, profile_sql.COLUMN_KINDS_SQL),
     (profile.table_overview, profile_sql.TABLE_OVERVIEW_SQL),
     (profile.missing_report, profile_sql.MISSING_REPORT_SQL),
     (profile.quality_grade, profile_sql.QUALITY_GRADE_SQL),
