@@ -143,3 +143,19 @@ SELECT column_name, ordinal_position::INT AS position,
             ELSE 'other' END AS kind
 FROM information_schema.columns WHERE table_name = 'transactions'
 """
+
+PROFILE_DIGEST_SQL = f"""
+WITH flags AS (
+  SELECT (SELECT count(*) FROM ({MISSING_REPORT_SQL}) WHERE high) > 0 AS h,
+         (SELECT count(*) FROM ({SKEWED_COLUMNS_SQL})) > 0 AS s,
+         (SELECT count(*) FROM ({STRONG_CORRELATIONS_SQL})) > 0 AS c),
+first_strong AS (SELECT col_a, col_b, correlation FROM ({STRONG_CORRELATIONS_SQL}) ORDER BY rank LIMIT 1)
+SELECT (SELECT count(*) FROM transactions) AS rows, {len(_ALL)}::INT AS columns,
+       (SELECT grade FROM ({QUALITY_GRADE_SQL})) AS grade,
+       CASE WHEN NOT (h OR s OR c) THEN ['clean']
+            ELSE list_slice(list_filter([CASE WHEN h THEN 'high_missing' END, CASE WHEN s THEN 'skewed' END,
+                                         CASE WHEN c THEN 'correlation' END], lambda x: x IS NOT NULL), 1, 2) END AS findings,
+       (SELECT col_a FROM first_strong) AS col_a, (SELECT col_b FROM first_strong) AS col_b,
+       (SELECT correlation FROM first_strong) AS correlation
+FROM flags
+"""

@@ -27,6 +27,7 @@ CASES = [
     (profile.top_correlations, profile_sql.TOP_CORRELATIONS_SQL),
     (profile.strong_correlations, profile_sql.STRONG_CORRELATIONS_SQL),
     (profile.histogram, profile_sql.HISTOGRAM_SQL),
+    (profile.profile_digest, profile_sql.PROFILE_DIGEST_SQL),
 ]
 
 
