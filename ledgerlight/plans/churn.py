@@ -39,7 +39,9 @@ def load_or_train(spark: SparkSession, data_dir: str, model_dir: str | None = No
     path = model_dir or default_model_dir(spark, data_dir, max_depth)
     if ch.model_exists(spark, path):
         return ch.ChurnModel.load(spark, path)
-    model = ch.train(subscribers(spark, data_dir).cache(), max_depth=max_depth)
+    subs = subscribers(spark, data_dir).cache()
+    model = ch.train(subs, max_depth=max_depth)
+    subs.unpersist()
     model.save(path)
     return model
 
@@ -87,7 +89,9 @@ def churn_summary_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_train_model(spark: SparkSession, data_dir: str, model_dir: str | None = None, max_depth: int = 10) -> DataFrame:
     """Fit the churn model and save it where the scoring jobs load it; one row per feature."""
     path = model_dir or default_model_dir(spark, data_dir, max_depth)
-    model = ch.train(subscribers(spark, data_dir).cache(), max_depth=max_depth)
+    subs = subscribers(spark, data_dir).cache()
+    model = ch.train(subs, max_depth=max_depth)
+    subs.unpersist()
     model.save(path)
     rows = [(f, imp, r) for r, f, imp in model.factors()]
     return spark.createDataFrame(rows, "feature string, importance double, rank int")
@@ -128,7 +132,7 @@ def churn_holdout_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
     model = load_or_train(spark, data_dir)
     held = subscribers(spark, data_dir).where(~ch.split_flag(F.col("customer_id")))
-    scored = ch.probability(model, held).select(F.col("_p").alias("p"), F.col("churned").cast("double").alias("y")).cache()
+    scored = ch.probability(model, held).select(F.col("_p").alias("p"), F.col("churned").cast("double").alias("y"))
     auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="y").evaluate(scored)
     agg = scored.agg(
         F.count(F.lit(1)).alias("customers"),

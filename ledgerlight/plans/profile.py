@@ -42,20 +42,21 @@ class TableProfile:
 
     @cached_property
     def numeric(self) -> DataFrame:
-        return pf.numeric_profile(self.df, self.stats).cache()
+        return pf.numeric_profile(self.df, self.stats)
 
     @cached_property
     def counted(self) -> DataFrame:
-        return pf.value_counts_long(self.df).cache()
+        # Value counts feed several results; materialised once as a reliable checkpoint.
+        return pf.value_counts_long(self.df).checkpoint(eager=True)
 
     @cached_property
     def matrix(self) -> DataFrame:
         pivots = {c: s["min"] for c, s in self._first[1].items()}
-        return pf.correlation_matrix(self.df, pivots).cache()
+        return pf.correlation_matrix(self.df, pivots)
 
     @cached_property
     def top_correlations(self) -> DataFrame:
-        return pf.top_correlations(self.df, self.matrix).cache()
+        return pf.top_correlations(self.df, self.matrix)
 
     def overview(self) -> DataFrame:
         return pf.table_overview(self.df, self.counts)

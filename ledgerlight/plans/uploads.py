@@ -50,7 +50,7 @@ def read_csv_upload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _numeric(parsed: DataFrame):
     cell = up.cells(parsed)
-    types = up.column_types(parsed, cell).cache()
+    types = up.column_types(parsed, cell).checkpoint(eager=True)
     return up.numeric_values(cell, types), types, cell
 
 
@@ -113,6 +113,8 @@ def analyze(spark: SparkSession, uploads: DataFrame, store: AnalysisStore, resum
     }
     store.append(run_id, tables)
     store.append(run_id, {"analyses": head.withColumn("completed_at", F.lit(_now()).cast("timestamp"))})
+    for cached in (file_rows, profiles, top_corr):
+        cached.unpersist()
     return run_id
 
 

@@ -40,7 +40,7 @@ def read_csv(spark: SparkSession, path: str, missing_tokens: list[str] = MISSING
     text = raw.toDF(*[f"_c{i}" for i in range(len(header))])
     cleaned = text.select(
         *[F.when(~F.col(f"_c{i}").isin(missing_tokens), F.col(f"_c{i}")).alias(f"_c{i}") for i in range(len(header))]
-    ).cache()
+    )
     aggs = [F.count(F.lit(1)).alias("rows")]
     for i in range(len(header)):
         c = F.col(f"_c{i}")
