@@ -68,3 +68,9 @@ def test_quantile_selection_with_heavy_ties_and_several_rounds(spark):
         clean = df.select(col).toPandas()[col].dropna().to_numpy()
         for f in fr:
             assert math.isclose(got[(col, f)], float(np.quantile(clean, f)), rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_global_row_number_of_an_empty_table(spark):
+    df = spark.createDataFrame([], "v string, c long")
+    out = global_row_number(df, [F.col("c").desc(), F.col("v")])
+    assert out.count() == 0 and "rank" in out.columns

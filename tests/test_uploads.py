@@ -140,3 +140,13 @@ def test_csv_file_reader_types_and_profile(spark, tmp_path):
     empty.write_text("a,b\n")
     with pytest.raises(ValueError):
         read_csv(spark, str(empty))
+
+
+def test_csv_file_reader_rejects_malformed_files(spark, tmp_path):
+    from ledgerlight.sources.csv_files import read_csv
+
+    # A made-up broken file for the test: the header has two fields, a data line has three.
+    bad = tmp_path / "bad.csv"
+    bad.write_text("a,b\n1,2\n3,4,5\n")
+    with pytest.raises(Exception):
+        read_csv(spark, str(bad)).collect()
