@@ -91,6 +91,17 @@ def cascade_order(texts: list[str]) -> list[str]:
     return sorted(RULES, key=lambda name: -rate[name])
 
 
+def order_for(docs: DataFrame) -> list[str]:
+    """The cascade's order for documents with a column ``text``, from a bounded sample."""
+    sample = docs.limit(SAMPLE_DOCUMENTS).select(F.left("text", F.lit(20_000)).alias("text"))
+    return cascade_order([r["text"] or "" for r in sample.collect()])
+
+
+def first_rejection(text: str, counts: dict[str, int], order: list[str]) -> str | None:
+    """The first rule of the cascade that rejects the text, if any; later rules do not run."""
+    return next((name for name in order if RULES[name](text, counts)), None)
+
+
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, the base counts, ``base_failed``, ``kept`` and ``rejected_by`` of every document.
 
@@ -99,7 +110,7 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     empty texts have no words and fail; repeated rows are judged alike.
     """
     rows = id_and_text(docs, id_col, text_col)
-    order = cascade_order([r["text"] for r in rows.limit(SAMPLE_DOCUMENTS).select(F.left("text", F.lit(20_000)).alias("text")).collect()])
+    order = order_for(rows)
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +118,7 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             texts = batch.column("text").to_pylist()
             counts = [text_counts(t) for t in texts]
             failed = [base_failed(c) for c in counts]
-            by = [None if f else next((n for n in order if RULES[n](t, c)), None) for t, c, f in zip(texts, counts, failed)]
+            by = [None if f else first_rejection(t, c, order) for t, c, f in zip(texts, counts, failed)]
             kept = [not f and b is None for f, b in zip(failed, by)]
             columns = [pa.array([c[n] for c in counts], pa.int64()) for n in names]
             yield pa.RecordBatch.from_arrays(
@@ -119,6 +130,21 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return rows.mapInArrow(judge, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {counts}, base_failed boolean, kept boolean, rejected_by string")
 
 
+def keep_good_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns, whose ``text`` passes the fixed rules and the cascade."""
+    order = order_for(docs)
+
+    def passes(text: str) -> bool:
+        counts = text_counts(text)
+        return not base_failed(counts) and first_rejection(text, counts, order) is None
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array([passes(t or "") for t in batch.column("text").to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     return judge_documents(read_table(spark, data_dir, "documents"))

@@ -9,7 +9,7 @@ than another of its source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.llm.common import WORD_PATTERN, read_table
@@ -40,6 +40,11 @@ def source_targets(sizes: dict[str | None, int], weights: list[float], share: fl
     return targets
 
 
+def document_key(columns: tuple[str, str, str] = ("doc_id", "source", "text"), seed: int = 17) -> Column:
+    """A row's hash-random key."""
+    return F.xxhash64(F.lit(seed), *columns)
+
+
 def mix_sources(
     docs: DataFrame,
     weights: list[float],
@@ -48,16 +53,17 @@ def mix_sources(
     seed: int = 17,
     columns: tuple[str, str, str] = ("doc_id", "source", "text"),
 ) -> DataFrame:
-    """``doc_id``, ``key``, ``size``, ``source_size``, ``target`` and ``taken`` of every document.
+    """``doc_id``, ``source``, ``key``, ``size``, ``source_size``, ``target``, ``epochs`` and ``taken`` of every document.
 
     ``size`` counts words (null and empty texts: 0) and ``taken`` those that
     the mix takes, repeats counted; the document at a cut gives its first words
-    only.  ``key`` identifies the document's row by id, source and text, so
+    only.  ``epochs`` is the number of times that the mix takes the whole source
+    before its cut.  ``key`` identifies the document's row by id, source and text, so
     repeated rows share it.  Keys depend on nothing but ``seed`` and the row,
     so runs agree.  An empty table gives no rows.  The driver sees one row per source.
     """
     doc_id, source, text = (F.col(c) for c in columns)
-    key = F.xxhash64(F.lit(seed), doc_id, source, text)
+    key = document_key(columns, seed)
     size = F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN)).cast("long")
     sized = docs.select(doc_id.alias("doc_id"), source.alias("source"), key.alias("key"), size.alias("size")).checkpoint()
     sources = {r["source"]: r for r in sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()}
@@ -81,9 +87,23 @@ def mix_sources(
     epochs = F.coalesce(F.floor(F.try_divide(F.col("target"), F.col("source_size"))), F.lit(0))
     rest = F.round(F.col("target") - epochs * F.col("source_size")).cast("long")
     last = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("place")))
-    return placed.select("doc_id", "key", "size", "source_size", "target", (epochs * F.col("size") + last).cast("long").alias("taken"))
+    taken = (epochs * F.col("size") + last).cast("long").alias("taken")
+    return placed.select("doc_id", "source", "key", "size", "source_size", "target", epochs.cast("int").alias("epochs"), taken)
+
+
+def apply_mix(docs: DataFrame, weights: list[float], **options) -> DataFrame:
+    """The rows of ``docs``, all columns, each as often as the mix of :func:`mix_sources` takes it.
+
+    A source's cut is one key, so documents need not meet the mix's result: each
+    compares its own key.  The document at the cut is taken whole.
+    """
+    partly = F.when(F.col("taken") > F.col("epochs") * F.col("size"), F.col("key"))
+    cuts = mix_sources(docs, weights, **options).groupBy(F.col("source").alias("_source")).agg(F.max("epochs").alias("_epochs"), F.max(partly).alias("_cut"))
+    rows = docs.withColumn("_key", document_key()).join(F.broadcast(cuts), F.col("source").eqNullSafe(F.col("_source")))
+    copies = F.col("_epochs") + F.coalesce(F.col("_key") <= F.col("_cut"), F.lit(False)).cast("int")
+    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).select(docs.columns)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from each document, sources weighing 3, 1, 2 in turn."""
-    return mix_sources(read_table(spark, data_dir, "documents"), [3, 1, 2]).drop("key")
+    return mix_sources(read_table(spark, data_dir, "documents"), [3, 1, 2]).select("doc_id", "size", "source_size", "target", "taken", "source")
