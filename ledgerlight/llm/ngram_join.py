@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -194,8 +194,10 @@ def linked(a: np.ndarray, b: np.ndarray) -> bool:
     return 9 * int((b[found] == a).sum()) >= least_overlap(len(a), len(b))
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of nodes that link, each compared once on whole sets."""
+def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) of nodes that link, each compared once on whole sets; only their texts' sets are built."""
+    pairs = pairs.distinct().checkpoint()
+    sets = gram_sets(texts, pairs.select(F.col("a").alias("node")).union(pairs.select("b"))).checkpoint()
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -204,7 +206,7 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     first = sets.select(F.col("node").alias("a"), F.col("grams").alias("grams_a"))
     second = sets.select(F.col("node").alias("b"), F.col("grams").alias("grams_b"))
-    return pairs.distinct().join(first, "a").join(second, "b").select("a", "b", "grams_a", "grams_b").mapInArrow(verify, "a long, b long")
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "grams_a", "grams_b").mapInArrow(verify, "a long, b long")
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -225,21 +227,31 @@ def connected(edges: DataFrame) -> DataFrame:
     return groups
 
 
+def may_link(size_a: Column, place_a: Column, size_b: Column, place_b: Column) -> Column:
+    """Length and positional filter: at the first n-gram that two sets share, what follows in both bounds their overlap."""
+    return 9 * F.least(size_a - place_a, size_b - place_b) >= least_overlap(size_a, size_b)
+
+
+def pairs_with_first(entries: DataFrame) -> DataFrame:
+    """Each node with the smallest node of every n-gram that it offers, where the two may link."""
+    first = entries.where("node = least").select("gram", F.col("size").alias("first_size"), F.col("place").alias("first_place"))
+    possible = may_link(F.col("size"), F.col("place"), F.col("first_size"), F.col("first_place"))
+    return entries.where("node <> least").join(first, "gram").where(possible).select(F.col("node").alias("a"), F.col("least").alias("b"))
+
+
 def pairs_between_groups(entries: DataFrame) -> DataFrame:
     """Pairs (``a``, ``b``) of nodes that meet at an n-gram, belong to different groups and may link.
 
     Within an n-gram, the nodes outside its largest group are compared with all
-    nodes, so a large group is never paired with itself.  At the first n-gram that a
-    pair shares, the rest of both sets bounds their overlap.
+    nodes, so a large group is never paired with itself.
     """
     counts = entries.groupBy("gram", "group").agg(F.count("*").alias("n"))
     main = counts.groupBy("gram").agg(F.max_by("group", F.struct("n", "group")).alias("main"), F.count("*").alias("groups")).where("groups > 1").drop("groups")
     mixed = entries.join(main, "gram")
     few = mixed.where("group <> main").select("gram", *(F.col(c).alias(f"{c}_a") for c in ("node", "group", "size", "place")))
-    left = F.least(F.col("size_a") - F.col("place_a"), F.col("size") - F.col("place"))
-    may_link = (9 * left >= least_overlap(F.col("size_a"), F.col("size"))) & (F.col("group") != F.col("group_a"))
+    possible = may_link(F.col("size_a"), F.col("place_a"), F.col("size"), F.col("place")) & (F.col("group") != F.col("group_a"))
     once = (F.col("group") == F.col("main")) | (F.col("node_a") < F.col("node"))
-    return few.join(mixed, "gram").where(may_link & once).select(F.col("node_a").alias("a"), F.col("node").alias("b"))
+    return few.join(mixed, "gram").where(possible & once).select(F.col("node_a").alias("a"), F.col("node").alias("b"))
 
 
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -261,13 +273,11 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     offered = prefix_entries(texts, frequencies).withColumn("least", F.min("node").over(together)).withColumn("most", F.max("node").over(together))
     offered.where("least <> most").drop("most").write.parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries")
-    gram_sets(texts, entries.select("node").distinct()).write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
 
     # Each text against one other text of every n-gram, then groups against each other.
-    first = connected(verified(entries.select(F.col("node").alias("a"), F.col("least").alias("b")).where("a <> b"), sets))
+    first = connected(verified(pairs_with_first(entries), texts))
     members = entries.select("node").distinct().join(first, "node", "left").select("node", F.coalesce("group", "node").alias("group")).checkpoint()
-    links = verified(pairs_between_groups(entries.join(members, "node")), sets)
+    links = verified(pairs_between_groups(entries.join(members, "node")), texts)
     group_a, group_b = (members.select(F.col("node").alias(c), F.col("group").alias(f"group_{c}")) for c in "ab")
     second = connected(links.join(group_a, "a").join(group_b, "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
     merged = members.join(second.select(F.col("node").alias("group"), F.col("group").alias("whole")), "group", "left")
