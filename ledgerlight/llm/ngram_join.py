@@ -233,10 +233,13 @@ def may_link(size_a: Column, place_a: Column, size_b: Column, place_b: Column) -
 
 
 def pairs_with_first(entries: DataFrame) -> DataFrame:
-    """Each node with the smallest node of every n-gram that it offers, where the two may link."""
-    first = entries.where("node = least").select("gram", F.col("size").alias("first_size"), F.col("place").alias("first_place"))
-    possible = may_link(F.col("size"), F.col("place"), F.col("first_size"), F.col("first_place"))
-    return entries.where("node <> least").join(first, "gram").where(possible).select(F.col("node").alias("a"), F.col("least").alias("b"))
+    """Each node with the first node of every n-gram that it offers, where the two may link.
+
+    The first node is the one with the fewest rarer n-grams: among edited copies of a
+    text, the one closest to the original, which most others resemble.
+    """
+    possible = may_link(F.col("size"), F.col("place"), F.col("first.size"), F.col("first.place"))
+    return entries.where(possible & (F.col("node") != F.col("first.node"))).select(F.col("node").alias("a"), F.col("first.node").alias("b"))
 
 
 def pairs_between_groups(entries: DataFrame) -> DataFrame:
@@ -270,8 +273,10 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # Only n-grams that different texts offer matter.
     together = Window.partitionBy("gram")
-    offered = prefix_entries(texts, frequencies).withColumn("least", F.min("node").over(together)).withColumn("most", F.max("node").over(together))
-    offered.where("least <> most").drop("most").write.parquet(f"{folder}/entries")
+    offered = prefix_entries(texts, frequencies).select(
+        "*", F.min(F.struct("place", "size", "node")).over(together).alias("first"), (F.min("node").over(together) != F.max("node").over(together)).alias("shared")
+    )
+    offered.where("shared").drop("shared").write.parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries")
 
     # Each text against one other text of every n-gram, then groups against each other.
