@@ -15,8 +15,10 @@ from array import array
 
 from ledgerlight.llm.common import worker_state
 
-#: Words remembered per worker process; the memory is emptied beyond it, which costs time, not correctness.
-REMEMBERED_WORDS = 800_000
+#: Words that a worker process remembers; beyond it the memory is emptied, which costs time, not correctness.
+REMEMBERED_WORDS = 300_000
+#: The same for words with the space before them, of byte-level vocabularies.
+REMEMBERED_PIECES = 800_000
 
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
@@ -55,7 +57,7 @@ class SpacedEncoder:
         return [array(self.typecode, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     def _learn(self, words: set[str], starts: set[str]) -> None:
-        if len(self.after_space) + len(self.verbatim) > REMEMBERED_WORDS:
+        if len(self.after_space) + len(self.verbatim) > REMEMBERED_PIECES:
             self.after_space, self.verbatim = {}, {}
         new = [w for w in words if w not in self.after_space]
         plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
