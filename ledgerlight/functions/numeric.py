@@ -47,11 +47,18 @@ def nan_to_null(c: Column | str) -> Column:
 
 
 def cents(c: Column | str) -> Column:
-    """A money amount as an exact ``DECIMAL(18,2)`` (NaN and infinity become null)."""
+    """A money amount below 1e15 as an exact ``DECIMAL(18,2)``; see :func:`large_amount` for the others."""
     c = _col(c)
     return F.when(~F.isnan(c) & (F.abs(c) < F.lit(1e15)), c).cast(DecimalType(18, 2))
 
 
+def large_amount(c: Column | str) -> Column:
+    """A money amount of 1e15 or more, where a double holds no more than the cents' first digit."""
+    c = _col(c)
+    return F.when(~F.isnan(c) & (F.abs(c) >= F.lit(1e15)), c)
+
+
 def money_sum(c: Column | str) -> Column:
-    """Sum of money exact to the cent, whatever the order of addition, as a double."""
-    return F.sum(cents(c)).cast(DoubleType())
+    """Sum of money as a double: exact to the cent in any order of addition, but for amounts too large to hold cents."""
+    exact, large = F.sum(cents(c)).cast(DoubleType()), F.sum(large_amount(c))
+    return F.coalesce(exact + large, exact, large)

@@ -128,10 +128,12 @@ def quality_grade(df: DataFrame, counts: dict | None = None) -> DataFrame:
 
 
 def _exact_sum(df: DataFrame, name: str) -> Column:
-    """Sum of a numeric column in decimal arithmetic (null on overflow), for an exactly rounded mean."""
+    """Sum of a numeric column in decimal arithmetic, for an exactly rounded mean; null if a value or the sum does not fit."""
     dtype = df.schema[name].dataType
     scale = 0 if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)) else 12
-    return F.try_sum(_value(df, name).try_cast(T.DecimalType(38, scale)))
+    value = _value(df, name)
+    exact = value.try_cast(T.DecimalType(38, scale))
+    return F.when(F.count(exact) == F.count(value), F.try_sum(exact))
 
 
 def _exact_mean(total, n: int, fallback: float | None) -> float | None:
@@ -379,6 +381,7 @@ def correlation_matrix(df: DataFrame, pivots: dict[str, float | None] | None = N
             F.sum(F.when(both(i, j), dy * dy)).alias(f"syy_{i}_{j}"),
         ]
     second = vals.agg(*second_aggs).first() if second_aggs else None
+    constant = _constant_pairs(vals, means, second, both)
     out = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
@@ -387,12 +390,32 @@ def correlation_matrix(df: DataFrame, pivots: dict[str, float | None] | None = N
             n = first[f"n_{lo}_{hi}"]
             if n and n >= 2:
                 sxy, sxx, syy = second[f"sxy_{lo}_{hi}"], second[f"sxx_{lo}_{hi}"], second[f"syy_{lo}_{hi}"]
-                if sxx > 0 and syy > 0:
+                if sxx > 0 and syy > 0 and (lo, hi) not in constant:
                     r = 1.0 if i == j else max(-1.0, min(1.0, sxy / (sxx * syy) ** 0.5))
             out.append((a, b, r))
     return spark.createDataFrame(out, "col_a string, col_b string, correlation double")
 
 
+def _constant_pairs(vals: DataFrame, means: dict, sums, both) -> set[tuple[int, int]]:
+    """Pairs with a column that holds one value over their complete rows.
+
+    Rounding of a mean can leave such a column a tiny spread, so pairs with a
+    spread that small are looked at again by minimum and maximum.
+    """
+    suspects = [
+        (i, j) for (i, j), centre in means.items()
+        if any(sums[f"{s}_{i}_{j}"] <= 1e-12 * abs(m) * (abs(m) + sums[f"{s}_{i}_{j}"] ** 0.5) for s, m in zip(("sxx", "syy"), centre))
+    ]
+    if not suspects:
+        return set()
+    ends = [
+        end(F.when(both(i, j), F.col(f"v{c}"))).alias(f"{name}{side}_{i}_{j}")
+        for i, j in suspects for side, c in (("a", i), ("b", j)) for name, end in (("low", F.min), ("high", F.max))
+    ]
+    row = vals.agg(*ends).first()
+    return {(i, j) for i, j in suspects if any(row[f"low{s}_{i}_{j}"] == row[f"high{s}_{i}_{j}"] for s in "ab")}
+
+
 def top_correlations(df: DataFrame, matrix: DataFrame | None = None, k: int = 10) -> DataFrame:
     """The ``k`` upper-triangle pairs with the largest absolute 4-decimal r (null last, ties by position)."""
     matrix = matrix if matrix is not None else correlation_matrix(df)
@@ -453,7 +476,7 @@ def histogram(df: DataFrame, column: str, bins: int = 20, by: list[str] | None =
         counted = vals.join(rng, by)
     else:
         r = rng.first()
-        if r is None:
+        if r is None or r["lo"] is None:
             return df.sparkSession.createDataFrame([], "bin int, bin_start double, bin_end double, count long")
         counted = vals.withColumn("lo", F.lit(r["lo"])).withColumn("hi", F.lit(r["hi"]))
         rng = rng.select(F.lit(r["lo"]).alias("lo"), F.lit(r["hi"]).alias("hi"))

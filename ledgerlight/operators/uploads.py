@@ -157,7 +157,7 @@ def _file_correlations():
                     u, v = x[both, ia], x[both, ib]
                     du, dv = u - u.mean(), v - v.mean()
                     sxx, syy = float((du * du).sum()), float((dv * dv).sum())
-                    if sxx > 0 and syy > 0:
+                    if u.min() < u.max() and v.min() < v.max() and sxx > 0 and syy > 0:
                         r = max(-1.0, min(1.0, float((du * dv).sum()) / (sxx * syy) ** 0.5))
                 pairs.append((cols[ia], cols[ib], r))
         out = pd.DataFrame(pairs, columns=["pa", "pb", "r"])

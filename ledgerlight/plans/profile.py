@@ -149,7 +149,7 @@ def _profile(spark: SparkSession, data_dir: str, approx: bool = False) -> TableP
 
 def column_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kind of every column of the transaction feed, in schema order."""
-    return pf.column_kinds(_transactions(spark, data_dir))
+    return pf.column_kinds(spark.read.parquet(f"{data_dir.rstrip('/')}/transactions.parquet"))
 
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,27 @@ def upload_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return up.histograms(values, types)
 
 
+def upload_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most frequent values of every categorical column of every upload."""
+    parsed = parsed_uploads(spark, data_dir)
+    cell = up.cells(parsed)
+    return up.top_values(cell, up.column_types(parsed, cell)).select("upload_id", "column_name", "rank", "value", "count")
+
+
+def upload_top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten column pairs of every upload with the largest absolute correlation."""
+    values, _, _ = _numeric(parsed_uploads(spark, data_dir))
+    return up.correlations(values)
+
+
+def upload_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered data-quality findings of every upload."""
+    parsed = parsed_uploads(spark, data_dir)
+    values, types, _ = _numeric(parsed)
+    values = values.checkpoint()
+    return up.findings(types, up.files(parsed), up.numeric_profiles(values), up.correlations(values))
+
+
 def default_store_root(spark: SparkSession, data_dir: str) -> str:
     key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/ledgerlight/analysis_store-{key}"

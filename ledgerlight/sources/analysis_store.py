@@ -82,8 +82,8 @@ class AnalysisStore:
         return self.all_analyses().withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
     def fetch(self, analysis_id: str) -> DataFrame:
-        """The stored analysis with this id: one row, or none for an unknown id."""
-        return self.all_analyses().where(F.col("analysis_id") == F.lit(analysis_id))
+        """The stored analysis with this id: one row, or none for an unknown or replaced one."""
+        return self.current().where(F.col("analysis_id") == F.lit(analysis_id))
 
     def analysed_sources(self) -> DataFrame:
         return self.all_analyses().select("upload_id").distinct()

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -55,6 +56,7 @@ def unique_names(header: list[str]) -> list[str]:
 
 def tokenize(content: str) -> tuple[str, str | None, list[str] | None, list[list[str | None]]]:
     """``(status, error, header, rows)`` of one file's text."""
+    csv.field_size_limit(sys.maxsize)  # a field may be as long as its file
     try:
         lines = [r for r in csv.reader(io.StringIO(content or "", newline=""), strict=True) if r != []]
     except csv.Error:

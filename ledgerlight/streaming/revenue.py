@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.functions.numeric import cents, round_dp, safe_div
+from ledgerlight.functions.numeric import cents, large_amount, round_dp, safe_div
 from ledgerlight.session import new_work_path
 from ledgerlight.streaming.common import read_stream, use_rocksdb_state
 
@@ -24,6 +24,7 @@ def _deltas(batch: DataFrame, batch_id: int) -> DataFrame:
     ym = F.date_format("created_at", "yyyy-MM")
     return batch.groupBy(ym.alias("ym"), "customer_id").agg(
         F.sum(cents("amount")).alias("cents"),
+        F.sum(large_amount("amount")).alias("large"),
         F.count(F.lit(1)).alias("transactions"),
     ).withColumn("batch", F.lit(batch_id))
 
@@ -31,7 +32,7 @@ def _deltas(batch: DataFrame, batch_id: int) -> DataFrame:
 def monthly_from_deltas(deltas: DataFrame) -> DataFrame:
     """Monthly revenue, distinct paying customers and revenue per customer from the per-customer deltas."""
     agg = deltas.groupBy("ym").agg(
-        F.coalesce(F.sum("cents"), F.lit(0)).cast("double").alias("_rev"),
+        (F.coalesce(F.sum("cents"), F.lit(0)).cast("double") + F.coalesce(F.sum("large"), F.lit(0.0))).alias("_rev"),
         F.count_distinct("customer_id").alias("customers"),
     )
     return agg.select(
