@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.llm.common import slices, worker_state
+from ledgerlight.llm.common import bound_batches, slices, worker_state
 from ledgerlight.llm.word_encoding import SpacedEncoder, load_tokenizer
 
 START, END = "<|im_start|>", "<|im_end|>"
@@ -88,7 +88,7 @@ def format_conversations(turns: DataFrame, tokenizer_path: str, trained_role: st
             columns = [pa.array([p[0] for p in part], conv_type), pa.array([p[1] for p in part], pa.list_(pa.int32())), pa.array([p[2] for p in part], pa.list_(pa.int8()))]
             yield pa.RecordBatch.from_arrays(columns, names=["conv_id", "ids", "mask"])
 
-    texts = turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = bound_batches(turns).select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     kinds = {f.name: f.dataType.simpleString() for f in texts.schema.fields}
     coded = texts.mapInArrow(encode, f"conv_id {kinds['conv_id']}, turn {kinds['turn']}, role string, ids binary")
     ordered = coded.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "ids")

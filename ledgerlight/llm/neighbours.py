@@ -92,14 +92,14 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 5, visited: float
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the k nearest vectors found for each query.
 
     Queries are the rows for which the column ``is_query`` holds; a query is no
-    candidate for itself.  Ties go to the smaller id.  Vectors that are null or
-    zero, hold null or non-finite components or differ in length from most
-    others take no part; fewer than k candidates give fewer rows.  Ids are
+    candidate for itself.  Ties go to the smaller id.  Vectors without an id take no
+    part, nor do those that are null or zero, hold null or non-finite components or differ in
+    length from most others; fewer than k candidates give fewer rows.  Ids are
     taken to be unique: rows that repeat an id repeat its results.
     """
     spark = vectors.sparkSession
     numbers = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = vectors.where(numbers & F.exists(vector_col, lambda x: x != 0)).select(
+    usable = vectors.where(F.col(id_col).isNotNull() & numbers & F.exists(vector_col, lambda x: x != 0)).select(
         F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("embedding"), F.coalesce(is_query, F.lit(False)).alias("asks")
     )
     lengths = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()

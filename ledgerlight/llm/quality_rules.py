@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.llm.common import id_and_text, read_table, slices
+from ledgerlight.llm.common import bound_batches, id_and_text, read_table, slices
 
 WHITE_SPACE = " \t\n\r\v\f"
 SYMBOLS = "#*$%&|<>"
@@ -132,7 +132,7 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns, whose ``text`` passes the fixed rules and the cascade."""
-    order = order_for(docs)
+    order = order_for(bound_batches(docs))
 
     def passes(text: str) -> bool:
         counts = text_counts(text)

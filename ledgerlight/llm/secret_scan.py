@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.llm.common import id_and_text, read_table, slices
+from ledgerlight.llm.common import bound_batches, id_and_text, read_table, slices
 
 #: Documents (about) that the field learns from.
 SAMPLE_DOCUMENTS = 4_000
@@ -218,7 +218,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 def redact_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns, with every secret in ``text`` replaced; null texts stay null."""
-    field, place = field_for(docs), docs.columns.index("text")
+    field, place = field_for(bound_batches(docs)), docs.columns.index("text")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -16,7 +16,7 @@ from array import array
 from ledgerlight.llm.common import worker_state
 
 #: Words that a worker process remembers; beyond it the memory is emptied, which costs time, not correctness.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
 #: The same for words with the space before them, of byte-level vocabularies.
 REMEMBERED_PIECES = 800_000
 

@@ -20,7 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.llm.common import id_and_text, read_table, slices, vocabulary_path, worker_state
+from ledgerlight.llm.common import bound_batches, id_and_text, read_table, slices, vocabulary_path, worker_state
 from ledgerlight.llm.word_encoding import REMEMBERED_WORDS, encode_words, load_tokenizer, split_words
 from ledgerlight.session import new_work_path
 
@@ -47,7 +47,7 @@ def word_frequencies(docs: DataFrame, longest: int = LONGEST_WORD) -> DataFrame:
                 seen.clear()
         yield flush()
 
-    counts = docs.select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(count, "word binary, n long")
+    counts = bound_batches(docs).select(F.coalesce("text", F.lit("")).alias("text")).mapInArrow(count, "word binary, n long")
     return counts.groupBy("word").agg(F.sum("n").alias("n"))
 
 
