@@ -304,10 +304,10 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns, with one document of each group of near duplicates: that of the smallest ``doc_id``."""
-    heads = link_documents(docs).where("is_head").select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    rows = docs.withColumn("_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
-    same = rows["doc_id"].eqNullSafe(heads["_id"]) & (rows["_hash"] == heads["_hash"])
-    return rows.join(heads, same, "left_semi").dropDuplicates(["doc_id", "_hash"]).select(docs.columns)
+    heads = link_documents(docs).where("is_head").select(F.xxhash64("doc_id", "text_hash").alias("_row"))
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", F.xxhash64(F.coalesce("text", F.lit("")))))
+    # One key for the join and for repeated rows, so texts move once.
+    return rows.join(heads, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

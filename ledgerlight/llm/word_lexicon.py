@@ -146,15 +146,11 @@ def build_lexicon(docs: DataFrame, tokenizer_path: str, words: int = LEXICON_WOR
     return f"{folder}/words.arrow"
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, lexicon: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id``, ``ids`` (little-endian unsigned 32-bit integers) and ``n_tokens`` of every whole text.
-
-    Null and empty texts have no ids.  Repeated rows give repeated results;
-    other columns of ``docs`` are ignored.
-    """
+def _encode(tokenizer_path: str, lexicon: str):
+    """A function that turns Arrow batches of ``doc_id`` and ``text`` into ``doc_id``, ``ids`` and ``n_tokens``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = worker_state(("word ids", tokenizer_path), dict)
+        known: dict[bytes, bytes] = {}
         tokenizer = load_tokenizer(tokenizer_path)
         frequent = Lexicon(lexicon)
         for batch in slices(batches):
@@ -175,12 +171,11 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, lexicon: str, id_col:
                 names=["doc_id", "ids", "n_tokens"],
             )
 
-    rows = id_and_text(docs, id_col, text_col)
-    return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids binary, n_tokens long")
+    return encode
 
 
-def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """The rows of :func:`encode_documents` with ``text``, what the vocabulary's decoder makes of their ids."""
+def _decode(tokenizer_path: str):
+    """A function that adds ``text``, decoded from ``ids``, to Arrow batches."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_path)
@@ -194,13 +189,34 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
                 texts = pa.array(tokenizer.decode_batch(ids, skip_special_tokens=False), pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, "text"])
 
+    return decode
+
+
+def _id_field(df: DataFrame) -> str:
+    return f"doc_id {df.schema['doc_id'].dataType.simpleString()}"
+
+
+def encode_documents(docs: DataFrame, tokenizer_path: str, lexicon: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id``, ``ids`` (little-endian unsigned 32-bit integers) and ``n_tokens`` of every whole text.
+
+    Null and empty texts have no ids.  Repeated rows give repeated results;
+    other columns of ``docs`` are ignored.
+    """
+    rows = id_and_text(docs, id_col, text_col)
+    return rows.mapInArrow(_encode(tokenizer_path, lexicon), f"{_id_field(rows)}, ids binary, n_tokens long")
+
+
+def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
+    """The rows of :func:`encode_documents` with ``text``, what the vocabulary's decoder makes of their ids."""
     kept = encoded.select("doc_id", "ids", "n_tokens")
-    return kept.mapInArrow(decode, f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, ids binary, n_tokens long, text string")
+    return kept.mapInArrow(_decode(tokenizer_path), f"{_id_field(kept)}, ids binary, n_tokens long, text string")
 
 
 def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Encode with a lexicon of these documents' own frequent words, and decode."""
-    return decode_documents(encode_documents(docs, tokenizer_path, build_lexicon(docs, tokenizer_path)), tokenizer_path)
+    """Encode with a lexicon of these documents' own frequent words, and decode the ids in the same pass."""
+    rows = id_and_text(docs)
+    encode, decode = _encode(tokenizer_path, build_lexicon(docs, tokenizer_path)), _decode(tokenizer_path)
+    return rows.mapInArrow(lambda batches: decode(encode(batches)), f"{_id_field(rows)}, ids binary, n_tokens long, text string")
 
 
 def document_round_trip(spark: SparkSession, data_dir: str, tokenizer: str = "word_bpe_49k.json", tokenizer_dir: str | None = None) -> DataFrame:

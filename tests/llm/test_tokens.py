@@ -38,6 +38,8 @@ def test_lexicon_round_trip(odd_docs, no_docs, tokenizer_dir):
     got = rows_of(word_lexicon.round_trip(odd_docs, path).select("doc_id", "ids", "text"))
     want = [(i, np.array(ids, "<u4").tobytes(), tokenizer.decode(ids, skip_special_tokens=False)) for i, ids in library_ids(path, odd_docs)]
     assert [(a, bytes(b), c) for a, b, c in got] == want
+    alone = word_lexicon.decode_documents(word_lexicon.encode_documents(odd_docs, path, word_lexicon.build_lexicon(odd_docs, path)), path)
+    assert rows_of(alone.select("doc_id", "ids", "text")) == got
     assert word_lexicon.round_trip(no_docs, path).count() == 0
 
 
