@@ -272,10 +272,10 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     sizes, frequencies = survey(texts, f"{folder}/survey")
 
     # Only n-grams that different texts offer matter.
-    together = Window.partitionBy("gram")
-    offered = prefix_entries(texts, frequencies).select(
-        "*", F.min(F.struct("place", "size", "node")).over(together).alias("first"), (F.min("node").over(together) != F.max("node").over(together)).alias("shared")
-    )
+    together, by_place = Window.partitionBy("gram"), Window.partitionBy("gram").orderBy("place", "node")
+    first = F.struct(*(F.first(c).over(by_place).alias(c) for c in ("place", "size", "node")))
+    shared = F.min("node").over(together) != F.max("node").over(together)
+    offered = prefix_entries(texts, frequencies).select("*", first.alias("first"), shared.alias("shared"))
     offered.where("shared").drop("shared").write.parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries")
 
