@@ -4,7 +4,8 @@ Two documents link when the Jaccard similarity of their n-gram sets reaches the
 threshold (four fifths).  Every document sorts its n-grams rare first, by
 frequencies counted over all documents, and offers only a prefix: linked
 documents must share an n-gram there.  Length and position decide which of the
-documents that meet at an n-gram can link at all, and a pair is verified once.
+documents that meet at an n-gram can link at all, small sketches rule out most
+other pairs, and what remains is verified once.
 
 Groups of copies are not expanded into pairs.  Documents are first compared with
 one other document per shared n-gram; only where documents of different groups
@@ -90,10 +91,29 @@ def least_overlap(a, b):
     return 4 * (a + b)
 
 
+def sketch(grams: np.ndarray) -> bytes:
+    """A bitmap of two to four bits for each n-gram of the set, each n-gram setting the bit of its last binary digits."""
+    n_bits = max(64, 2 << len(grams).bit_length())
+    bits = np.zeros(n_bits, bool)
+    bits[(grams & np.uint64(n_bits - 1)).astype(np.int64)] = True
+    return np.packbits(bits).tobytes()
+
+
+def sketches_can_link(a: bytes, b: bytes, sizes: int) -> bool:
+    """Whether two sets of ``sizes`` n-grams in all can link: every bit that differs is an n-gram that only one set has.
+
+    The longer bitmap is folded to the length of the shorter one.
+    """
+    x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    n = min(len(x), len(y))
+    x, y = (np.bitwise_or.reduce(bits.reshape(-1, n), axis=0) for bits in (x, y))
+    return 9 * int(np.bitwise_count(x ^ y).sum()) <= sizes
+
+
 def survey(texts: DataFrame, path: str) -> tuple[DataFrame, np.ndarray]:
-    """One pass over all texts: each row's set size, and how many texts hold the n-grams of each counter.
+    """One pass over all texts: each row's set size and sketch, and how many texts hold the n-grams of each counter.
 
-    Writes both to ``path``; the sizes come back as ``doc_id``, ``node`` and ``size``.
+    Writes all to ``path``; the rows come back as ``doc_id``, ``node``, ``size`` and ``sketch``.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,23 +122,24 @@ def survey(texts: DataFrame, path: str) -> tuple[DataFrame, np.ndarray]:
             sets = list(map(np.unique, ngram_hashes(batch.column("text").to_pylist())))
             total += np.bincount(np.concatenate([g % np.uint64(COUNTERS) for g in sets]).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
             none = pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("node"), pa.array(map(len, sets), pa.int32()), *none], names=names)
+            own = pa.array(map(len, sets), pa.int32()), pa.array(map(sketch, sets), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("node"), *own, *none], names=names)
         parts = pa.array([p.tobytes() for p in total.reshape(64, -1)], pa.binary())
-        none = pa.nulls(64, id_type), pa.nulls(64, pa.int64()), pa.nulls(64, pa.int32())
+        none = pa.nulls(64, id_type), pa.nulls(64, pa.int64()), pa.nulls(64, pa.int32()), pa.nulls(64, pa.binary())
         yield pa.RecordBatch.from_arrays([*none, pa.array(range(64), pa.int32()), parts], names=names)
 
     def add(part):
         return part.head(1).assign(counts=[sum(np.frombuffer(c, np.uint32).astype(np.int64) for c in part["counts"]).tobytes()])
 
-    names = ["doc_id", "node", "size", "part", "counts"]
+    names = ["doc_id", "node", "size", "sketch", "part", "counts"]
     id_type = to_arrow_type(texts.schema["doc_id"].dataType)
     kind = texts.schema["doc_id"].dataType.simpleString()
-    texts.select("doc_id", "node", "text").mapInArrow(count, f"doc_id {kind}, node long, size int, part int, counts binary").write.parquet(path)
+    texts.select("doc_id", "node", "text").mapInArrow(count, f"doc_id {kind}, node long, size int, sketch binary, part int, counts binary").write.parquet(path)
     found = texts.sparkSession.read.parquet(path)
     summed = found.where("part is not null").select("part", "counts").groupBy("part").applyInPandas(add, "part int, counts binary")
     counts = {r["part"]: np.frombuffer(r["counts"], np.int64) for r in summed.collect()}
-    sizes = found.where("part is null").select("doc_id", "node", "size")
-    return sizes, np.concatenate([counts[i] for i in range(64)]) if counts else np.zeros(COUNTERS, np.int64)
+    rows = found.where("part is null").select("doc_id", "node", "size", "sketch")
+    return rows, np.concatenate([counts[i] for i in range(64)]) if counts else np.zeros(COUNTERS, np.int64)
 
 
 def prefix_entries(texts: DataFrame, frequencies: np.ndarray) -> DataFrame:
@@ -194,9 +215,25 @@ def linked(a: np.ndarray, b: np.ndarray) -> bool:
     return 9 * int((b[found] == a).sum()) >= least_overlap(len(a), len(b))
 
 
-def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) of nodes that link, each compared once on whole sets; only their texts' sets are built."""
+def plausible(pairs: DataFrame, surveyed: DataFrame) -> DataFrame:
+    """The distinct pairs (``a``, ``b``) of nodes whose sketches do not rule out a link."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            columns = (batch.column(c).to_pylist() for c in ("sketch_a", "sketch_b", "sizes"))
+            yield batch.select(["a", "b"]).filter(pa.array([sketches_can_link(*row) for row in zip(*columns)], pa.bool_()))
+
     pairs = pairs.distinct().checkpoint()
+    asked = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    known = surveyed.select("node", "size", "sketch").join(asked, "node", "left_semi").dropDuplicates(["node"])
+    first, second = (known.select(F.col("node").alias(c), F.col("size").alias(f"size_{c}"), F.col("sketch").alias(f"sketch_{c}")) for c in "ab")
+    both = pairs.join(first, "a").join(second, "b")
+    return both.select("a", "b", "sketch_a", "sketch_b", (F.col("size_a") + F.col("size_b")).alias("sizes")).mapInArrow(compare, "a long, b long")
+
+
+def verified(pairs: DataFrame, surveyed: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) of nodes that link, each compared once on whole sets; only sets that sketches leave in question are built."""
+    pairs = plausible(pairs, surveyed).checkpoint()
     sets = gram_sets(texts, pairs.select(F.col("a").alias("node")).union(pairs.select("b"))).checkpoint()
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,7 +306,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spark = docs.sparkSession
     folder = new_work_path(spark, "ngrams")
     texts = id_and_text(docs, id_col, text_col).withColumn("node", F.xxhash64("text"))
-    sizes, frequencies = survey(texts, f"{folder}/survey")
+    surveyed, frequencies = survey(texts, f"{folder}/survey")
 
     # Only n-grams that different texts offer matter.
     together, by_place = Window.partitionBy("gram"), Window.partitionBy("gram").orderBy("place", "node")
@@ -280,15 +317,15 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     entries = spark.read.parquet(f"{folder}/entries")
 
     # Each text against one other text of every n-gram, then groups against each other.
-    first = connected(verified(pairs_with_first(entries), texts))
+    first = connected(verified(pairs_with_first(entries), surveyed, texts))
     members = entries.select("node").distinct().join(first, "node", "left").select("node", F.coalesce("group", "node").alias("group")).checkpoint()
-    links = verified(pairs_between_groups(entries.join(members, "node")), texts)
+    links = verified(pairs_between_groups(entries.join(members, "node")), surveyed, texts)
     group_a, group_b = (members.select(F.col("node").alias(c), F.col("group").alias(f"group_{c}")) for c in "ab")
     second = connected(links.join(group_a, "a").join(group_b, "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
     merged = members.join(second.select(F.col("node").alias("group"), F.col("group").alias("whole")), "group", "left")
     groups = merged.select("node", F.coalesce("whole", "group").alias("group"))
 
-    placed = sizes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    placed = surveyed.drop("sketch").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "node"))
     heads = placed.where("size > 0").groupBy("group").agg(first.alias("head"))
     linked = F.col("size") > 0
