@@ -14,12 +14,12 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from ledgerlight.plans import anomaly, batches, churn, headline, profile, revenue, segment, uploads
+from ledgerlight.plans import anomaly, batches, churn, customers, headline, profile, revenue, segment, uploads
 from ledgerlight.streaming import anomaly as anomaly_stream
 from ledgerlight.streaming import churn as churn_stream
 from ledgerlight.streaming import revenue as revenue_stream
 
-MODULES = [revenue, profile, churn, segment, anomaly, uploads, batches, headline, churn_stream, anomaly_stream, revenue_stream]
+MODULES = [revenue, profile, churn, segment, anomaly, customers, uploads, batches, headline, churn_stream, anomaly_stream, revenue_stream]
 
 
 def jobs() -> dict:

@@ -21,7 +21,7 @@ from ledgerlight.functions.numeric import round_dp, safe_div
 from ledgerlight.functions.quantiles import exact_quantile
 from ledgerlight.operators import isolation_forest as iso
 from ledgerlight.operators import profile as pf
-from ledgerlight.operators.encoding import NULL_TOKEN, build_dictionaries, encode
+from ledgerlight.operators.encoding import NULL_TOKEN, build_dictionary, encode
 
 CATEGORY_COLUMNS = ["merchant_category", "country"]
 FEATURES = ["amount", "hour_of_day", "day_of_week", "cat_code", "country_code"]
@@ -31,26 +31,22 @@ NORMAL_BINS, FLAGGED_BINS = 30, 10
 
 # ---------------------------------------------------------------- features
 
-def category_dictionaries(tx: DataFrame) -> dict[str, list[str]]:
+def category_dictionaries(tx: DataFrame) -> DataFrame:
     """Code-point-sorted dictionaries of merchant_category and country (null as 'nan')."""
-    return build_dictionaries(tx, CATEGORY_COLUMNS)
+    return build_dictionary(tx, CATEGORY_COLUMNS)
 
 
-def dictionaries_frame(spark: SparkSession, dicts: dict[str, list[str]]) -> DataFrame:
-    rows = [(c, v, i) for c in CATEGORY_COLUMNS for i, v in enumerate(dicts[c])]
-    return spark.createDataFrame(rows, "column_name string, value string, code long")
-
-
-def unseen_code(values: list[str]) -> int:
-    """Code for a string absent from a saved dictionary: that of 'nan' if present, else 0."""
-    return values.index(NULL_TOKEN) if NULL_TOKEN in values else 0
+def unseen_codes(dictionaries: DataFrame) -> dict[str, int]:
+    """Code per column for strings absent from its dictionary: that of 'nan' if present, else 0."""
+    missing = dictionaries.where(F.col("value") == NULL_TOKEN).collect()
+    return dict.fromkeys(CATEGORY_COLUMNS, 0) | {r.column_name: r.code for r in missing}
 
 
 DETAIL_COLUMNS = ["customer_id", "amount", "hour_of_day", "day_of_week", "merchant_category", "country"]
 RAW_PREFIX = "raw_"
 
 
-def features(tx: DataFrame, dicts: dict[str, list[str]], keep: list[str] | None = None) -> DataFrame:
+def features(tx: DataFrame, dictionaries: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The five-number feature row of every transaction, plus the ``keep`` columns as stored.
 
     Kept columns whose names clash with a feature are carried as ``raw_<name>``.
@@ -59,8 +55,9 @@ def features(tx: DataFrame, dicts: dict[str, list[str]], keep: list[str] | None
     clash = set(FEATURES)
     tx = tx.select("*", *[F.col(c).alias(RAW_PREFIX + c) for c in keep if c in clash])
     keep = [RAW_PREFIX + c if c in clash else c for c in keep]
-    out = encode(tx, "merchant_category", dicts["merchant_category"], "cat_code", unseen_code(dicts["merchant_category"]))
-    out = encode(out, "country", dicts["country"], "country_code", unseen_code(dicts["country"]))
+    unseen = unseen_codes(dictionaries)
+    out = encode(tx, "merchant_category", dictionaries, "cat_code", unseen["merchant_category"])
+    out = encode(out, "country", dictionaries, "country_code", unseen["country"])
     amount = F.col("amount").cast("double")
     return out.select(
         "transaction_id",
@@ -78,13 +75,13 @@ def features(tx: DataFrame, dicts: dict[str, list[str]], keep: list[str] | None
 @dataclass
 class AnomalyModel:
     forest: iso.Forest
-    dictionaries: dict[str, list[str]]
+    dictionaries: DataFrame
     threshold: float
     contamination: float
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.forest.save(spark, f"{path}/forest")
-        dictionaries_frame(spark, self.dictionaries).write.mode("overwrite").parquet(f"{path}/dictionaries")
+        self.dictionaries.write.mode("overwrite").parquet(f"{path}/dictionaries")
         spark.createDataFrame([(self.threshold, self.contamination)], "threshold double, contamination double").write.mode(
             "overwrite"
         ).parquet(f"{path}/threshold")
@@ -92,10 +89,8 @@ class AnomalyModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "AnomalyModel":
         forest = iso.Forest.load(spark, f"{path}/forest")
-        rows = spark.read.parquet(f"{path}/dictionaries").collect()
-        dicts = {c: [r.value for r in sorted((r for r in rows if r.column_name == c), key=lambda r: r.code)] for c in CATEGORY_COLUMNS}
         t = spark.read.parquet(f"{path}/threshold").first()
-        return cls(forest, dicts, t.threshold, t.contamination)
+        return cls(forest, spark.read.parquet(f"{path}/dictionaries"), t.threshold, t.contamination)
 
 
 def quantile_threshold(scores: DataFrame, column: str, contamination: float, approx: bool = False, accuracy: int = 10_000) -> float | None:
@@ -250,6 +245,29 @@ def anomaly_digest(summary: DataFrame, top: DataFrame, worst: int = 3) -> DataFr
     )
 
 
+def screening_quality(flags: DataFrame, reviews: DataFrame) -> DataFrame:
+    """One row: how the flags agree with the fraud desk's verdicts.
+
+    A transaction's latest verdict counts (ties: the larger review_id); reviews
+    without a verdict or of unknown transactions do not, nor do unreviewed
+    transactions.  A ratio without a divisor is null.
+    """
+    latest = F.max_by("verdict", F.struct("reviewed_at", "review_id")).alias("verdict")
+    judged = reviews.where("verdict is not null").groupBy("transaction_id").agg(latest)
+    fraud, flagged = F.col("verdict") == "fraud", F.col("is_anomaly")
+    counts = judged.join(flags.select("transaction_id", "is_anomaly"), "transaction_id").agg(
+        F.count(F.lit(1)).alias("reviewed_transactions"),
+        F.count_if(fraud).alias("confirmed_fraud"),
+        F.count_if(flagged).alias("flagged_reviewed"),
+        F.count_if(fraud & flagged).alias("flagged_fraud"),
+    )
+    return counts.select(
+        "*",
+        F.try_divide("flagged_fraud", "flagged_reviewed").alias("precision"),
+        F.try_divide("flagged_fraud", "confirmed_fraud").alias("recall"),
+    )
+
+
 # ---------------------------------------------------------------- one forest per request
 
 PER_BATCH_SCHEMA = "batch_id string, record_index int, transaction_id long, anomaly_score double, is_anomaly boolean, amount double"

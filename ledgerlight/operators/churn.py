@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.numeric import nan_to_null, percent_text, round_dp, safe_div
-from ledgerlight.operators.encoding import build_dictionary, dictionary_frame, encode
+from ledgerlight.operators.encoding import build_dictionary, encode
 
 NUMERIC_FEATURES = ["age", "tenure_months", "monthly_usage_gb", "support_tickets"]
 FEATURE_NAMES = NUMERIC_FEATURES + ["plan_type"]
@@ -57,20 +57,20 @@ def split_flag(customer_id: Column, seed: int = 42, share: float = 0.8) -> Colum
 @dataclass
 class ChurnModel:
     pipeline: PipelineModel
-    plans: list[str]
+    plans: DataFrame
     importances: list[float]
 
     def save(self, path: str) -> None:
         self.pipeline.write().overwrite().save(f"{path}/pipeline")
-        spark = SparkSession.getActiveSession()
-        meta = json.dumps({"plans": self.plans, "importances": self.importances})
-        spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
-        dictionary_frame(spark, self.plans, "plan_type").write.mode("overwrite").parquet(f"{path}/plan_dictionary")
+        self.plans.write.mode("overwrite").parquet(f"{path}/plan_dictionary")
+        # Last, since its presence tells that the model is complete.
+        meta = self.plans.sparkSession.createDataFrame([(json.dumps({"importances": self.importances}),)], "meta string")
+        meta.coalesce(1).write.mode("overwrite").text(f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ChurnModel":
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-        return cls(PipelineModel.load(f"{path}/pipeline"), meta["plans"], meta["importances"])
+        return cls(PipelineModel.load(f"{path}/pipeline"), spark.read.parquet(f"{path}/plan_dictionary"), meta["importances"])
 
     def factors(self) -> list[tuple[int, str, float]]:
         """``(rank, feature, importance)`` for all features, largest first, ties by feature order."""
@@ -84,9 +84,9 @@ def model_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def features(df: DataFrame, plans: list[str], plan_col: str = "plan_type") -> DataFrame:
+def features(df: DataFrame, plans: DataFrame) -> DataFrame:
     """Encode the plan and fill absent numeric features with the request defaults."""
-    out = encode(df, plan_col, plans, "plan_code")
+    out = encode(df, "plan_type", plans, "plan_code")
     for c in NUMERIC_FEATURES:
         out = out.withColumn(f"_f_{c}", F.coalesce(nan_to_null(F.col(c).cast("double")), F.lit(float(REQUEST_DEFAULTS[c]))))
     return out.withColumn("_f_plan", F.col("plan_code").cast("double"))
@@ -98,7 +98,7 @@ def _assembler() -> VectorAssembler:
 
 def train(subscribers: DataFrame, max_depth: int = 10, num_trees: int = 100, seed: int = 42, share: float = 0.8) -> ChurnModel:
     """Fit the forest on the seeded training side of one-row-per-customer subscribers."""
-    plans = build_dictionary(subscribers, "plan_type")
+    plans = build_dictionary(subscribers, ["plan_type"])
     data = features(subscribers, plans).where(split_flag(F.col("customer_id"), seed, share))
     data = data.withColumn("_label", F.col("churned").cast("double"))
     rf = RandomForestClassifier(
@@ -120,9 +120,9 @@ def train(subscribers: DataFrame, max_depth: int = 10, num_trees: int = 100, see
     return ChurnModel(pipeline, plans, [float(x) for x in forest.featureImportances.toArray()])
 
 
-def probability(model: ChurnModel, df: DataFrame, plan_col: str = "plan_type") -> DataFrame:
+def probability(model: ChurnModel, df: DataFrame) -> DataFrame:
     """Append ``_p``, the unrounded probability of churn, to every row."""
-    scored = model.pipeline.transform(features(df, model.plans, plan_col))
+    scored = model.pipeline.transform(features(df, model.plans))
     p = vector_to_array(F.col("_probability")).getItem(1)
     drop = [c for c in scored.columns if c.startswith("_f_") or c in ("_features", "_raw", "_probability", "_prediction", "plan_code")]
     return scored.withColumn("_p", p).drop(*drop)

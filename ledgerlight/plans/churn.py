@@ -53,13 +53,13 @@ def load_subscribers(spark: SparkSession, data_dir: str, output: str | None = No
 
 def plan_label_encode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The plan dictionary of the subscribers, saved for scoring jobs."""
-    plans = ch.build_dictionary(subscribers(spark, data_dir), "plan_type")
-    return persist_result(spark, ch.dictionary_frame(spark, plans, "plan_type"), "plan_dictionary", output)
+    plans = ch.build_dictionary(read_raw(spark, data_dir, "subscribers"), ["plan_type"])
+    return persist_result(spark, plans.select(F.col("value").alias("plan_type"), "code"), "plan_dictionary", output)
 
 
 def plan_label_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's plan (default 'standard') encoded with the subscribers' dictionary; unseen plans get 1."""
-    plans = ch.build_dictionary(subscribers(spark, data_dir), "plan_type")
+    plans = ch.build_dictionary(read_raw(spark, data_dir, "subscribers"), ["plan_type"])
     req = requests(spark, data_dir).dropDuplicates(["request_id"])
     req = req.select("request_id", F.coalesce("plan_type", F.lit(ch.REQUEST_DEFAULTS["plan_type"])).alias("plan_type"))
     return ch.encode(req, "plan_type", plans, "plan_code").select("request_id", "plan_type", "plan_code")

@@ -13,18 +13,23 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlight.operators import forecast as fc
 from ledgerlight.plans import anomaly, churn, revenue, segment
+from ledgerlight.plans._io import persist_result
 
 
 def _churn(spark, data_dir):
+    churn.churn_batch_scores(spark, data_dir)  # loads the saved model and writes every subscriber's score
     s = churn.churn_summary(spark, data_dir).first()
     return [("churn", "total_customers", s.total_customers), ("churn", "churn_rate_pct", s.churn_rate_pct),
             ("churn", "high_risk_estimate", s.high_risk_estimate)]
 
 
 def _revenue(spark, data_dir):
-    t = revenue.transaction_revenue_trend(spark, data_dir).collect()
-    f = revenue.revenue_forecast_from_transactions(spark, data_dir).where(F.col("step") == 1).collect()
+    fit = revenue.rollup_fit(revenue.monthly_revenue_rollup(spark, data_dir)).checkpoint()
+    t = fc.revenue_trend(fit, by=["_series"]).collect()
+    forecast = persist_result(spark, fc.revenue_forecast(fit, by=["_series"]).drop("_series"), "transaction_forecast")
+    f = forecast.where(F.col("step") == 1).collect()
     if not t:
         return []
     return [("revenue", "history_periods", t[0].history_periods), ("revenue", "r_squared", t[0].r_squared),

@@ -4,14 +4,17 @@ Tests run these next to the Spark jobs and compare the rows.  Rounding uses
 ``printf('%.Nf', x)::DOUBLE``, which rounds the exact binary value as the jobs do.
 """
 
-_LATEST_INDEXED = """
+_INDEXED = """
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY series_id, year, month ORDER BY reported_at DESC) AS rn
   FROM revenue_monthly),
 idx AS (
   SELECT series_id, year, month, revenue, customers,
          (row_number() OVER (PARTITION BY series_id ORDER BY year, month) - 1)::INT AS t
-  FROM ranked WHERE rn = 1),
+  FROM ranked WHERE rn = 1)
+"""
+
+_LATEST_INDEXED = _INDEXED + """,
 periods AS (SELECT series_id, count(*) AS m FROM idx GROUP BY 1),
 pts AS (SELECT * FROM idx WHERE revenue IS NOT NULL AND NOT isnan(revenue)),
 fit AS (
@@ -49,6 +52,27 @@ SELECT series_id, step::INT AS step, 'Month +' || step AS period,
 FROM steps
 """
 
+REVENUE_FORECAST_BACKTEST_SQL = "WITH " + _INDEXED + """,
+placed AS (SELECT series_id, t, revenue, t - count(*) OVER (PARTITION BY series_id) + 4 AS step FROM idx),
+pts AS (SELECT * FROM placed WHERE revenue IS NOT NULL AND NOT isnan(revenue)),
+fit AS (
+  SELECT series_id, regr_slope(revenue, t) AS b, regr_intercept(revenue, t) AS a
+  FROM pts WHERE step < 1 GROUP BY 1 HAVING count(*) >= 6),
+resid AS (
+  SELECT series_id, 1.96 * stddev_pop(revenue - (a + b * t)) AS band
+  FROM pts JOIN fit USING (series_id) WHERE step < 1 GROUP BY 1),
+made AS (
+  SELECT series_id, revenue,
+         printf('%.2f', a + b * t)::DOUBLE AS forecast,
+         printf('%.2f', greatest(0, a + b * t - band))::DOUBLE AS low,
+         printf('%.2f', a + b * t + band)::DOUBLE AS high
+  FROM pts JOIN fit USING (series_id) JOIN resid USING (series_id) WHERE step >= 1)
+SELECT series_id, count(*)::INT AS tested_periods, avg(abs(revenue - forecast)) AS mean_abs_error,
+       100 * sum(abs(revenue - forecast)) / nullif(sum(abs(revenue)), 0) AS error_pct,
+       count(*) FILTER (WHERE revenue BETWEEN low AND high)::INT AS periods_in_band
+FROM made GROUP BY 1
+"""
+
 REVENUE_SUMMARY_SQL = "WITH " + _LATEST_INDEXED + """
 SELECT series_id, count(*) AS total_periods,
        printf('%.2f', sum(revenue::DECIMAL(18,2)))::DOUBLE AS total_revenue,

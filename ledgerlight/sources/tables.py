@@ -38,6 +38,12 @@ SCHEMAS: dict[str, StructType] = {
         ("created_at", TimestampNTZType()),
         ("memo", StringType()),
     ),
+    "fraud_reviews": _schema(
+        ("review_id", LongType()),
+        ("transaction_id", LongType()),
+        ("reviewed_at", TimestampNTZType()),
+        ("verdict", StringType()),
+    ),
     "subscribers": _schema(
         ("customer_id", LongType()),
         ("age", LongType()),
@@ -89,6 +95,7 @@ SCHEMAS: dict[str, StructType] = {
 # Key whose copies are exact redeliveries of one row; None means whole-row copies.
 KEYS: dict[str, list[str] | None] = {
     "transactions": ["transaction_id"],
+    "fraud_reviews": ["review_id"],
     "subscribers": None,
     "churn_requests": ["request_id"],
     "revenue_monthly": None,

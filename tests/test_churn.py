@@ -38,7 +38,8 @@ def test_point_and_batch_band_edges(spark):
 
 def test_unseen_plan_gets_code_one(spark):
     df = spark.createDataFrame([("gold",), ("basic",), (None,)], "plan_type string")
-    codes = [r.c for r in ch.encode(df, "plan_type", ["basic", "premium", "standard"], "c").collect()]
+    plans = ch.build_dictionary(spark.createDataFrame([("basic",), ("standard",), ("premium",)], "plan_type string"), ["plan_type"])
+    codes = [r.c for r in ch.encode(df, "plan_type", plans, "c").collect()]
     assert sorted(codes) == [0, 1, 1]
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.numeric import money_sum
 from ledgerlight.operators import batches, profile
+from ledgerlight.operators.encoding import build_dictionary, encode
 from ledgerlight.operators.segment import kmeans_small
 from ledgerlight.plans import revenue, segment, uploads
 from ledgerlight.sources.csv_upload import tokenize
@@ -72,3 +73,13 @@ def test_transitions_ignore_later_transactions(spark, small_dir):
     moves = segment.segment_transitions(spark, small_dir)
     assert moves.where("segment is null").count() == 0 and moves.where("previous_segment is not null").count() > 0
     assert moves.count() == moves.select("customer_id").distinct().count()
+
+
+def test_dictionaries_have_no_largest_size(spark):
+    n = 1_200_000
+    rows = spark.range(n).select(F.format_string("%07d", "id").alias("a"), F.when(F.col("id") > 1, F.lit("b")).alias("b"))
+    codes = build_dictionary(rows, ["a", "b"])
+    assert codes.where("column_name = 'a' and code = cast(value as long)").count() == n
+    assert {r.value: r.code for r in codes.where("column_name = 'b'").collect()} == {"b": 0, "nan": 1}
+    odd = spark.createDataFrame([("0000007",), ("x",), (None,)], "a string")
+    assert [r.code for r in encode(odd, "a", codes, "code", unseen=-1).orderBy("a").collect()] == [-1, 7, -1]
