@@ -1,16 +1,21 @@
 """Secrets in texts: fixed patterns plus a linear-chain conditional random field.
 
-The field tags tokens as the begin of a secret, inside one, or outside.  Only a
-token of 12 or more characters with a digit can belong to a secret; all others
-are outside by definition.  They cut a text's chain of tokens into short runs
-that Viterbi decodes one by one, with the same result as over the whole chain.
-The field learns from a bounded sample of documents, labelled by the patterns,
-and so finds secrets in similar places that no pattern describes.
+The field tags tokens as the begin of a secret, inside one, or outside.  It looks
+at values of 6 or more characters behind a name such as ``pwd`` or ``Bearer``,
+and elsewhere at tokens of 12 or more characters with a digit or mixed case; all
+others are outside by definition.  They cut a text's chain of tokens into short
+runs that Viterbi decodes one by one, with the same result as over the whole
+chain.  The field learns from a bounded sample of documents, labelled by the
+patterns, and from made-up lines with secrets of other shapes and names, and so
+finds secrets that no pattern describes.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +35,18 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 BEGIN, INSIDE, OUTSIDE = range(3)
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*[0-9])[A-Za-z0-9+/_.=-]{12,}")
-NAMES_BEFORE = re.compile(r"(pass|secret|token|key|auth|bearer|credential|private)\w*[\"']?\s*([:=]?)\s*[\"']?$", re.IGNORECASE)
+CANDIDATE = re.compile(
+    r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*(?:[0-9]|[a-z][A-Z]|[A-Z][A-Z][a-z]))[A-Za-z0-9+/_.=-]{12,}"
+)
+NAME_WORDS = ("pass", "pwd", "secret", "token", "key", "auth", "bearer", "credential", "private")
+NAME = rf"""(?:{"|".join(NAME_WORDS)})\w{{0,30}}["']?"""
+# A separator, after which an authorization scheme may stand, or such a scheme alone.
+LINK = r"""(?:\s{0,20}[:=]{1,2}>?\s{0,20}["']?(?:(?:bearer|basic|token)\s{1,9})?|(?<=bearer)\s{1,9})["']?"""
+# A value ends at white space, a quote or the next parameter of a url.
+NAMED_VALUE = re.compile(rf"""{NAME}{LINK}((?:(?!&\w{{1,30}}=)[^\s"']){{6,}})""", re.IGNORECASE)
+NAME_BEFORE = re.compile(f"{NAME}{LINK}$", re.IGNORECASE)
+PASSWORD_BEFORE = re.compile(rf"(?<![^\W_])(?:pass(?:word|wd|phrase|code)?|pwd|secret|credentials?){LINK}$", re.IGNORECASE)
+LETTER_RUNS = re.compile(r"[A-Z]?[^\W\d_A-Z]+|[A-Z]+|\d+|.", re.DOTALL)
 
 Span = tuple[str, int, int]
 
@@ -53,7 +68,9 @@ def token_features(text: str, start: int, end: int, file: list[float]) -> list[f
     """Shape of a candidate token, the words beside it, and features of its file."""
     token = text[start:end]
     digits = sum(map(str.isdigit, token)) / len(token)
-    before, after = NAMES_BEFORE.search(text, max(0, start - 40), start), text[end : end + 1]
+    jumbled = 2.5 * len(LETTER_RUNS.findall(token)) > len(token)
+    before = NAME_BEFORE.search(text, max(0, start - 80), start) is not None
+    after = text[end : end + 1]
     return [
         1.0,
         digits == 1,
@@ -64,16 +81,40 @@ def token_features(text: str, start: int, end: int, file: list[float]) -> list[f
         len(token) >= 32,
         "." in token,
         "-" in token,
-        before is not None,
-        bool(before and before[2]),
+        jumbled,
+        before,
+        before and jumbled,
+        PASSWORD_BEFORE.search(text, max(0, start - 80), start) is not None,
         after in ("'", '"'),
         *file,
     ]
 
 
+def candidate_places(text: str) -> list[tuple[int, int]]:
+    """Places of the tokens that can belong to a secret, in order; a named value replaces the tokens that it touches."""
+    places = [m.span() for m in CANDIDATE.finditer(text)]
+    lower = text.lower()
+    if not any(word in lower for word in NAME_WORDS):
+        return places
+    named = []
+    for m in NAMED_VALUE.finditer(text):
+        start, end = m.span(1)
+        if text[end : end + 1] not in ("'", '"'):
+            end = start + len(m[1].rstrip(".,;)]}>"))
+        if end - start >= 6:
+            named.append((start, end))
+    ends = [end for _, end in named]
+
+    def free(start: int, end: int) -> bool:
+        i = bisect_right(ends, start)
+        return i == len(named) or named[i][0] >= end
+
+    return sorted(named + [place for place in places if free(*place)])
+
+
 def text_runs(text: str) -> list[tuple[list[tuple[int, int]], np.ndarray]]:
     """Runs of neighbouring candidate tokens: their places and features."""
-    places = [m.span() for m in CANDIDATE.finditer(text)]
+    places = candidate_places(text)
     if not places:
         return []
     file = [sum(map(text.count, "={};")) * 50 > len(text), sum(map(text.count, "#$%&*")) * 50 > len(text)]
@@ -167,8 +208,40 @@ def pattern_tags(places: list[tuple[int, int]], spans: list[Span]) -> np.ndarray
     return np.array(tags)
 
 
+def made_up_lines(n: int = 1500) -> Iterator[tuple[str, bool]]:
+    """Lines with one value each, and whether it is a secret: random characters, or anything that is called a password."""
+    rng = random.Random(0)
+    letters, plain = string.ascii_letters, string.ascii_letters + string.digits
+    words = ("section", "required", "Johnson", "available", "National", "value", "information", "results", "example", "Wednesday")
+    for i in range(n):
+        word, other = rng.choice(words), rng.choice(words)
+        quote, link = rng.choice(("", "", '"', "'")), rng.choice((": ", "=", " = "))
+        name = rng.choice(("auth_key", "Authorization", "private_key", "access-key", "tokens", "author", "keyword", "authority"))
+        kind = i % 6
+        if kind == 0:  # short or long random characters behind a name
+            value = "".join(rng.choices(rng.choice((letters, plain, plain + "!#$%&*+@^~")), k=rng.randint(8, 40)))
+            yield f"{word} {rng.choice((name + link + quote, 'Bearer ', 'Authorization: Bearer '))}{value}{quote} {other}", True
+        elif kind == 1:  # whatever is called a password
+            value = rng.choice((other, other + str(rng.randrange(99)), "".join(rng.choices(plain + "!#$%&*+@^~", k=rng.randint(6, 20)))))
+            yield f"{word} {rng.choice(('pwd', 'db_pass', 'passphrase', 'credentials'))}{link}{quote}{value}{quote} {other}", True
+        elif kind == 2:  # words behind other names
+            yield f"{word} {name}{link}{quote}{rng.choice((other, other + '-' + word, word + other.title()))}{quote} {other}", False
+        elif kind == 3:  # long random characters without a name
+            yield f"{word} {quote}{''.join(rng.choices(rng.choice((letters, plain)), k=rng.randint(20, 48)))}{quote} {other}", True
+        elif kind == 4:  # names in programs, files and addresses
+            parts = [word, other.title(), rng.choice(words).title()]
+            yield f"{word} {quote}{rng.choice(('', '.', '/', '_', '-')).join(parts)}{rng.choice(('', str(rng.randrange(3000))))}{quote} {other}", False
+        else:  # dates, versions, numbers and random identifiers in groups
+            value = rng.choice("-./").join(str(rng.randrange(10**k)) for k in rng.choice(((4, 2, 2, 6), (3, 3, 3, 3), (5, 5, 5), (16,))))
+            if i % 12 == 5:
+                value = "-".join("".join(rng.choices("0123456789abcdef", k=k)) for k in (8, 4, 4, 4, 12))
+            yield f"{word} {quote}{value}{quote} {other}", False
+
+
 def learn_field(texts: list[str]) -> ChainField:
     runs = []
+    for line, secret in made_up_lines():
+        runs += [(features, np.array([BEGIN if secret else OUTSIDE] * len(places))) for places, features in text_runs(line)]
     for text in texts:
         spans = pattern_spans(text)
         runs += [(features, pattern_tags(places, spans)) for places, features in text_runs(text)]
@@ -176,7 +249,7 @@ def learn_field(texts: list[str]) -> ChainField:
 
 
 def secret_spans(text: str, field: ChainField) -> list[Span]:
-    """All spans of the patterns, and those of the field (kind ``learned``) that touch none of them."""
+    """All spans of the patterns, and those of the field (kind ``learned``) that lie within none of them."""
     spans = pattern_spans(text)
     learned: list[Span] = []
     for places, features in text_runs(text):
@@ -186,7 +259,7 @@ def secret_spans(text: str, field: ChainField) -> list[Span]:
                 learned.append(("learned", start, end))
             elif tag == INSIDE:
                 learned[-1] = ("learned", learned[-1][1], end)
-    return ordered(spans + [s for s in learned if not any(s[1] < e and b < s[2] for _, b, e in spans)])
+    return ordered(spans + [s for s in learned if not any(b <= s[1] and s[2] <= e for _, b, e in spans)])
 
 
 def field_for(docs: DataFrame) -> ChainField:
