@@ -16,8 +16,6 @@ from ledgerlight.llm.common import read_table
 #: Rules of the pages query: host, slash and start of the path.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
-#: Path segments that a template spells out; deeper paths end in ``**``.
-DEPTH = 4
 #: Pages that a segment needs to stand for itself, and standard errors by which it must differ from its sisters.
 LEAST_PAGES, LEAST_DIFFERENCE = 20, 3.0
 #: Smoothing: so many imaginary labelled pages with this share of bad ones join every template.
@@ -47,32 +45,37 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def path_segments(path: Column) -> Column:
-    """A path's segments with those that hold a digit as wildcards, cut at the template depth."""
-    parts = F.transform(F.filter(F.split(path, "/"), lambda s: s != ""), lambda s: F.when(s.rlike("[0-9]"), F.lit("*")).otherwise(s))
-    return F.when(F.size(parts) > DEPTH, F.concat(F.slice(parts, 1, DEPTH), F.array(F.lit("**")))).otherwise(parts)
+    """A path's segments with those that hold a digit as wildcards."""
+    return F.transform(F.filter(F.split(path, "/"), lambda s: s != ""), lambda s: F.when(s.rlike("[0-9]"), F.lit("*")).otherwise(s))
 
 
 def merge_branches(leaves: DataFrame, depth: int) -> DataFrame:
-    """Turn segment number ``depth`` of each template into a wildcard where it is rare or no different from its sisters.
+    """Turn segment number ``depth`` of each open template into a wildcard where it is rare or no different from its sisters.
 
     ``leaves`` has ``host``, ``segments``, ``template`` (segments merged so
-    far), ``pages``, ``labelled`` and ``bad``.
+    far), ``pages``, ``labelled``, ``bad`` and ``open``.  Where the pages below
+    a parent are few, or all good or all bad, no deeper segment can stand out
+    either: all of them become wildcards at once, and the template is closed.
     """
-    here = F.get("template", depth)
+    here = F.when(F.col("open"), F.get("template", depth))
     rows = leaves.withColumn("parent", F.concat_ws("/", F.slice("template", 1, depth))).withColumn("segment", here)
     sums = [F.sum(c).alias(c) for c in ("pages", "labelled", "bad")]
     branches = rows.where(here.isNotNull()).groupBy("host", "parent", "segment").agg(*sums)
-    parents = branches.groupBy("host", "parent").agg(F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
+    parents = branches.groupBy("host", "parent").agg(*(F.sum(c).alias(f"all_{c}") for c in ("pages", "labelled", "bad")))
+    parents = parents.where((F.col("all_pages") >= LEAST_PAGES) & (F.col("all_bad") > 0) & (F.col("all_bad") < F.col("all_labelled")))
     others = F.col("all_labelled") - F.col("labelled")
     pooled = F.try_divide("all_bad", "all_labelled")
     difference = F.abs(F.try_divide("bad", "labelled") - F.try_divide(F.col("all_bad") - F.col("bad"), others))
     error = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1.0), F.col("labelled")) + F.try_divide(F.lit(1.0), others)))
     stands_out = (F.col("pages") >= LEAST_PAGES) & (difference > LEAST_DIFFERENCE * error)
-    kept = branches.join(parents, ["host", "parent"]).where(stands_out).select("host", "parent", "segment", F.lit(True).alias("kept"))
-    merged = F.when(here.isNull() | F.col("kept"), F.col("template")).otherwise(
-        F.concat(F.slice("template", 1, depth), F.array(F.lit("*")), F.slice("template", depth + 2, DEPTH + 1))
+    judged = branches.join(parents, ["host", "parent"]).select("host", "parent", "segment", F.coalesce(stands_out, F.lit(False)).alias("kept"))
+    merged = F.when(~F.col("open") | F.col("kept"), F.col("template")).otherwise(
+        F.transform("template", lambda s, i: F.when((i < depth) | (F.col("kept").isNotNull() & (i > depth)), s).otherwise(F.lit("*")))
+    )
+    still_open = F.col("kept").isNotNull() & (F.size("template") > depth + 1)
+    return rows.join(judged, ["host", "parent", "segment"], "left").select(
+        "host", "segments", merged.alias("template"), "pages", "labelled", "bad", still_open.alias("open")
     )
-    return rows.join(kept, ["host", "parent", "segment"], "left").select("host", "segments", merged.alias("template"), "pages", "labelled", "bad")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], is_bad: Column, id_col: str = "page_id", url_col: str = "url", most_bad: float = 0.5) -> DataFrame:
@@ -90,10 +93,12 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], is_bad: Column, id_col:
     leaves = (
         parts.where("host <> ''").groupBy("host", "segments")
         .agg(F.count("*").alias("pages"), F.count("label").alias("labelled"), F.coalesce(F.sum("label"), F.lit(0)).alias("bad"))
-        .withColumn("template", F.col("segments")).checkpoint()
+        .withColumn("template", F.col("segments")).withColumn("open", F.size("segments") > 0).checkpoint()
     )
-    for depth in range(DEPTH):
+    depth = 0
+    while not leaves.where("open").isEmpty():
         leaves = merge_branches(leaves, depth).checkpoint()
+        depth += 1
     share = (F.sum("bad") + PRIOR_PAGES * PRIOR_BAD) / (F.sum("labelled") + PRIOR_PAGES)
     templates = leaves.groupBy("host", "template").agg(share.alias("bad_share"))
     judged = leaves.select("host", "segments", "template").join(templates, ["host", "template"])

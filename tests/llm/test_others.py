@@ -53,6 +53,15 @@ def test_bad_branch_of_a_host_is_blocked(spark):
     assert got.where("verdict = 'block'").count() == 60
 
 
+def test_bad_branch_far_down_a_path_is_blocked(spark):
+    pages = [(i, f"https://h.org/a/b/c/d/e/{'spam' if i % 4 == 0 else 'news'}/f/{i}", i % 4 == 0) for i in range(400)]
+    pages += [(1000 + i, f"https://h.org/a/b/{i}", False) for i in range(100)]
+    table = spark.createDataFrame(pages, "page_id long, url string, bad boolean")
+    got = url_filter.judge_urls(table, {"net/": "block"}, F.col("bad")).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == {i for i, _, bad in pages if bad}
+    assert all(r.template.split("/")[6] == "spam" for r in got if r.verdict == "block")
+
+
 def test_conversations_read_back(spark, tokenizer_dir):
     # Made-up turns, among them markers of the template itself.
     turns = [
