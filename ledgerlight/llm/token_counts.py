@@ -58,7 +58,12 @@ def total_tokens(prefix_tokens: Column | str = "prefix_tokens") -> Column:
 
 
 def words_within(budget: int, prefix_tokens: Column | str = "prefix_tokens") -> Column:
-    """The largest number of leading words whose tokens fit ``budget``."""
+    """The largest number of leading words whose tokens fit ``budget``.
+
+    Only whole words count, and words end at ASCII white space: the answer is 0
+    where the first word alone exceeds the budget, as in a long text without
+    such white space.
+    """
     return F.size(F.filter(prefix_tokens, lambda n: n <= budget)) - 1
 
 
