@@ -68,6 +68,16 @@ def test_planted_outliers_rank_first(spark):
     assert len({i for i in worst if i >= n}) >= 18
 
 
+def test_trees_draw_their_samples_independently_at_every_size(spark):
+    trees, psi = 8, 16
+    for n in (40, trees * psi - 1, trees * psi, 4 * trees * psi):
+        rows = spark.range(n).withColumn("x", F.col("id") * 1.0)
+        drawn = [(r.tree, r._id) for r in iso.draw_samples(rows, ["x"], "id", n, trees, psi, 42).collect()]
+        assert len(set(drawn)) == len(drawn) == trees * psi
+        assert {t for t, _ in drawn} == set(range(trees))
+        assert len({i for _, i in drawn}) < trees * psi  # some trees share rows
+
+
 def test_local_and_spark_forests_share_path_rules():
     x = np.array([[0.0, 0.0], [1.0, 1.0], [0.5, 0.2], [10.0, 10.0]])
     nodes = iso.grow_forest_local(x, trees=50, psi=4, seed=42)
