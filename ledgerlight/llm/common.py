@@ -56,3 +56,13 @@ def worker_state(key: tuple, make: Callable[[], object]) -> object:
 def vocabulary_path(file_name: str, folder: str | None = None) -> str:
     """A tokenizer file's path; the folder defaults to the environment variable TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], file_name)
+
+
+def term_bytes(digits: bool) -> bytes:
+    """A translation table for UTF-8 texts whose words are runs of letters, digits if asked for, and all non-ASCII.
+
+    It lower-cases A-Z and makes every other ASCII character a space, so
+    ``text.translate(table).split()`` gives the words.
+    """
+    kept = [chr(c).isalpha() or digits and chr(c).isdigit() for c in range(128)]
+    return bytes(ord(chr(c).lower()) if kept[c] else 32 for c in range(128)) + bytes(range(128, 256))
