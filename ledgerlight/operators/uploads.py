@@ -57,7 +57,7 @@ def column_types(parsed: DataFrame, cell: DataFrame | None = None) -> DataFrame:
         F.count(F.when(F.col("missing"), 1)).alias("missing"),
         F.count(F.when(~F.col("missing"), 1)).alias("_present"),
         F.count(F.when(~F.col("missing") & v.rlike(DECIMAL_NUMBER), 1)).alias("_numeric"),
-        F.count(F.when(~F.col("missing") & v.isin(BOOLEAN_VALUES), 1)).alias("_bool"),
+        F.count(F.when(~F.col("missing") & F.lower(v).isin(BOOLEAN_VALUES), 1)).alias("_bool"),
     )
     kind = (
         F.when(F.col("_numeric") == F.col("_present"), F.lit("numeric"))
@@ -247,5 +247,5 @@ def typed_cells(cell: DataFrame, types: DataFrame) -> DataFrame:
     out = cell.join(t, KEY)
     text = F.when(~F.col("missing"), F.col("text"))
     number = F.when((F.col("kind") == "numeric") & ~F.col("missing"), F.col("text").try_cast("double"))
-    flag = F.when((F.col("kind") == "boolean") & ~F.col("missing"), F.col("text") == F.lit("True"))
+    flag = F.when((F.col("kind") == "boolean") & ~F.col("missing"), F.lower("text") == F.lit("true"))
     return out.select("upload_id", "row", "position", "column_name", "kind", text.alias("text"), number.alias("number"), flag.alias("flag"))

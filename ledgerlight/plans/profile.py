@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlight.functions.numeric import round_dp
 from ledgerlight.operators import profile as pf
 from ledgerlight.sources.analysis_store import AnalysisStore, new_run_id
+from ledgerlight.sources.csv_files import read_csv
 from ledgerlight.sources.tables import read_raw
 
 
@@ -286,8 +287,12 @@ def profile_transactions(spark: SparkSession, data_dir: str, store_root: str | N
 
 
 def analyze_csv(spark: SparkSession, path: str, store_root: str | None = None) -> DataFrame:
-    """Read a CSV file from storage, profile it and store the analysis; returns the per-column profile."""
-    from ledgerlight.sources.csv_files import read_csv
+    """Profile a CSV file of any size from storage and store the analysis; returns one row per column.
 
+    An empty or unparseable file raises ``ValueError``.  Kinds and missing fields
+    follow the rules for uploads, so a column of True and False is ``boolean``.
+    """
     name = path.rstrip("/").rsplit("/", 1)[-1]
-    return store_profile(spark, read_csv(spark, path), name, name, AnalysisStore(spark, store_root))
+    columns = store_profile(spark, read_csv(spark, path), name, name, AnalysisStore(spark, store_root))
+    kind = F.when(F.col("kind") == "other", "boolean").otherwise(F.col("kind")).alias("kind")
+    return columns.select("column_name", "position", kind, "count", "missing", "unique", *pf.PROFILE_FIELDS)

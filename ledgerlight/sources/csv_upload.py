@@ -33,7 +33,8 @@ MISSING_TOKENS = [
     "#N/A", "#N/A N/A", "#NA", "<NA>", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 ]
 DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-BOOLEAN_VALUES = ["True", "False"]
+# Lower-cased; they count in any case.
+BOOLEAN_VALUES = ["true", "false"]
 
 PARSED_SCHEMA = "upload_id string, filename string, status string, error string, row int, fields array<string>"
 
