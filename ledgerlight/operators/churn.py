@@ -61,11 +61,11 @@ class ChurnModel:
     importances: list[float]
 
     def save(self, path: str) -> None:
-        self.pipeline.write().overwrite().save(f"{path}/pipeline")
-        self.plans.write.mode("overwrite").parquet(f"{path}/plan_dictionary")
-        # Last, since its presence tells that the model is complete.
+        """Write the model to a new folder."""
+        self.pipeline.write().save(f"{path}/pipeline")
+        self.plans.write.parquet(f"{path}/plan_dictionary")
         meta = self.plans.sparkSession.createDataFrame([(json.dumps({"importances": self.importances}),)], "meta string")
-        meta.coalesce(1).write.mode("overwrite").text(f"{path}/meta")
+        meta.coalesce(1).write.text(f"{path}/meta")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ChurnModel":
@@ -78,12 +78,6 @@ class ChurnModel:
         return [(r + 1, FEATURE_NAMES[i], self.importances[i]) for r, i in enumerate(order)]
 
 
-def model_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/meta")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def features(df: DataFrame, plans: DataFrame) -> DataFrame:
     """Encode the plan and fill absent numeric features with the request defaults."""
     out = encode(df, "plan_type", plans, "plan_code")

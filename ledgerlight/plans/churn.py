@@ -1,8 +1,8 @@
 """Churn jobs: ingest, dictionary, split, training, batch and request scoring, summaries.
 
-The model is trained once per data folder and saved below the shared folder
-(or ``model_dir``); every scoring job loads the saved model instead of
-refitting.
+The model is trained once per state of the subscriber table and saved below the shared
+folder (or ``model_dir``) as a new version; every scoring job loads the current
+version, and the first one after the table has changed trains the next.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.numeric import round_dp
 from ledgerlight.operators import churn as ch
-from ledgerlight.plans._io import persist_result
+from ledgerlight.plans._io import persist_result, saved_dictionary
 from ledgerlight.session import shared_dir
 from ledgerlight.sources.tables import clean_subscribers, read_raw
+from ledgerlight.sources.versions import current_or_new, fingerprint
 
 
 def subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,16 +35,16 @@ def default_model_dir(spark: SparkSession, data_dir: str, max_depth: int = 10) -
     return f"{shared_dir(spark)}/ledgerlight/models/churn-{key}"
 
 
-def load_or_train(spark: SparkSession, data_dir: str, model_dir: str | None = None, max_depth: int = 10) -> ch.ChurnModel:
-    """The saved churn model of this data folder, trained and saved first if there is none."""
-    path = model_dir or default_model_dir(spark, data_dir, max_depth)
-    if ch.model_exists(spark, path):
-        return ch.ChurnModel.load(spark, path)
-    subs = subscribers(spark, data_dir).cache()
-    model = ch.train(subs, max_depth=max_depth)
-    subs.unpersist()
-    model.save(path)
-    return model
+def load_or_train(spark: SparkSession, data_dir: str, model_dir: str | None = None, max_depth: int = 10, renew: bool = False) -> ch.ChurnModel:
+    """The saved churn model of the subscribers as they are now, trained and saved first if there is none."""
+    def train(folder: str) -> None:
+        subs = subscribers(spark, data_dir).cache()
+        ch.train(subs, max_depth=max_depth).save(folder)
+        subs.unpersist()
+
+    made_from = f"{fingerprint(read_raw(spark, data_dir, 'subscribers'))}|depth={max_depth}"
+    root = model_dir or default_model_dir(spark, data_dir, max_depth)
+    return ch.ChurnModel.load(spark, current_or_new(spark, root, made_from, train, renew))
 
 
 def load_subscribers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -52,14 +53,14 @@ def load_subscribers(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def plan_label_encode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The plan dictionary of the subscribers, saved for scoring jobs."""
-    plans = ch.build_dictionary(read_raw(spark, data_dir, "subscribers"), ["plan_type"])
-    return persist_result(spark, plans.select(F.col("value").alias("plan_type"), "code"), "plan_dictionary", output)
+    """The plan dictionary of the subscribers, saved where the scoring jobs load it (and to ``output``)."""
+    plans = saved_dictionary(spark, data_dir, "subscribers", ["plan_type"]).select(F.col("value").alias("plan_type"), "code")
+    return persist_result(spark, plans, "plan_dictionary", output) if output else plans
 
 
 def plan_label_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's plan (default 'standard') encoded with the subscribers' dictionary; unseen plans get 1."""
-    plans = ch.build_dictionary(read_raw(spark, data_dir, "subscribers"), ["plan_type"])
+    plans = saved_dictionary(spark, data_dir, "subscribers", ["plan_type"])
     req = requests(spark, data_dir).dropDuplicates(["request_id"])
     req = req.select("request_id", F.coalesce("plan_type", F.lit(ch.REQUEST_DEFAULTS["plan_type"])).alias("plan_type"))
     return ch.encode(req, "plan_type", plans, "plan_code").select("request_id", "plan_type", "plan_code")
@@ -88,11 +89,7 @@ def churn_summary_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_train_model(spark: SparkSession, data_dir: str, model_dir: str | None = None, max_depth: int = 10) -> DataFrame:
     """Fit the churn model and save it where the scoring jobs load it; one row per feature."""
-    path = model_dir or default_model_dir(spark, data_dir, max_depth)
-    subs = subscribers(spark, data_dir).cache()
-    model = ch.train(subs, max_depth=max_depth)
-    subs.unpersist()
-    model.save(path)
+    model = load_or_train(spark, data_dir, model_dir, max_depth, renew=True)
     rows = [(f, imp, r) for r, f, imp in model.factors()]
     return spark.createDataFrame(rows, "feature string, importance double, rank int")
 

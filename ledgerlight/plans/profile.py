@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.numeric import round_dp
 from ledgerlight.operators import profile as pf
-from ledgerlight.sources.analysis_store import AnalysisStore, new_run_id
+from ledgerlight.sources.analysis_store import AnalysisStore
 from ledgerlight.sources.csv_files import read_csv
 from ledgerlight.sources.tables import read_raw
 
@@ -239,18 +239,18 @@ def store_profile(spark: SparkSession, df: DataFrame, source_id: str, filename:
     prof = TableProfile(df)
     columns = prof.column_profile()
     analysis_id = str(uuid.uuid4())
-    tag = F.lit(analysis_id).alias("analysis_id")
+    tag = [F.lit(analysis_id).alias("analysis_id"), F.lit(source_id).alias("upload_id")]
     grade = prof.grade().first().grade
     kinds = pf.kinds(prof.df)
     numeric = pf.numeric_columns(prof.df)
     parts = {
-        "column_stats": columns.select(tag, "*"),
-        "top_values": prof.top_values().select(tag, "*"),
-        "correlations": prof.top_correlations.select(tag, "*"),
-        "findings": prof.findings().select(tag, "*"),
+        "column_stats": columns.select(*tag, "*"),
+        "top_values": prof.top_values().select(*tag, "*"),
+        "correlations": prof.top_correlations.select(*tag, "*"),
+        "findings": prof.findings().select(*tag, "*"),
     }
     if numeric:
-        parts["histograms"] = prof.histograms().select(tag, "*")
+        parts["histograms"] = prof.histograms().select(*tag, "*")
     completed = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     head = spark.createDataFrame(
         [
@@ -277,7 +277,7 @@ def store_profile(spark: SparkSession, df: DataFrame, source_id: str, filename:
         F.col("started_at").cast("timestamp"),
         F.col("completed_at").cast("timestamp"),
     )
-    store.append(new_run_id(), parts)
+    store.save_one(parts, source_id)
     return columns
 
 

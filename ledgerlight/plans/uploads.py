@@ -4,9 +4,9 @@
 grade, start and end times), per-column statistics, top values, top
 correlations, findings and histograms of the first three numeric columns.
 Parse errors are recorded as analyses with status ``error``.  Uploads that
-already have an analysis are skipped, so a stopped run resumes where it was;
-``analysis_store_upsert`` re-analyses instead and the newer analysis becomes
-the current one.
+already have an analysis are skipped, and large sets are stored in groups, so a
+stopped run resumes after its last finished group; ``analysis_store_upsert``
+re-analyses instead and the newer analysis replaces the earlier one.
 """
 
 from __future__ import annotations
@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from ledgerlight.operators import uploads as up
 from ledgerlight.session import shared_dir
-from ledgerlight.sources.analysis_store import AnalysisStore, new_run_id
+from ledgerlight.sources.analysis_store import AnalysisStore, group_of, new_run_id
 from ledgerlight.sources.csv_upload import parse_uploads
 from ledgerlight.sources.tables import read_raw
 
+#: Text (about) of the uploads that are analysed and stored together.
+GROUP_BYTES = 64 << 30
 RESULT_COLUMNS = ["upload_id", "filename", "status", "error", "rows", "columns", "numeric_columns", "categorical_columns", "grade"]
 
 
@@ -96,47 +98,44 @@ def _now() -> _dt.datetime:
     return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
 
 
-def analyze(spark: SparkSession, uploads: DataFrame, store: AnalysisStore, resume: bool = True) -> str:
-    """Analyse uploads into ``store`` as one run; returns the run id."""
+def analyze(spark: SparkSession, uploads: DataFrame, store: AnalysisStore, resume: bool = True, group_bytes: int = GROUP_BYTES) -> None:
+    """Analyse uploads into ``store``, group by group of about ``group_bytes`` of text; each finished group is kept if the run stops."""
+    if resume:
+        uploads = uploads.join(store.current().select("upload_id"), "upload_id", "left_anti")
+    size = uploads.agg(F.sum(F.length("content").cast("long"))).first()[0]
+    if size is None:
+        return
+    groups = store.groups(-(-size // group_bytes))
+    for group in range(groups):
+        own = uploads.where(group_of("upload_id", groups) == group)
+        if groups == 1 or not own.isEmpty():
+            store.save(_analyses(own), own.select("upload_id").distinct(), group, groups)
+
+
+def _analyses(uploads: DataFrame) -> dict[str, DataFrame]:
+    """The store's tables for these uploads."""
     run_id = new_run_id()
     started = _now()
-    if resume:
-        uploads = uploads.join(store.analysed_sources(), "upload_id", "left_anti")
     parsed = parse_uploads(uploads).checkpoint(eager=True)
-    file_rows = up.files(parsed).cache()
+    file_rows = up.files(parsed).checkpoint()
     cell = up.cells(parsed)
     types = up.column_types(parsed, cell).checkpoint(eager=True)
     values = up.numeric_values(cell, types).checkpoint(eager=True)
-    profiles = up.numeric_profiles(values).cache()
-    top_corr = up.correlations(values).cache()
+    profiles = up.numeric_profiles(values).checkpoint()
+    top_corr = up.correlations(values).checkpoint()
     grades = up.grades(file_rows, types)
     aid = F.sha2(F.concat_ws("|", F.lit(run_id), F.col("upload_id")), 256).substr(1, 32).alias("analysis_id")
     stats = types.join(profiles.drop("column_name", "missing"), ["upload_id", "position"], "left")
-    head = file_rows.join(grades, "upload_id", "left").select(
-        aid,
-        "upload_id",
-        "filename",
-        "status",
-        "error",
-        "rows",
-        "columns",
-        "numeric_columns",
-        "categorical_columns",
-        "grade",
-        F.lit(started).cast("timestamp").alias("started_at"),
-    )
-    tables = {
+    shape = ["upload_id", "filename", "status", "error", "rows", "columns", "numeric_columns", "categorical_columns", "grade"]
+    times = [F.lit(t).cast("timestamp").alias(name) for t, name in ((started, "started_at"), (_now(), "completed_at"))]
+    return {
+        "analyses": file_rows.join(grades, "upload_id", "left").select(aid, *shape, *times),
         "column_stats": stats.select(aid, "*"),
         "top_values": up.top_values(cell, types).select(aid, "*"),
         "correlations": top_corr.select(aid, "*"),
         "findings": up.findings(types, file_rows, profiles, top_corr).select(aid, "*"),
         "histograms": up.histograms(values, types).select(aid, "*"),
     }
-    store.append(run_id, tables)
-    store.append(run_id, {"analyses": head.withColumn("completed_at", F.lit(_now()).cast("timestamp"))})
-    for cached in (file_rows, profiles, top_corr):
-        cached.unpersist()
-    return run_id
 
 
 def analyze_uploads(spark: SparkSession, data_dir: str, store_root: str | None = None, resume: bool = True) -> DataFrame:

@@ -1,6 +1,7 @@
 """The analysis store: saved profiles, kept as Parquet tables below one root folder.
 
-Layout, one sub-table each, all carrying ``analysis_id``:
+Each source (an upload, a file or a table) has at most one analysis, in these
+sub-tables, which all carry ``analysis_id`` and ``upload_id``:
 
 * ``analyses``       one row per analysis: source id, filename, status, error,
                       shape, grade, start and end times
@@ -10,14 +11,11 @@ Layout, one sub-table each, all carrying ``analysis_id``:
 * ``findings``       ordered data-quality findings
 * ``histograms``     histograms of the first three numeric columns
 
-Each run appends its rows under its own ``run_id`` partition.  Spark's commit
-protocol publishes a run's files only when the run's job commits, so a
-failed run leaves earlier analyses readable.  Partitioning by run (not by
-analysis id) keeps the file count proportional to the number of runs; a fetch
-by id is a pushed-down Parquet filter.
-
-The current analysis of a source is its latest one, so re-analysing an upload
-replaces what readers see without rewriting older runs.
+Sources are dealt into groups by a hash of their id, and a group's analyses lie in one
+folder.  Saving writes a group's new analyses, and those of its other
+sources, to a new folder and then publishes a version (see
+:mod:`ledgerlight.sources.versions`) that names it.  So a run that stops keeps the groups that it
+has finished, a replaced analysis is gone for readers, and they never see half a group.
 """
 
 from __future__ import annotations
@@ -25,10 +23,11 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.session import shared_dir
+from ledgerlight.sources.versions import Versions
 
 TABLES = ["analyses", "column_stats", "top_values", "correlations", "findings", "histograms"]
 
@@ -43,47 +42,67 @@ def new_run_id() -> str:
     return _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+def group_of(source: str | Column, groups: int) -> Column:
+    """The group of a source id; with twice as many groups each one splits in two."""
+    return F.pmod(F.xxhash64(source), F.lit(groups))
+
+
 class AnalysisStore:
-    """Append-only Parquet store of analyses below ``root``."""
+    """Analyses below ``root``, one per source."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or f"{shared_dir(spark)}/ledgerlight/analysis_store").rstrip("/")
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
-
-    def _exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        return p.getFileSystem(conf).exists(p)
-
-    def append(self, run_id: str, tables: dict[str, DataFrame]) -> None:
-        """Write one run's tables; each lands in its own ``run_id`` partition."""
-        for name, df in tables.items():
-            if name not in TABLES:
-                raise ValueError(f"unknown store table {name}")
-            df.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(self.path(name))
+        self.versions = Versions(spark, self.root)
+
+    def groups(self, wanted: int = 1) -> int:
+        """Groups that a run should deal its sources into: at least ``wanted`` and as many as the store has."""
+        groups = len(self.versions.latest()[1].get("folders", [None]))
+        while groups < wanted:
+            groups *= 2
+        return groups
+
+    def save(self, tables: dict[str, DataFrame], sources: DataFrame, group: int, groups: int) -> None:
+        """Replace the analyses of ``sources`` (``upload_id``), which all belong to one group of ``groups``."""
+        if unknown := set(tables) - set(TABLES):
+            raise ValueError(f"unknown store tables {sorted(unknown)}")
+        number, contents = self.versions.latest()
+        folders, held = contents.get("folders", [None]), contents.get("tables", {})
+        folders = folders * (groups // len(folders))
+        folder = f"data/{new_run_id()}"
+        names = set(tables) | set(held.get(folders[group], []))
+        for name in names:
+            rows = tables.get(name)
+            if name in held.get(folders[group], []):
+                saved = self.spark.read.parquet(f"{self.root}/{folders[group]}/{name}").drop("folder")
+                others = saved.where(group_of("upload_id", groups) == group).join(sources, "upload_id", "left_anti")
+                rows = others if rows is None else rows.unionByName(others)
+            rows.withColumn("folder", F.lit(folder)).write.parquet(f"{self.root}/{folder}/{name}")
+        folders[group] = folder
+        self.versions.commit(number, {"folders": folders, "tables": {f: t for f, t in held.items() if f in folders} | {folder: sorted(names)}})
+
+    def save_one(self, tables: dict[str, DataFrame], source: str) -> None:
+        """Replace the analysis of one source."""
+        sources, groups = self.spark.createDataFrame([(source,)], "upload_id string"), self.groups()
+        self.save(tables, sources, sources.select(group_of("upload_id", groups)).first()[0], groups)
 
     def read(self, table: str) -> DataFrame:
-        if not self._exists(table):
-            if table == "analyses":
-                return self.spark.createDataFrame([], ANALYSES_SCHEMA + ", run_id string")
-            raise FileNotFoundError(self.path(table))
-        return self.spark.read.parquet(self.path(table))
-
-    def all_analyses(self) -> DataFrame:
-        return self.read("analyses")
+        """One table of all current analyses."""
+        contents = self.versions.latest()[1]
+        paths = [f"{self.root}/{folder}/{table}" for folder, tables in contents.get("tables", {}).items() if table in tables]
+        if paths:
+            folders = contents["folders"]
+            # A folder from before its group split also holds sources that have moved on to another folder.
+            own = F.element_at(F.array(*map(F.lit, folders)), (group_of("upload_id", len(folders)) + 1).cast("int"))
+            return self.spark.read.parquet(*paths).where(F.col("folder") == own).drop("folder")
+        if table == "analyses":
+            return self.spark.createDataFrame([], ANALYSES_SCHEMA)
+        raise FileNotFoundError(f"{self.root}: no {table} yet")
 
     def current(self) -> DataFrame:
-        """One row per source: its latest analysis."""
-        w = Window.partitionBy("upload_id").orderBy(F.col("run_id").desc(), F.col("completed_at").desc())
-        return self.all_analyses().withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+        """One row per source: its analysis."""
+        return self.read("analyses")
 
     def fetch(self, analysis_id: str) -> DataFrame:
         """The stored analysis with this id: one row, or none for an unknown or replaced one."""
         return self.current().where(F.col("analysis_id") == F.lit(analysis_id))
-
-    def analysed_sources(self) -> DataFrame:
-        return self.all_analyses().select("upload_id").distinct()

@@ -108,3 +108,34 @@ def test_scores_by_plan_cover_every_subscriber(spark, data_dir):
     total = churn.subscribers(spark, data_dir).count()
     assert sum(r.customers for r in rows) == total
     assert all(r.high + r.medium + r.low <= r.customers for r in rows)
+
+
+def test_a_changed_table_gets_a_new_model(spark, small_dir, tmp_path, monkeypatch):
+    subs = spark.read.parquet(f"{small_dir}/subscribers.parquet")
+    subs.write.parquet(str(tmp_path / "subscribers.parquet"))
+    d, root, fits = str(tmp_path), str(tmp_path / "model"), []
+    train = ch.train
+    monkeypatch.setattr(ch, "train", lambda *a, **k: fits.append(1) or train(*a, **k))
+    first = churn.load_or_train(spark, d, root, max_depth=2)
+    assert churn.load_or_train(spark, d, root, max_depth=2).importances == first.importances and len(fits) == 1
+    subs.withColumn("churned", 1 - F.col("churned")).limit(50).write.mode("append").parquet(str(tmp_path / "subscribers.parquet"))
+
+    def fails(self, path):
+        self.plans.write.parquet(f"{path}/plan_dictionary")
+        raise ValueError("stopped for the test")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(ch.ChurnModel, "save", fails)
+        with pytest.raises(ValueError):
+            churn.load_or_train(spark, d, root, max_depth=2)
+    changed = churn.load_or_train(spark, d, root, max_depth=2)
+    assert len(fits) == 3 and changed.importances != first.importances
+
+
+def test_top_factors_are_the_largest_importances(spark, data_dir):
+    rows = churn.churn_top_factors(spark, data_dir).collect()
+    factors = churn.load_or_train(spark, data_dir).factors()
+    assert [(r["rank"], r.feature, r.importance) for r in rows] == [(i, f, round(x, 3)) for i, f, x in factors[:3]]
+    assert [x for _, _, x in factors] == sorted((x for _, _, x in factors), reverse=True)
+    quality = churn.churn_holdout_quality(spark, data_dir).first()
+    assert quality.customers > quality.churners > 0 and quality.auc > 0.6 and 0.5 < quality.accuracy <= 1

@@ -104,7 +104,7 @@ def test_profile_transactions_stores_one_analysis(spark, small_dir, tmp_path):
     from ledgerlight.sources.analysis_store import AnalysisStore
 
     store = AnalysisStore(spark, str(tmp_path / "store"))
-    a = store.all_analyses().collect()
+    a = store.current().collect()
     assert len(a) == 1 and a[0].status == "complete" and a[0].started_at <= a[0].completed_at
     assert store.read("histograms").select("column_name").distinct().count() == 3
 

@@ -71,15 +71,17 @@ def test_constant_column_histogram(spark, made_up):
     assert len(h) == 20 and h[10]["count"] == 2 and h[0].bin_start == 4.5
 
 
-def test_store_keeps_one_current_analysis_per_upload(spark, made_up, tmp_path):
+def test_store_keeps_one_analysis_per_upload(spark, made_up, tmp_path):
     store = AnalysisStore(spark, str(tmp_path / "store"))
     uploads.analyze(spark, made_up, store)
+    first = {r.analysis_id for r in store.current().collect()}
     uploads.analyze(spark, made_up, store)  # resumes: nothing new to analyse
-    assert store.all_analyses().count() == len(FILES)
-    uploads.analyze(spark, made_up, store, resume=False)
-    assert store.all_analyses().count() == 2 * len(FILES)
+    assert {r.analysis_id for r in store.current().collect()} == first and len(first) == len(FILES)
+    uploads.analyze(spark, made_up.where("upload_id <> 'u6'"), store, resume=False)
     cur = {r.upload_id: r for r in store.current().collect()}
-    assert len(cur) == len(FILES)
+    assert len(cur) == store.current().count() == len(FILES)
+    assert [u for u, r in cur.items() if r.analysis_id in first] == ["u6"]
+    assert {r.analysis_id for r in store.read("column_stats").collect()} <= {r.analysis_id for r in cur.values()}
     assert (cur["u3"].status, cur["u3"].error) == ("error", "unparseable")
     assert (cur["u4"].status, cur["u4"].error, cur["u4"].grade) == ("error", "empty", None)
     assert cur["u2"].rows == 5 and cur["u2"].columns == 2 and cur["u2"].grade == "Excellent"
@@ -90,6 +92,27 @@ def test_store_keeps_one_current_analysis_per_upload(spark, made_up, tmp_path):
     assert corr[0].col_a == "a" and corr[0].correlation == round(np.corrcoef([1, 2, 3, 4, 5], [2, 4, 6, 8, 11])[0, 1], 4)
 
 
+def test_a_stopped_run_keeps_its_finished_groups(spark, made_up, tmp_path, monkeypatch):
+    store = AnalysisStore(spark, str(tmp_path / "store"))
+    uploads.analyze(spark, made_up.where("upload_id = 'u1'"), store)
+    analyses, calls = uploads._analyses, []
+
+    def stops_at_the_second(own):
+        calls.append(sorted(r.upload_id for r in own.select("upload_id").collect()))
+        if len(calls) == 2:
+            raise RuntimeError("stopped for the test")
+        return analyses(own)
+
+    monkeypatch.setattr(uploads, "_analyses", stops_at_the_second)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        uploads.analyze(spark, made_up, store, group_bytes=20)
+    assert {r.upload_id for r in store.current().collect()} == {"u1", *calls[0]}
+    uploads.analyze(spark, made_up, store, group_bytes=20)
+    assert sorted(r.upload_id for r in store.current().collect()) == sorted(FILES)
+    assert sorted(u for i, own in enumerate(calls) if i != 1 for u in own) == sorted(FILES.keys() - {"u1"})
+    assert {r.upload_id for r in store.read("column_stats").collect()} == {"u1", "u2", "u6"}
+
+
 def test_uploads_of_the_data(spark, data_dir):
     res = uploads.analyze_uploads(spark, data_dir)
     n = res.count()
