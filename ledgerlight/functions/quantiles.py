@@ -2,157 +2,90 @@
 
 Spark's exact ``percentile`` aggregate merges every distinct value of a
 column into one task for a global aggregate, which does not survive a column
-of billions of rows.  :func:`exact_quantiles` instead selects the needed order
-statistics (the two ranks around ``f * (n - 1)`` of every fraction ``f``):
-
-1. count the valid values of each column;
-2. while a quantile's candidate range still holds more than ``max_collect``
-   rows, bracket its one or two ranks with ``percentile_approx`` (rank error at most
-   ``1/accuracy`` of the range, the accuracy just fine enough for the bracket
-   to fit the collect bound) and count, in one pass, the rows below, equal to
-   and above the two bracket values.  A rank that falls on the ties of a
-   bracket value is resolved on the spot; otherwise the range shrinks to the
-   part that holds the rank.  Bracket values are values of the range, so
-   every step removes at least one distinct value and the loop ends;
-3. collect the small candidate sets as ``(value, count)`` pairs (their size is
-   checked first) and read the remaining order statistics.
-
-Every pass is a distributed aggregate; the driver only ever receives
-bracket values, counts and candidate sets of bounded size.  Quantiles use
-linear interpolation between the two order statistics, as pandas and NumPy
+of billions of rows.  :func:`exact_quantiles` selects the needed order
+statistics by their digits instead.  A double's 64 bits, read as a whole number after
+flipping the sign (and all bits of negative values), sort like the
+double.  Each pass counts, for all columns at once, how many values have which next 16 bits
+among those that share a wanted value's bits so far; the running
+sum of these counts gives the wanted value's next 16 bits.  Four passes
+give all 64 bits, whatever the values and their ties.
+
+Tasks send counts per 16 bits, never values, and the driver receives one row per wanted value and pass.  Quantiles use
+linear interpolation between two order statistics, as pandas and NumPy
 do by default.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_COLLECT = 100_000
-DEFAULT_ACCURACY = 10_000
-
-
-@dataclass
-class _Target:
-    """The order statistics of one quantile (one or two adjacent ranks) and their candidate range."""
-
-    column: str
-    ranks: list[int]  # 0-based ranks among the column's valid values
-    lo: float | None = None
-    lo_open: bool = False
-    hi: float | None = None
-    hi_open: bool = False
-    offset: int = 0  # valid values below the candidate range
-    size: int = 0  # valid values inside the candidate range
-    values: dict = field(default_factory=dict)  # resolved rank -> value
-
-    def pending(self) -> list[int]:
-        return [r for r in self.ranks if r not in self.values]
-
-    def open(self, max_collect: int) -> bool:
-        return bool(self.pending()) and self.size > max_collect
-
-    def key(self) -> tuple:
-        return (self.column, self.lo, self.lo_open, self.hi, self.hi_open)
-
-
-def _x(col: str) -> Column:
-    return F.col(col).cast("double")
-
-
-def _valid(col: str) -> Column:
-    c = _x(col)
-    return c.isNotNull() & ~F.isnan(c)
-
-
-def _in_range(t: _Target) -> Column:
-    c = _x(t.column)
-    cond = _valid(t.column)
-    if t.lo is not None:
-        cond = cond & ((c > F.lit(t.lo)) if t.lo_open else (c >= F.lit(t.lo)))
-    if t.hi is not None:
-        cond = cond & ((c < F.lit(t.hi)) if t.hi_open else (c <= F.lit(t.hi)))
-    return cond
-
-
-def _narrow(df: DataFrame, targets: list[_Target], max_collect: int, accuracy: int) -> list[_Target]:
-    """One bracketing step for every open target; returns targets split off on the way."""
-    acc = int(min(accuracy, max(100, math.ceil(12 * max(t.size for t in targets) / max_collect))))
-    margin = 3.0 / acc
-    groups: dict[tuple, list[_Target]] = {}
-    for t in targets:
-        groups.setdefault(t.key(), []).append(t)
-    probes, where = [], {}
-    for g, members in enumerate(groups.values()):
-        fracs = []
-        for t in members:
-            where[id(t)] = (g, len(fracs))
-            pend = t.pending()
-            fracs += [max(0.0, (min(pend) - t.offset) / t.size - margin), min(1.0, (max(pend) - t.offset) / t.size + margin)]
-        first = members[0]
-        probes.append(
-            F.percentile_approx(F.when(_in_range(first), _x(first.column)), F.array(*[F.lit(f) for f in fracs]), acc).alias(f"b{g}")
-        )
-    sketch = df.agg(*probes).first()
-    bounds, checks = {}, []
-    for i, t in enumerate(targets):
-        g, j = where[id(t)]
-        qa, qb = sketch[f"b{g}"][j], sketch[f"b{g}"][j + 1]
-        bounds[id(t)] = (qa, qb)
-        c, r = _x(t.column), _in_range(t)
-        checks += [
-            F.count(F.when(r & (c < F.lit(qa)), 1)).alias(f"below{i}"),
-            F.count(F.when(r & (c == F.lit(qa)), 1)).alias(f"eqa{i}"),
-            F.count(F.when(r & (c <= F.lit(qb)), 1)).alias(f"upto{i}"),
-            F.count(F.when(r & (c == F.lit(qb)), 1)).alias(f"eqb{i}"),
-        ]
-    counted = df.agg(*checks).first()
-    spun = []
-    for i, t in enumerate(targets):
-        qa, qb = bounds[id(t)]
-        below, eqa, upto, eqb = (counted[f"{n}{i}"] for n in ("below", "eqa", "upto", "eqb"))
-        regions: dict[str, list[int]] = {}
-        for rank in t.pending():
-            k = rank - t.offset
-            if below <= k < below + eqa:
-                t.values[rank] = qa
-            elif upto - eqb <= k < upto:
-                t.values[rank] = qb
-            else:
-                regions.setdefault("low" if k < below else "mid" if k < upto - eqb else "high", []).append(rank)
-        base = (t.lo, t.lo_open, t.hi, t.hi_open, t.offset, t.size)
-        parts = []
-        for region, ranks in regions.items():
-            u = _Target(t.column, ranks, *base)
-            if region == "low":
-                u.hi, u.hi_open, u.size = qa, True, below
-            elif region == "mid":
-                u.lo, u.lo_open, u.hi, u.hi_open = qa, True, qb, True
-                u.offset, u.size = base[4] + below + eqa, upto - eqb - below - eqa
-            else:
-                u.lo, u.lo_open = qb, True
-                u.offset, u.size = base[4] + upto, base[5] - upto
-            parts.append(u)
-        if parts:
-            # The target keeps the first region (and its resolved ranks); other regions split off.
-            first = parts[0]
-            t.ranks = sorted(set(t.values) | set(first.ranks))
-            t.lo, t.lo_open, t.hi, t.hi_open, t.offset, t.size = first.lo, first.lo_open, first.hi, first.hi_open, first.offset, first.size
-        spun += parts[1:]
-    return spun
-
-
-def exact_quantiles(
-    df: DataFrame,
-    columns: list[str],
-    fractions: list[float],
-    max_collect: int = DEFAULT_MAX_COLLECT,
-    accuracy: int = DEFAULT_ACCURACY,
-    counts: dict[str, int] | None = None,
-) -> dict[tuple[str, float], float | None]:
+DIGIT_BITS = 16
+#: Columns (at most) that a pass looks at; each takes half a megabyte in a task.
+PASS_COLUMNS = 128
+_SIGN = np.uint64(1 << 63)
+
+
+def sortable_bits(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers in the order of the doubles; both zeros give the same."""
+    bits = (values + 0.0).view(np.uint64)
+    return np.where(bits & _SIGN != 0, ~bits, bits | _SIGN)
+
+
+def from_sortable_bits(number: int) -> float:
+    bits = np.uint64(number)
+    return float((bits ^ _SIGN if bits & _SIGN else ~bits).view(np.float64))
+
+
+def _count_digits(df: DataFrame, columns: list[str], targets: list[tuple[int, int]], known: int) -> DataFrame:
+    """``target``, ``digit`` and ``n``: the next digit of the values whose first ``known`` bits are a target's (column, bits)."""
+    next_digit = np.uint64(64 - DIGIT_BITS - known)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros((len(targets), 1 << DIGIT_BITS), np.int64)
+        for batch in batches:
+            bits: dict[int, np.ndarray] = {}
+            for t, (column, prefix) in enumerate(targets):
+                if column not in bits:
+                    values = batch.column(column).to_numpy(zero_copy_only=False).astype(np.float64)
+                    bits[column] = sortable_bits(values[~np.isnan(values)])
+                own = bits[column]
+                if known:
+                    own = own[own >> np.uint64(64 - known) == np.uint64(prefix)]
+                digits = (own >> next_digit & np.uint64((1 << DIGIT_BITS) - 1)).astype(np.int64)
+                found[t] += np.bincount(digits, minlength=1 << DIGIT_BITS)
+        target, digit = np.nonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(target), pa.array(digit), pa.array(found[target, digit])], ["target", "digit", "n"])
+
+    values = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)])
+    return values.mapInArrow(count, "target long, digit long, n long").groupBy("target", "digit").agg(F.sum("n").alias("n"))
+
+
+def order_statistics(df: DataFrame, columns: list[str], ranks: dict[str, set[int]]) -> dict[tuple[str, int], float]:
+    """The values at 0-based ``ranks`` among each column's values in ascending order; null and NaN are left out."""
+    # A wanted value: its column, the bits known so far and its rank among the values with these bits.
+    wanted = {(c, r): (i, 0, r) for i, c in enumerate(columns) for r in ranks.get(c, ())}
+    for known in range(0, 64, DIGIT_BITS) if wanted else ():
+        targets = sorted({place[:2] for place in wanted.values()})
+        places = {(targets.index(place[:2]), place[2]) for place in wanted.values()}
+        sought = df.sparkSession.createDataFrame(sorted(places), "target long, place long")
+        upto = F.sum("n").over(Window.partitionBy("target").orderBy("digit"))
+        counts = _count_digits(df, columns, targets, known).withColumn("upto", upto)
+        # Both sides have a row per wanted value or digit at most.
+        hits = counts.join(F.broadcast(sought), "target").where("upto - n <= place and place < upto")
+        step = {(h["target"], h["place"]): (h["digit"], h["place"] - h["upto"] + h["n"]) for h in hits.collect()}
+        for key, (column, bits, place) in wanted.items():
+            digit, rest = step[targets.index((column, bits)), place]
+            wanted[key] = (column, bits << DIGIT_BITS | digit, rest)
+    return {key: from_sortable_bits(bits) for key, (_, bits, _) in wanted.items()}
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], fractions: list[float], counts: dict[str, int] | None = None) -> dict[tuple[str, float], float | None]:
     """Exact linearly interpolated quantiles of several columns at once.
 
     Null and NaN values are left out.  Returns ``{(column, fraction): value}``,
@@ -162,72 +95,30 @@ def exact_quantiles(
     if not columns or not fractions:
         return {}
     if counts is None:
-        row = df.agg(*[F.count(F.when(_valid(c), 1)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
+        values = {c: F.col(c).cast("double") for c in columns}
+        row = df.agg(*[F.count(F.when(~F.isnan(v), 1)).alias(f"n{i}") for i, v in enumerate(values.values())]).first()
         counts = {c: int(row[f"n{i}"]) for i, c in enumerate(columns)}
-    targets: list[_Target] = []
-    for c in columns:
-        n = counts[c]
-        for f in fractions:
-            if n:
-                r0 = int(math.floor(f * (n - 1)))
-                targets.append(_Target(c, sorted({r0, min(r0 + 1, n - 1)}), size=n))
-
-    work = list(targets)
-    while any(t.open(max_collect) for t in work):
-        work += _narrow(df, [t for t in work if t.open(max_collect)], max_collect, accuracy)
-
-    pending = [t for t in work if t.pending()]
-    if pending:
-        ids: dict[tuple, int] = {}
-        for t in pending:
-            ids.setdefault(t.key(), len(ids))
-        reps = {ids[t.key()]: t for t in pending}
-        if sum(t.size for t in reps.values()) > len(reps) * max_collect:
-            raise RuntimeError("candidate sets exceed the collect bound")
-        tags = F.array(*[F.when(_in_range(reps[i]), F.lit(i)) for i in sorted(reps)])
-        exploded = df.select(F.explode(tags).alias("target"), *[_x(c).alias(c) for c in set(columns)])
-        value = F.coalesce(*[F.when(F.col("target") == i, F.col(reps[i].column)) for i in sorted(reps)])
-        # Ties collapse into (value, count) pairs before anything reaches the driver.
-        rows = (
-            exploded.where(F.col("target").isNotNull())
-            .select("target", value.alias("v"))
-            .groupBy("target", "v")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .collect()
-        )
-        by_range: dict[int, list[tuple[float, int]]] = {}
-        for r in rows:
-            by_range.setdefault(r["target"], []).append((r["v"], r["n"]))
-        for t in pending:
-            pairs = sorted(by_range.get(ids[t.key()], []))
-            for rank in t.pending():
-                seen = 0
-                for v, m in pairs:
-                    seen += m
-                    if rank - t.offset < seen:
-                        t.values[rank] = v
-                        break
-                if rank not in t.values:
-                    raise RuntimeError("order statistic outside its candidate range")
-
-    resolved: dict[tuple[str, int], float] = {}
-    for t in work:
-        for rank, v in t.values.items():
-            resolved[(t.column, rank)] = v
+
+    def around(c: str, f: float) -> tuple[int, int, float]:
+        place = f * (counts[c] - 1)
+        return math.floor(place), min(math.floor(place) + 1, counts[c] - 1), place - math.floor(place)
+
+    found: dict[tuple[str, int], float] = {}
+    for start in range(0, len(columns), PASS_COLUMNS):
+        part = columns[start : start + PASS_COLUMNS]
+        found |= order_statistics(df, part, {c: {r for f in fractions for r in around(c, f)[:2]} for c in part if counts[c]})
     result: dict[tuple[str, float], float | None] = {}
     for c in columns:
-        n = counts[c]
         for f in fractions:
-            if not n:
-                result[(c, f)] = None
+            if not counts[c]:
+                result[c, f] = None
                 continue
-            pos = f * (n - 1)
-            r0 = int(math.floor(pos))
-            v0, v1 = resolved[(c, r0)], resolved[(c, min(r0 + 1, n - 1))]
-            result[(c, f)] = v0 + (pos - r0) * (v1 - v0)
+            low, high, share = around(c, f)
+            a, b = found[c, low], found[c, high]
+            result[c, f] = a if a == b or not share else a + share * (b - a)
     return result
 
 
-def exact_quantile(df: DataFrame, column: str, fraction: float, **kwargs) -> float | None:
+def exact_quantile(df: DataFrame, column: str, fraction: float) -> float | None:
     """Exact linearly interpolated quantile of one column (see :func:`exact_quantiles`)."""
-    return exact_quantiles(df, [column], [fraction], **kwargs)[(column, fraction)]
+    return exact_quantiles(df, [column], [fraction])[column, fraction]

@@ -7,7 +7,7 @@ or NaN in a floating column.  The work is a handful of distributed passes:
 * the exact-quantile selection of :mod:`ledgerlight.functions.quantiles`;
 * one unpivot + grouped count of (column, value) for the categorical columns,
   which feeds distinct counts, top values and frequency tables;
-* three small aggregates of shifted, centred pairwise co-moments for the correlation matrix.
+* one pass of matrix products over Arrow batches for the correlation matrix.
 
 Everything downstream (findings, grade, recommendations) works on those
 schema-sized results.
@@ -16,13 +16,16 @@ schema-sized results.
 from __future__ import annotations
 
 import decimal
+import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlight.functions.binning import bin_edges, equal_width_bin
 from ledgerlight.functions.numeric import round_dp, safe_div
+from ledgerlight.functions.products import pair_sums
 from ledgerlight.functions.quantiles import exact_quantiles
 from ledgerlight.functions.ranking import global_row_number
 
@@ -32,6 +35,8 @@ QUARTILES = [0.25, 0.5, 0.75]
 HIGH_MISSING_PCT = 20.0
 SKEW_LIMIT = 0.5
 STRONG_CORRELATION = 0.5
+#: Pairs of columns whose correlation one aggregate recomputes.
+RECHECKED_PAIRS = 20
 
 
 def kind_of(dtype: T.DataType) -> str:
@@ -334,86 +339,62 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 def correlation_matrix(df: DataFrame, pivots: dict[str, float | None] | None = None) -> DataFrame:
     """Pearson r of every ordered pair of numeric columns on pairwise-complete rows.
 
-    Passes of plain sums, each small enough for whole-stage codegen: column
-    minimums (or the ``pivots`` a caller already has), then each pair's complete-row count and means of the values
-    shifted by those minimums, then the co-moments centred on the means
-    (shifting and centring keep large values such as ids from cancelling).  r = Sxy / sqrt(Sxx Syy); a constant
-    column or fewer than two complete rows give null instead of an error.
+    One pass of matrix products (:mod:`ledgerlight.functions.products`) gives the sums of all pairs.  Values are
+    shifted by about their column's mean first (``pivots``, computed here if the caller has none), which keeps large values such as ids from cancelling.
+    r = Sxy / sqrt(Sxx Syy); a constant column or fewer than two complete rows give null.
     """
     cols = numeric_columns(df)
     spark = df.sparkSession
     if len(cols) < 2:
         return spark.createDataFrame([], "col_a string, col_b string, correlation double")
     raw = df.select(*[_value(df, c).alias(f"v{i}") for i, c in enumerate(cols)])
-    # Shift every column by its minimum so sums of large values (ids) stay exact.
     if pivots is None:
-        low = raw.agg(*[F.min(f"v{i}").alias(f"p{i}") for i in range(len(cols))]).first()
-        pivots = {c: low[f"p{i}"] for i, c in enumerate(cols)}
-    vals = raw.select(*[(F.col(f"v{i}") - F.lit(pivots.get(c) or 0.0)).alias(f"v{i}") for i, c in enumerate(cols)])
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-
-    def both(i, j):
-        return F.col(f"v{i}").isNotNull() & F.col(f"v{j}").isNotNull()
-
-    first = vals.agg(
-        *[
-            e
-            for i, j in pairs
-            for e in (
-                F.count(F.when(both(i, j), 1)).alias(f"n_{i}_{j}"),
-                F.sum(F.when(both(i, j), F.col(f"v{i}"))).alias(f"sx_{i}_{j}"),
-                F.sum(F.when(both(i, j), F.col(f"v{j}"))).alias(f"sy_{i}_{j}"),
-            )
-        ]
+        means = raw.agg(*[F.avg(c).alias(c) for c in raw.columns]).first()
+        pivots = dict(zip(cols, means))
+    centres = [p if p is not None and math.isfinite(p) else 0.0 for p in (pivots.get(c) for c in cols)]
+    sums = pair_sums(raw, centres)
+    with np.errstate(all="ignore"):
+        # Row i, column j: sums over rows where both are present; spread[i, j] is that of column i.
+        spread = sums.squares - sums.values**2 / sums.rows
+        joint = sums.products - sums.values * sums.values.T / sums.rows
+        r = np.clip(joint / np.sqrt(spread * spread.T), -1.0, 1.0)
+        # Little is left of the squares where a pair's rows lie far from the column's mean or hold one value.
+        unsure = (sums.rows >= 2) & ~(spread > 1e-7 * sums.squares)
+    r[sums.rows < 2] = np.nan
+    again = [(i, j) for i, j in zip(*np.nonzero(unsure | unsure.T)) if i <= j]
+    for start in range(0, len(again), RECHECKED_PAIRS):
+        for (i, j), value in _centred_correlations(raw, again[start : start + RECHECKED_PAIRS]).items():
+            r[i, j] = r[j, i] = value
+    r[np.diag_indices(len(cols))] = np.where(np.isnan(np.diag(r)), np.nan, 1.0)
+    rows = [(a, b, None if math.isnan(r[i, j]) else float(r[i, j])) for i, a in enumerate(cols) for j, b in enumerate(cols)]
+    return spark.createDataFrame(rows, "col_a string, col_b string, correlation double")
+
+
+def _centred_correlations(values: DataFrame, pairs: list[tuple[int, int]]) -> dict[tuple[int, int], float]:
+    """r of single pairs, centred on the means of their own complete rows; NaN where a column holds one value there."""
+
+    def over(name: str, make) -> list[Column]:
+        """An aggregate of each pair's columns x and y over the rows where both are present."""
+        out = []
+        for p, (i, j) in enumerate(pairs):
+            x, y = F.col(f"v{i}"), F.col(f"v{j}")
+            out.append(make(p, F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)).alias(f"{name}{p}"))
+        return out
+
+    first = values.agg(
+        *over("mx", lambda p, x, y: F.avg(x)), *over("my", lambda p, x, y: F.avg(y)),
+        *over("cx", lambda p, x, y: F.min(x) == F.max(x)), *over("cy", lambda p, x, y: F.min(y) == F.max(y)),
     ).first()
-    means = {}
-    for i, j in pairs:
-        n = first[f"n_{i}_{j}"]
-        if n:
-            means[(i, j)] = (first[f"sx_{i}_{j}"] / n, first[f"sy_{i}_{j}"] / n)
-    second_aggs = []
-    for (i, j), (mx, my) in means.items():
-        dx = F.col(f"v{i}") - F.lit(mx)
-        dy = F.col(f"v{j}") - F.lit(my)
-        second_aggs += [
-            F.sum(F.when(both(i, j), dx * dy)).alias(f"sxy_{i}_{j}"),
-            F.sum(F.when(both(i, j), dx * dx)).alias(f"sxx_{i}_{j}"),
-            F.sum(F.when(both(i, j), dy * dy)).alias(f"syy_{i}_{j}"),
-        ]
-    second = vals.agg(*second_aggs).first() if second_aggs else None
-    constant = _constant_pairs(vals, means, second, both)
-    out = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            r = None
-            n = first[f"n_{lo}_{hi}"]
-            if n and n >= 2:
-                sxy, sxx, syy = second[f"sxy_{lo}_{hi}"], second[f"sxx_{lo}_{hi}"], second[f"syy_{lo}_{hi}"]
-                if sxx > 0 and syy > 0 and (lo, hi) not in constant:
-                    r = 1.0 if i == j else max(-1.0, min(1.0, sxy / (sxx * syy) ** 0.5))
-            out.append((a, b, r))
-    return spark.createDataFrame(out, "col_a string, col_b string, correlation double")
-
-
-def _constant_pairs(vals: DataFrame, means: dict, sums, both) -> set[tuple[int, int]]:
-    """Pairs with a column that holds one value over their complete rows.
-
-    Rounding of a mean can leave such a column a tiny spread, so pairs with a
-    spread that small are looked at again by minimum and maximum.
-    """
-    suspects = [
-        (i, j) for (i, j), centre in means.items()
-        if any(sums[f"{s}_{i}_{j}"] <= 1e-12 * abs(m) * (abs(m) + sums[f"{s}_{i}_{j}"] ** 0.5) for s, m in zip(("sxx", "syy"), centre))
-    ]
-    if not suspects:
-        return set()
-    ends = [
-        end(F.when(both(i, j), F.col(f"v{c}"))).alias(f"{name}{side}_{i}_{j}")
-        for i, j in suspects for side, c in (("a", i), ("b", j)) for name, end in (("low", F.min), ("high", F.max))
-    ]
-    row = vals.agg(*ends).first()
-    return {(i, j) for i, j in suspects if any(row[f"low{s}_{i}_{j}"] == row[f"high{s}_{i}_{j}"] for s in "ab")}
+    centred = values.agg(
+        *over("xy", lambda p, x, y: F.sum((x - F.lit(first[f"mx{p}"])) * (y - F.lit(first[f"my{p}"])))),
+        *over("xx", lambda p, x, y: F.sum((x - F.lit(first[f"mx{p}"])) ** 2)), *over("yy", lambda p, x, y: F.sum((y - F.lit(first[f"my{p}"])) ** 2)),
+    ).first()
+    found = {}
+    for p, pair in enumerate(pairs):
+        xy, xx, yy = (centred[f"{s}{p}"] for s in ("xy", "xx", "yy"))
+        constant = first[f"cx{p}"] or first[f"cy{p}"] or not (xx > 0 and yy > 0)
+        found[pair] = math.nan if constant else max(-1.0, min(1.0, xy / (math.sqrt(xx) * math.sqrt(yy))))
+    return found
 
 
 def top_correlations(df: DataFrame, matrix: DataFrame | None = None, k: int = 10) -> DataFrame:

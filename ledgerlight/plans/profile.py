@@ -52,7 +52,7 @@ class TableProfile:
 
     @cached_property
     def matrix(self) -> DataFrame:
-        pivots = {c: s["min"] for c, s in self._first[1].items()}
+        pivots = {c: s["mean"] for c, s in self._first[1].items()}
         return pf.correlation_matrix(self.df, pivots)
 
     @cached_property

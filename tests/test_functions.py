@@ -63,7 +63,7 @@ def test_quantile_selection_with_heavy_ties_and_several_rounds(spark):
     vals = np.concatenate([rng.integers(0, 7, size=20000).astype(float), rng.normal(size=3000), [np.nan] * 50])
     df = spark.createDataFrame(pd.DataFrame({"v": vals, "w": rng.normal(size=len(vals))}))
     fr = [0.0, 0.05, 0.25, 0.5, 0.75, 0.999, 1.0]
-    got = exact_quantiles(df, ["v", "w"], fr, max_collect=50, accuracy=200)
+    got = exact_quantiles(df, ["v", "w"], fr)
     for col in ["v", "w"]:
         clean = df.select(col).toPandas()[col].dropna().to_numpy()
         for f in fr:

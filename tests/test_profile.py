@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ledgerlight.functions.quantiles import exact_quantiles
+from ledgerlight.functions.quantiles import exact_quantiles, order_statistics
 from ledgerlight.operators import profile as pf
 from ledgerlight.plans import profile, profile_sql
 from tests.conftest import assert_same_rows, duck_rows
@@ -83,14 +83,28 @@ def test_histogram_places_edge_values_like_numpy(spark):
     assert got == list(want)
 
 
-def test_exact_quantiles_by_selection_match_numpy(spark):
+def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(7)
-    vals = np.concatenate([rng.normal(size=5000), np.full(300, 1.5), [np.nan] * 10])
-    df = spark.createDataFrame(pd.DataFrame({"v": vals}))
-    got = exact_quantiles(df, ["v"], [0.05, 0.25, 0.5, 0.99], max_collect=200, accuracy=100)
-    clean = vals[~np.isnan(vals)]
-    for f in [0.05, 0.25, 0.5, 0.99]:
-        assert math.isclose(got[("v", f)], float(np.quantile(clean, f)), rel_tol=1e-12, abs_tol=1e-12)
+    normal = np.concatenate([rng.normal(size=5000), np.full(300, 1.5), [np.nan] * 10])
+    table = {
+        "v": normal, "tiny": normal * 1e-310, "wide": normal * 10.0 ** rng.integers(-300, 300, len(normal)),
+        "zeros": np.where(normal > 0, 0.0, -0.0), "ids": 4e12 + np.arange(len(normal)), "none": np.full(len(normal), np.nan),
+    }
+    df = spark.createDataFrame(pd.DataFrame(table)).repartition(3)
+    fractions = [0.0, 0.05, 0.25, 0.5, 0.99, 1.0]
+    got = exact_quantiles(df, list(table), fractions)
+    for name, values in table.items():
+        clean = values[~np.isnan(values)]
+        for f in fractions:
+            want = float(np.quantile(clean, f)) if len(clean) else None
+            assert got[name, f] == want or math.isclose(got[name, f], want, rel_tol=1e-12), (name, f)
+
+
+def test_order_statistics_of_infinite_and_equal_values(spark):
+    values = [-math.inf, -2.0, -2.0, 5e-324, math.inf, None]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = order_statistics(df, ["v"], {"v": set(range(5))})
+    assert [got["v", r] for r in range(5)] == values[:5]
 
 
 def test_top_values_limit_is_applied_before_the_shuffle(spark, data_dir):
@@ -140,3 +154,32 @@ def test_mean_is_exact_for_large_integers(spark):
     df = spark.createDataFrame([(v,) for v in ids], "x long")
     got = pf.numeric_profile(df).first().mean
     assert got == round(float(Fraction(sum(ids), len(ids))), 4)
+
+
+def plain_correlation(x: np.ndarray, y: np.ndarray) -> float:
+    """r over the rows where both are present, centred twice so that large means leave no error."""
+    both = ~np.isnan(x) & ~np.isnan(y)
+    x, y = x[both], y[both]
+    if len(x) < 2 or x.min() == x.max() or y.min() == y.max():
+        return np.nan
+    for _ in range(2):
+        x, y = x - x.mean(), y - y.mean()
+    return (x @ y) / np.sqrt((x @ x) * (y @ y))
+
+
+def test_correlations_of_many_columns(spark):
+    rng = np.random.default_rng(11)
+    base = rng.normal(size=(800, 10))
+    wide = base @ rng.normal(size=(10, 120)) + rng.normal(size=(800, 120))
+    wide = np.where(rng.random(wide.shape) < 0.2, np.nan, wide * 10.0 ** rng.integers(-3, 7, 120) + 10.0 ** rng.integers(0, 8, 120))
+    table = pd.DataFrame(wide, columns=[f"c{i}" for i in range(120)])
+    table["constant"], table["none"] = 0.1, np.nan
+    # Constant, or far from its mean, only where another column is present.
+    table["half"] = np.where(np.arange(800) < 400, 0.3, rng.normal(size=800))
+    table["far"] = np.where(np.arange(800) < 400, 1e9 + base[:, 0], -1e9)
+    table["first"] = np.where(np.arange(800) < 400, base[:, 0], np.nan)
+    got = pf.correlation_matrix(spark.createDataFrame(table).repartition(4)).toPandas().pivot(index="col_a", columns="col_b", values="correlation")
+    got = got.loc[table.columns, table.columns].to_numpy(dtype=float)
+    want = np.array([[plain_correlation(table[a].to_numpy(), table[b].to_numpy()) for b in table] for a in table])
+    assert np.isnan(want[table.columns.get_loc("half"), table.columns.get_loc("first")])
+    assert np.allclose(got, want, rtol=0, atol=1e-9, equal_nan=True), np.argwhere(~np.isclose(got, want, rtol=0, atol=1e-9, equal_nan=True))[:5]
