@@ -172,7 +172,12 @@ def risk_distribution(banded: DataFrame) -> DataFrame:
 
 def conform_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id with absent fields set to the service defaults; present values unchanged."""
-    out = requests.dropDuplicates(["request_id"])
+    return fill_defaults(requests.dropDuplicates(["request_id"]))
+
+
+def fill_defaults(requests: DataFrame) -> DataFrame:
+    """Requests with absent fields set to the service defaults."""
+    out = requests
     for c, v in REQUEST_DEFAULTS.items():
         out = out.withColumn(c, F.coalesce(F.col(c), F.lit(v).cast(out.schema[c].dataType)))
     return out.select("request_id", "received_at", "customer_id", *NUMERIC_FEATURES, "plan_type")

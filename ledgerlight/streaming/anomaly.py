@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlight.operators import anomaly as an
 from ledgerlight.plans.anomaly import load_or_fit
 from ledgerlight.session import new_work_path
-from ledgerlight.streaming.common import read_stream, use_rocksdb_state
+from ledgerlight.streaming.common import read_output, read_stream, run_batches, use_rocksdb_state
 
 KEEP = ["customer_id", "created_at"]
 
@@ -53,8 +53,5 @@ def anomaly_stream_scores(
         batch.where("is_anomaly").write.mode("overwrite").parquet(f"{output}/alerts/batch={batch_id}")
         batch.unpersist()
 
-    q = scored.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
-    return spark.read.parquet(f"{output}/scores").select("transaction_id", "anomaly_score", "is_anomaly")
+    run_batches(scored, write_batch, checkpoint)
+    return read_output(spark, f"{output}/scores", "transaction_id long, anomaly_score double, is_anomaly boolean")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from ledgerlight.session import new_work_path
 from ledgerlight.sources.tables import SCHEMAS, table_path
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,28 +44,22 @@ def read_stream(spark: SparkSession, source: str, name: str, max_files_per_trigg
     return r.parquet(path)
 
 
-def run_to_table(
-    spark: SparkSession,
-    df: DataFrame,
-    name: str,
-    output: str | None = None,
-    checkpoint: str | None = None,
-    trigger_once: bool = True,
-):
-    """Append the stream's rows to a Parquet table with an exactly-once file sink.
+def run_batches(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str) -> StreamingQuery:
+    """Hand everything available to ``write_batch``, one micro-batch at a time, and stop; failures are raised.
 
-    Progress and state live in ``checkpoint``; restarting with the same
-    checkpoint resumes without losing or repeating rows.  With
-    ``trigger_once`` the query processes everything available and stops.
+    Progress and state live in ``checkpoint``.  A batch that was not finished comes
+    again with the same number and rows, so it should write to a place named by its number.
     """
-    base = new_work_path(spark, name)
-    output = output or f"{base}/table"
-    checkpoint = checkpoint or f"{base}/checkpoint"
-    w = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if trigger_once else w.trigger(processingTime="10 seconds")
-    q = w.start(output)
-    if trigger_once:
-        q.awaitTermination()
-        if q.exception():
-            raise q.exception()
-    return q, output, checkpoint
+    query = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+    return query
+
+
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows that a stream has written to ``path`` so far; none before its first batch."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(StructType.fromDDL(schema).names)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.numeric import cents, large_amount, round_dp, safe_div
 from ledgerlight.session import new_work_path
-from ledgerlight.streaming.common import read_stream, use_rocksdb_state
+from ledgerlight.streaming.common import read_output, read_stream, run_batches, use_rocksdb_state
 
 
 def _deltas(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -74,8 +74,5 @@ def monthly_revenue_stream(
             )
         deltas.unpersist()
 
-    q = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
-    return spark.read.parquet(f"{output}/monthly").select("year", "month", "revenue", "customers", "avg_revenue_per_customer")
+    run_batches(stream, upsert, checkpoint)
+    return read_output(spark, f"{output}/monthly", "year int, month int, revenue double, customers long, avg_revenue_per_customer double")

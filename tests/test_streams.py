@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from ledgerlight.operators import churn as ch
@@ -64,3 +65,28 @@ def test_monthly_revenue_stream_equals_rollup(spark, data_dir, tmp_path):
     got = revenue_stream.monthly_revenue_stream(spark, data_dir, src, out, ckpt, max_files_per_trigger=1)
     want = revenue.monthly_revenue_rollup(spark, data_dir)
     assert_same_rows(got.collect(), want.collect())
+
+
+def test_late_replays_are_dropped_while_state_stays_level(spark, data_dir, tmp_path, monkeypatch):
+    """Twelve files, each also holding the file before it and the very first one; ids are remembered for no time at all."""
+    table = pq.read_table(os.path.join(data_dir, "churn_requests.parquet")).slice(0, 600)
+    os.makedirs(tmp_path / "in")
+    for i in range(12):
+        parts = [table.slice(50 * p, 50) for p in dict.fromkeys((i, max(0, i - 1), 0))]
+        pq.write_table(pa.concat_tables(parts), tmp_path / "in" / f"part-{i:03d}.parquet")
+    runs, run = [], churn_stream.run_batches
+    monkeypatch.setattr(churn_stream, "run_batches", lambda *a: runs.append(run(*a)))
+    got = churn_stream.churn_score_stream(spark, data_dir, f"{tmp_path}/in/", max_files_per_trigger=1, remembered="0 seconds")
+    ids = [r.request_id for r in got.collect()]
+    assert len(ids) == len(set(ids)) and set(ids) == set(table["request_id"].to_pylist())
+    held = [p["stateOperators"][0]["numRowsTotal"] for p in runs[0].recentProgress if p["numInputRows"]]
+    assert len(held) == 12 and max(held) <= 300
+
+
+def test_streams_without_input_give_no_rows(spark, data_dir, tmp_path):
+    from ledgerlight.streaming import anomaly as anomaly_stream
+    from ledgerlight.streaming import revenue as revenue_stream
+
+    os.makedirs(tmp_path / "in")
+    for job in (churn_stream.churn_score_stream, anomaly_stream.anomaly_stream_scores, revenue_stream.monthly_revenue_stream):
+        assert job(spark, data_dir, f"{tmp_path}/in/").count() == 0
