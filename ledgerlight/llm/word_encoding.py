@@ -21,6 +21,9 @@ REMEMBERED_WORDS = 200_000
 REMEMBERED_PIECES = 800_000
 
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# Runs of ASCII letters and of common punctuation stand alone in most vocabularies.  Such a run ends only before a character
+# that can't belong to it; any other word stays whole.
+_WORD_PARTS = re.compile(rb'[A-Za-z]++(?=[.,;:!?()"\s]|\Z)|[.,;:!?()"]++(?=[A-Za-z\s]|\Z)|\S+')
 
 
 def load_tokenizer(path: str, specials_as_text: bool = False):
@@ -92,6 +95,32 @@ def split_words(text: str) -> list[bytes]:
     return text.encode().split()
 
 
+def split_parts(text: str) -> list[bytes]:
+    """As :func:`split_words`, with runs of ASCII letters and of punctuation apart."""
+    return _WORD_PARTS.findall(text.encode())
+
+
+def splitter(tokenizer):
+    """The finer of the two ways to split that the vocabulary's own cuts allow."""
+    cut = tokenizer.pre_tokenizer
+    return split_parts if cut and len(cut.pre_tokenize_str('ab,cd."ef(')) == 6 else split_words
+
+
+class RecentWords:
+    """What a worker has learned about the different words that it met last, about ``size`` at most."""
+
+    def __init__(self, size: int):
+        self.size, self.known, self.before = size, {}, {}
+
+    def unknown(self, words: set[bytes]) -> list[bytes]:
+        """The words to learn; ``known`` then holds all others."""
+        if len(self.known) > self.size // 2:
+            self.known, self.before = {}, self.known
+        new = [w for w in words if w not in self.known]
+        self.known.update((w, self.before[w]) for w in new if w in self.before)
+        return [w for w in new if w not in self.before]
+
+
 def encode_words(tokenizer, words: list[bytes]) -> list[list[int]]:
     """Ids of each word by the library: its own normalisation, merges and special strings."""
     return [e.ids for e in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]

@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.llm.common import bound_batches, id_and_text, read_table, slices, vocabulary_path, worker_state
-from ledgerlight.llm.word_encoding import REMEMBERED_WORDS, encode_words, load_tokenizer, split_words
+from ledgerlight.llm.word_encoding import REMEMBERED_WORDS, RecentWords, encode_words, load_tokenizer, split_words, splitter
 from ledgerlight.session import new_work_path
 
 #: Words in the lexicon, and the longest word (in bytes) that it takes.
@@ -29,7 +29,7 @@ LEXICON_WORDS = 50_000
 LONGEST_WORD = 48
 
 
-def word_frequencies(docs: DataFrame, longest: int = LONGEST_WORD) -> DataFrame:
+def word_frequencies(docs: DataFrame, longest: int = LONGEST_WORD, split: Callable[[str], list[bytes]] = split_words) -> DataFrame:
     """``word`` (UTF-8 bytes) and ``n``, its occurrences in all texts; words over ``longest`` bytes are left out."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,7 +41,7 @@ def word_frequencies(docs: DataFrame, longest: int = LONGEST_WORD) -> DataFrame:
 
         for batch in slices(batches):
             for text in batch.column("text").to_pylist():
-                seen.update(split_words(text))
+                seen.update(split(text))
             if len(seen) > REMEMBERED_WORDS:
                 yield flush()
                 seen.clear()
@@ -135,8 +135,9 @@ class Lexicon:
 
 def build_lexicon(docs: DataFrame, tokenizer_path: str, words: int = LEXICON_WORDS) -> str:
     """Compile the ``words`` most frequent words of ``docs`` into a file of the shared folder; returns its address."""
-    top = word_frequencies(docs).orderBy(F.desc("n"), "word").limit(words).toArrow().column("word").to_pylist()
-    entries = dict(zip(top, encode_words(load_tokenizer(tokenizer_path), top)))
+    tokenizer = load_tokenizer(tokenizer_path)
+    top = word_frequencies(docs, split=splitter(tokenizer)).orderBy(F.desc("n"), "word").limit(words).toArrow().column("word").to_pylist()
+    entries = dict(zip(top, encode_words(tokenizer, top)))
     folder = new_work_path(docs.sparkSession, "lexicon")
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
@@ -150,14 +151,13 @@ def _encode(tokenizer_path: str, lexicon: str):
     """A function that turns Arrow batches of ``doc_id`` and ``text`` into ``doc_id``, ``ids`` and ``n_tokens``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, bytes] = {}
+        recent = worker_state(("words", tokenizer_path), lambda: RecentWords(REMEMBERED_WORDS))
         tokenizer = load_tokenizer(tokenizer_path)
+        split = splitter(tokenizer)
         frequent = Lexicon(lexicon)
         for batch in slices(batches):
-            words = [split_words(t) for t in batch.column("text").to_pylist()]
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            new = [w for w in set().union(*words) if w not in known]
+            words = [split(t) for t in batch.column("text").to_pylist()]
+            new, known = recent.unknown(set().union(*words)), recent.known
             unseen = []
             for word, position in zip(new, frequent.positions(new).tolist()):
                 if position < 0:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from ledgerlight.llm import token_counts, token_files, word_lexicon
-from ledgerlight.llm.word_encoding import SpacedEncoder
+from ledgerlight.llm.word_encoding import SpacedEncoder, encode_words, load_tokenizer, split_parts, splitter
 
 
 def rows_of(df):
@@ -76,3 +78,17 @@ def test_pieces_encode_like_the_whole(text, tokenizer_dir):
     path = f"{tokenizer_dir}/byte_bpe_50k.json"
     ids = np.frombuffer(SpacedEncoder(path).encode([text])[0], np.uint16).tolist()
     assert ids == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
+def test_word_parts_encode_like_whole_texts(tokenizer_dir):
+    """Made-up texts of every kind of border: letters, punctuation, digits, marks, white space and special strings."""
+    rng = random.Random(1)
+    pieces = ["a", "B", "é", ".", ",", '"', "(", " ", "  ", "\n", "5", "'s", "'", "<|endoftext|>", "<", "e\u0301", "\u0301", "word", "中", "²"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randrange(1, 12))) for _ in range(20_000)]
+    tokenizer = load_tokenizer(f"{tokenizer_dir}/word_bpe_49k.json")
+    split = [splitter(tokenizer)(t) for t in texts]
+    different = list(set().union(*split))
+    ids = dict(zip(different, encode_words(tokenizer, different)))
+    assert splitter(tokenizer) is split_parts
+    for text, parts, whole in zip(texts, split, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+        assert [i for p in parts for i in ids[p]] == whole.ids, text
