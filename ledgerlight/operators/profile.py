@@ -421,21 +421,27 @@ def strong_correlations(top: DataFrame) -> DataFrame:
     return top.where(F.abs("correlation") > STRONG_CORRELATION).select("rank", "col_a", "col_b", "correlation")
 
 
-def recommendations(high_missing: list[str], skewed: list[str], strong: list[tuple]) -> list[tuple]:
-    """Ordered findings ``(seq, kind, columns, correlation, message)`` from the schema-sized results."""
+#: How the messages of findings begin; the columns and their figures follow.
+HIGH_MISSING_OPENING = "Share of rows without a value: "
+SKEWED_OPENING = "Standard deviations between mean and median: "
+CLEAN_MESSAGE = "Missing values, skew and correlations are all within their limits"
+
+
+def recommendations(missing: dict[str, float], skewed: dict[str, float], strong: list[tuple]) -> list[tuple]:
+    """Ordered findings ``(seq, kind, columns, correlation, message)``.
+
+    Given are the missing share (%) of each high-missing column, the skew ratio of each skewed column, and the strong
+    pairs ``(col_a, col_b, correlation)``, strongest first.
+    """
     found = []
-    if high_missing:
-        cols = ", ".join(high_missing)
-        found.append(("high_missing", cols, None, f"Columns with more than 20% missing values: {cols}. Fill or drop them before modelling."))
+    if missing:
+        found.append(("high_missing", ", ".join(missing), None, HIGH_MISSING_OPENING + ", ".join(f"{c} {share}%" for c, share in missing.items())))
     if skewed:
-        cols = ", ".join(skewed[:2])
-        found.append(("skewed", cols, None, f"Skewed distributions in {cols}; consider a log or rank transform."))
-    if strong:
-        a, b, r = strong[0]
-        found.append(("correlation", f"{a}, {b}", r, f"{a} and {b} are strongly correlated (r = {r}); one of them may be redundant."))
-    if not found:
-        found.append(("clean", "", None, "No missing-value, skew or correlation issues found."))
-    return [(i + 1, *f) for i, f in enumerate(found)]
+        first = dict(list(skewed.items())[:2])
+        found.append(("skewed", ", ".join(first), None, SKEWED_OPENING + ", ".join(f"{c} {ratio}" for c, ratio in first.items())))
+    for a, b, r in strong[:1]:
+        found.append(("correlation", f"{a}, {b}", r, f"Correlation of {a} and {b}: {r}"))
+    return [(i + 1, *f) for i, f in enumerate(found or [("clean", "", None, CLEAN_MESSAGE)])]
 
 
 RECOMMENDATION_SCHEMA = "seq int, kind string, columns string, correlation double, message string"

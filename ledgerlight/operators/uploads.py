@@ -16,11 +16,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.binning import bin_edges, equal_width_bin
 from ledgerlight.functions.numeric import round_dp, safe_div
+from ledgerlight.operators.profile import CLEAN_MESSAGE, HIGH_MISSING_OPENING, SKEWED_OPENING
 from ledgerlight.sources.csv_upload import BOOLEAN_VALUES, DECIMAL_NUMBER, MISSING_TOKENS
 
 KEY = ["upload_id", "position"]
@@ -206,39 +207,31 @@ def grades(file_rows: DataFrame, types: DataFrame) -> DataFrame:
 
 
 def findings(types: DataFrame, file_rows: DataFrame, profiles: DataFrame, top_corr: DataFrame) -> DataFrame:
-    """Per file, ordered findings: high-missing columns, first two skewed columns, strongest correlation, or clean."""
-    t = types.join(file_rows.select("upload_id", "rows"), "upload_id")
-    pct = round_dp(safe_div(F.col("missing") * 100.0, F.col("rows")), 1)
-    high = t.where(pct > 20).groupBy("upload_id").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("position", "column_name"))), lambda s: s["column_name"]), ", ").alias("columns")
-    ).select("upload_id", F.lit(1).alias("_o"), F.lit("high_missing").alias("kind"), "columns", F.lit(None).cast("double").alias("correlation"))
-    ratio = F.abs(F.col("mean") - F.col("median")) / F.col("std")
-    sk = profiles.where((F.col("std") > 0) & (ratio > 0.5)).groupBy("upload_id").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct("position", "column_name"))), 1, 2).alias("_s")
-    )
-    skewed = sk.select(
-        "upload_id", F.lit(2).alias("_o"), F.lit("skewed").alias("kind"),
-        F.array_join(F.transform("_s", lambda s: s["column_name"]), ", ").alias("columns"), F.lit(None).cast("double").alias("correlation"),
-    )
-    strong = top_corr.where(F.abs("correlation") > 0.5).groupBy("upload_id").agg(F.min_by(F.struct("col_a", "col_b", "correlation"), F.col("rank")).alias("_c"))
-    corr = strong.select(
-        "upload_id", F.lit(3).alias("_o"), F.lit("correlation").alias("kind"),
-        F.concat_ws(", ", "_c.col_a", "_c.col_b").alias("columns"), F.col("_c.correlation").alias("correlation"),
-    )
-    found = high.unionByName(skewed).unionByName(corr)
-    complete = file_rows.where(F.col("status") == "complete").select("upload_id")
-    clean = complete.join(found.select("upload_id").distinct(), "upload_id", "left_anti").select(
-        "upload_id", F.lit(4).alias("_o"), F.lit("clean").alias("kind"), F.lit("").alias("columns"), F.lit(None).cast("double").alias("correlation")
-    )
-    allf = found.unionByName(clean)
-    w = Window.partitionBy("upload_id").orderBy("_o")
-    message = (
-        F.when(F.col("kind") == "high_missing", F.concat(F.lit("Columns with more than 20% missing values: "), F.col("columns"), F.lit(".")))
-        .when(F.col("kind") == "skewed", F.concat(F.lit("Skewed distributions in "), F.col("columns"), F.lit("; consider a log or rank transform.")))
-        .when(F.col("kind") == "correlation", F.concat(F.lit("Strongly correlated pair: "), F.col("columns"), F.lit(".")))
-        .otherwise(F.lit("No missing-value, skew or correlation issues found."))
-    )
-    return allf.select("upload_id", F.row_number().over(w).cast("int").alias("seq"), "kind", "columns", "correlation", message.alias("message"))
+    """Per file, ordered findings with their figures: high-missing columns, first two skewed columns, strongest correlation, or clean."""
+
+    def listed(rows: DataFrame, figure: Column, order: int, kind: str, opening: str, unit: str = "", most: int | None = None) -> DataFrame:
+        """One finding per file that names its columns in header order, each with its figure in the message."""
+        found = F.sort_array(F.collect_list(F.struct("position", "column_name", figure.cast("string").alias("figure"))))
+        found = rows.groupBy("upload_id").agg((found if most is None else F.slice(found, 1, most)).alias("found"))
+        names = F.array_join(F.transform("found", lambda c: c["column_name"]), ", ")
+        figures = F.array_join(F.transform("found", lambda c: F.concat(c["column_name"], F.lit(" "), c["figure"], F.lit(unit))), ", ")
+        return found.select("upload_id", F.lit(order).alias("order"), F.lit(kind).alias("kind"), names.alias("columns"), none, F.concat(F.lit(opening), figures).alias("message"))
+
+    none = F.lit(None).cast("double").alias("correlation")
+    missing = round_dp(safe_div(F.col("missing") * 100.0, F.col("rows")), 1)
+    high = listed(types.join(file_rows.select("upload_id", "rows"), "upload_id").where(missing > 20), missing, 1, "high_missing", HIGH_MISSING_OPENING, "%")
+    apart = F.abs(F.col("mean") - F.col("median")) / F.col("std")
+    skewed = listed(profiles.where((F.col("std") > 0) & (apart > 0.5)), round_dp(apart, 2), 2, "skewed", SKEWED_OPENING, most=2)
+    strong = top_corr.where(F.abs("correlation") > 0.5).groupBy("upload_id").agg(F.min_by(F.struct("col_a", "col_b", "correlation"), F.col("rank")).alias("pair"))
+    strong = strong.select("upload_id", "pair.*").select(
+        "upload_id", F.lit(3).alias("order"), F.lit("correlation").alias("kind"), F.concat_ws(", ", "col_a", "col_b").alias("columns"), "correlation",
+        F.concat(F.lit("Correlation of "), "col_a", F.lit(" and "), "col_b", F.lit(": "), F.col("correlation").cast("string")).alias("message"),
+    )
+    found = high.union(skewed).union(strong)
+    clean = file_rows.where(F.col("status") == "complete").join(found.select("upload_id").distinct(), "upload_id", "left_anti")
+    found = found.union(clean.select("upload_id", F.lit(4), F.lit("clean"), F.lit(""), none, F.lit(CLEAN_MESSAGE)))
+    seq = F.row_number().over(Window.partitionBy("upload_id").orderBy("order")).cast("int").alias("seq")
+    return found.select("upload_id", seq, "kind", "columns", "correlation", "message")
 
 
 def typed_cells(cell: DataFrame, types: DataFrame) -> DataFrame:

@@ -81,10 +81,10 @@ class TableProfile:
         return pf.strong_correlations(self.top_correlations)
 
     def findings(self) -> DataFrame:
-        high = [r.column_name for r in self.missing().where("high").collect()]
-        order = {c: i for i, c in enumerate(self.df.columns)}
-        high.sort(key=order.get)
-        skewed = [r.column_name for r in self.skewed().collect()]
+        shares = {r.column_name: r.missing_pct for r in self.missing().where("high").collect()}
+        high = {c: shares[c] for c in self.df.columns if c in shares}
+        ratios = {r.column_name: r.skew_ratio for r in self.skewed().collect()}
+        skewed = {c: ratios[c] for c in self.df.columns if c in ratios}
         strong = [(r.col_a, r.col_b, r.correlation) for r in self.strong().orderBy("rank").limit(1).collect()]
         rows = pf.recommendations(high, skewed, strong)
         return self.df.sparkSession.createDataFrame(rows, pf.RECOMMENDATION_SCHEMA)

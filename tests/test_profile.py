@@ -183,3 +183,10 @@ def test_correlations_of_many_columns(spark):
     want = np.array([[plain_correlation(table[a].to_numpy(), table[b].to_numpy()) for b in table] for a in table])
     assert np.isnan(want[table.columns.get_loc("half"), table.columns.get_loc("first")])
     assert np.allclose(got, want, rtol=0, atol=1e-9, equal_nan=True), np.argwhere(~np.isclose(got, want, rtol=0, atol=1e-9, equal_nan=True))[:5]
+
+
+def test_recommendations_keep_their_order_and_figures():
+    found = pf.recommendations({"x": 40.0, "y": 21.5}, {"a": 0.7, "b": 0.61, "c": 2.0}, [("a", "c", -0.9), ("a", "b", 0.6)])
+    assert [f[:4] for f in found] == [(1, "high_missing", "x, y", None), (2, "skewed", "a, b", None), (3, "correlation", "a, c", -0.9)]
+    assert [f[4].split(": ")[1] for f in found] == ["x 40.0%, y 21.5%", "a 0.7, b 0.61", "-0.9"]
+    assert [f[:4] for f in pf.recommendations({}, {}, [])] == [(1, "clean", "", None)]

@@ -173,3 +173,16 @@ def test_csv_file_reader_rejects_malformed_files(spark, tmp_path):
     bad.write_text("a,b\n1,2\n3,4,5\n")
     with pytest.raises(Exception):
         read_csv(spark, str(bad)).collect()
+
+
+def test_findings_name_their_columns_and_figures(spark):
+    # Made-up files: one with each kind of finding, one without any.
+    rows = "".join(f"{i},{2 * i},{'' if i % 2 else 'x'},{9.0 if i == 9 else 1.0 + i % 2 / 10}\n" for i in range(10))
+    contents = {"all": "a,b,gap,top\n" + rows, "none": "a\n1\n2\n3\n", "broken": 'a\n"1\n'}
+    df = spark.createDataFrame([(k, k, None, v) for k, v in contents.items()], "upload_id string, filename string, uploaded_at timestamp_ntz, content string")
+    parsed = parse_uploads(df)
+    values, types, _ = uploads._numeric(parsed)
+    found = up.findings(types, up.files(parsed), up.numeric_profiles(values), up.correlations(values)).orderBy("upload_id", "seq").collect()
+    got = [(r.upload_id, r.seq, r.kind, r.columns, r.correlation) for r in found]
+    assert got == [("all", 1, "high_missing", "gap", None), ("all", 2, "correlation", "a, b", 1.0), ("none", 1, "clean", "", None)]
+    assert found[0].message.endswith("gap 50.0%") and found[1].message.endswith("a and b: 1.0")
