@@ -30,6 +30,29 @@ def test_neighbours_reach_recall_and_skip_unusable_vectors(spark):
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_larger_tables_visit_a_smaller_share():
+    rng = np.random.default_rng(5)
+    shares = []
+    for n in (1_000, 16_000):
+        points = neighbours.units(rng.normal(size=(n, 32)))
+        k = int((n // neighbours.CELL_VECTORS) ** 0.5)
+        shares.append(neighbours.needed_share(points, [neighbours.place_centroids(points[:, :16], k), neighbours.place_centroids(points[:, 16:], k)], 5, 0.95))
+    assert shares[1] < 0.8 * shares[0] < 0.8
+    groups = neighbours.units(np.repeat(rng.normal(size=(20, 32)), 100, axis=0) + 0.05 * rng.normal(size=(2_000, 32)))
+    rng.shuffle(groups)
+    assert neighbours.needed_share(groups, [neighbours.place_centroids(groups[:, :16], 22), neighbours.place_centroids(groups[:, 16:], 22)], 5, 0.95) < 0.15
+
+
+def test_neighbours_among_tiny_huge_and_short_vectors(spark):
+    vectors = [(i, [scale * (i + 1), scale]) for i, scale in enumerate([1e-170, 1e170, 1.0, 1e-300, 1e300, 1.0])]
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(table, F.col("vec_id") == 0).collect()
+    assert [r.vec_id for r in got] == [1, 2, 3, 4, 5]
+    assert all(abs(r.score - (i + 3) / (2 * ((i + 2) ** 2 + 1)) ** 0.5) < 1e-12 for i, r in enumerate(got))
+    single = spark.createDataFrame([(i, [float(i - 2)]) for i in range(5)], table.schema)
+    assert [(r.vec_id, r.score) for r in neighbours.nearest_neighbours(single, F.col("vec_id") == 0).collect()] == [(1, 1.0), (3, -1.0), (4, -1.0)]
+
+
 def test_url_parts_rules_and_templates(spark):
     urls = [
         (1, "HTTP://Shop.Example.NET/en/1?q"), (2, "https://a.net/x#y"), (3, "https://a.net"), (4, None), (5, "no scheme/en/"),
