@@ -340,11 +340,16 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, with one document of each group of near duplicates: that of the smallest ``doc_id``."""
-    heads = link_documents(docs).where("is_head").select(F.xxhash64("doc_id", "text_hash").alias("_row"))
-    rows = docs.withColumn("_row", F.xxhash64("doc_id", F.xxhash64(F.coalesce("text", F.lit("")))))
+    """The rows of ``docs``, all columns, with one document of each group of near duplicates: that of the smallest ``doc_id``.
+
+    Of repeated rows one stays.  Null, empty and blank texts are near duplicates
+    of nothing and stay, once for each id.
+    """
+    heads = link_documents(docs).where("is_head").select(F.xxhash64("doc_id", "text_hash").alias("key"))
+    # The table's own columns travel as one, so that no name of theirs can clash.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", F.xxhash64(F.coalesce("text", F.lit("")))).alias("key"))
     # One key for the join and for repeated rows, so texts move once.
-    return rows.join(heads, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    return rows.join(heads, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

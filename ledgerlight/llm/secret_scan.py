@@ -16,7 +16,8 @@ import random
 import re
 import string
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 
 from ledgerlight.llm.common import bound_batches, id_and_text, read_table, slices
 
-#: Documents (about) that the field learns from.
-SAMPLE_DOCUMENTS = 4_000
+#: Documents (about) that the field learns from, runs of tokens (at most) taken from them, and tokens in a run.
+SAMPLE_DOCUMENTS, SAMPLE_RUNS, RUN_TOKENS = 4_000, 20_000, 64
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -198,16 +199,27 @@ class ChainField:
         return tags[::-1]
 
 
-def pattern_tags(places: list[tuple[int, int]], spans: list[Span]) -> np.ndarray:
-    """Tags of a run's tokens where the patterns' spans cover their ends."""
+def pattern_tags(places: list[tuple[int, int]], spans: list[Span], reach: list[int]) -> np.ndarray:
+    """Tags of neighbouring tokens by the patterns' spans that touch them; ``reach`` is the furthest end up to each span."""
     tags, last = [], None
     for start, end in places:
-        own = next((s for s in spans if s[1] < end and start < s[2]), None)
+        own = bisect_right(reach, start)  # the first span that ends behind the token's start
+        if own == len(spans) or spans[own][1] >= end:
+            own = None
         tags.append(OUTSIDE if own is None else INSIDE if own == last else BEGIN)
         last = own
     return np.array(tags)
 
 
+def tagged_runs(text: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Features and tags of a text's runs, as the patterns see them; long runs in pieces of ``RUN_TOKENS``."""
+    spans = pattern_spans(text)
+    reach = list(accumulate((end for *_, end in spans), max))
+    for places, features in text_runs(text):
+        for i in range(0, len(places), RUN_TOKENS):
+            yield features[i : i + RUN_TOKENS], pattern_tags(places[i : i + RUN_TOKENS], spans, reach)
+
+
 def made_up_lines(n: int = 1500) -> Iterator[tuple[str, bool]]:
     """Lines with one value each, and whether it is a secret: random characters, or anything that is called a password."""
     rng = random.Random(0)
@@ -238,14 +250,10 @@ def made_up_lines(n: int = 1500) -> Iterator[tuple[str, bool]]:
             yield f"{word} {quote}{value}{quote} {other}", False
 
 
-def learn_field(texts: list[str]) -> ChainField:
-    runs = []
-    for line, secret in made_up_lines():
-        runs += [(features, np.array([BEGIN if secret else OUTSIDE] * len(places))) for places, features in text_runs(line)]
-    for text in texts:
-        spans = pattern_spans(text)
-        runs += [(features, pattern_tags(places, spans)) for places, features in text_runs(text)]
-    return ChainField(len(token_features("a", 0, 1, [0.0, 0.0]))).fit(runs)
+def learn_field(runs: Iterable[tuple[np.ndarray, np.ndarray]]) -> ChainField:
+    """The field learned from tagged runs of real texts and from made-up lines."""
+    made_up = [(features, np.array([BEGIN if secret else OUTSIDE] * len(places))) for line, secret in made_up_lines() for places, features in text_runs(line)]
+    return ChainField(len(token_features("a", 0, 1, [0.0, 0.0]))).fit([*made_up, *runs])
 
 
 def secret_spans(text: str, field: ChainField) -> list[Span]:
@@ -259,14 +267,28 @@ def secret_spans(text: str, field: ChainField) -> list[Span]:
                 learned.append(("learned", start, end))
             elif tag == INSIDE:
                 learned[-1] = ("learned", learned[-1][1], end)
-    return ordered(spans + [s for s in learned if not any(b <= s[1] and s[2] <= e for _, b, e in spans)])
+    # Spans are in order, so of those that begin at or before a learned one the furthest end tells whether any covers it.
+    starts, reach = [start for _, start, _ in spans], list(accumulate((end for *_, end in spans), max, initial=0))
+    return ordered(spans + [s for s in learned if s[2] > reach[bisect_right(starts, s[1])]])
 
 
 def field_for(docs: DataFrame) -> ChainField:
-    """The field learned from about ``SAMPLE_DOCUMENTS`` documents, chosen by hash."""
+    """The field learned from about ``SAMPLE_DOCUMENTS`` documents, chosen by hash.
+
+    Tasks turn them into tagged runs, of which at most ``SAMPLE_RUNS`` reach the driver.
+    """
     share = SAMPLE_DOCUMENTS / max(1, docs.count())
-    chosen = docs.where(F.abs(F.xxhash64("doc_id", F.length("text")) % 1_000_000) < share * 1_000_000)
-    return learn_field([r["text"] or "" for r in chosen.select("text").limit(2 * SAMPLE_DOCUMENTS).toLocalIterator()])
+    chosen = docs.where(F.abs(F.xxhash64("doc_id", F.length("text")) % 1_000_000) < share * 1_000_000).select("text")
+
+    def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            runs = [run for text in batch.column("text").to_pylist() for run in tagged_runs(text or "")]
+            columns = [pa.array([part.tobytes() for part in parts], pa.binary()) for parts in ([f for f, _ in runs], [t.astype(np.int64) for _, t in runs])]
+            yield pa.RecordBatch.from_arrays(columns, names=["features", "tags"])
+
+    runs = chosen.mapInArrow(prepare, "features binary, tags binary").orderBy(F.xxhash64("features", "tags"), "features", "tags").limit(SAMPLE_RUNS).collect()
+    tags = [np.frombuffer(r["tags"], np.int64) for r in runs]
+    return learn_field((np.frombuffer(r["features"]).reshape(len(t), -1), t) for r, t in zip(runs, tags))
 
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -91,17 +91,24 @@ def mix_sources(
     return placed.select("doc_id", "source", "key", "size", "source_size", "target", epochs.cast("int").alias("epochs"), taken)
 
 
-def apply_mix(docs: DataFrame, weights: list[float], **options) -> DataFrame:
+def apply_mix(
+    docs: DataFrame, weights: list[float], seed: int = 17, columns: tuple[str, str, str] = ("doc_id", "source", "text"), **options
+) -> DataFrame:
     """The rows of ``docs``, all columns, each as often as the mix of :func:`mix_sources` takes it.
 
     A source's cut is one key, so documents need not meet the mix's result: each
-    compares its own key.  The document at the cut is taken whole.
+    compares its own key.  The document at the cut is taken whole, and repeated
+    rows share its fate.  Documents without words come as often as whole epochs
+    and the cut say; an empty table stays empty.
     """
     partly = F.when(F.col("taken") > F.col("epochs") * F.col("size"), F.col("key"))
-    cuts = mix_sources(docs, weights, **options).groupBy(F.col("source").alias("_source")).agg(F.max("epochs").alias("_epochs"), F.max(partly).alias("_cut"))
-    rows = docs.withColumn("_key", document_key()).join(F.broadcast(cuts), F.col("source").eqNullSafe(F.col("_source")))
-    copies = F.col("_epochs") + F.coalesce(F.col("_key") <= F.col("_cut"), F.lit(False)).cast("int")
-    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies))).select(docs.columns)
+    mixed = mix_sources(docs, weights, seed=seed, columns=columns, **options)
+    cuts = mixed.groupBy("source").agg(F.max("epochs").alias("epochs"), F.max(partly).alias("cut"))
+    # The table's own columns travel as one, so that no name of theirs can clash.
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(columns[1]).alias("own_source"), document_key(columns, seed).alias("key"))
+    chosen = rows.join(F.broadcast(cuts), F.col("own_source").eqNullSafe(F.col("source")))
+    copies = F.col("epochs") + F.coalesce(F.col("key") <= F.col("cut"), F.lit(False)).cast("int")
+    return chosen.select("row", F.explode(F.array_repeat(F.lit(1), copies))).select("row.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ their first id and their length.
 from __future__ import annotations
 
 import itertools
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,9 +34,10 @@ class SequenceWriter:
     def __init__(self, folder: str, number: int, id_type: pa.DataType, token_type: pa.DataType):
         self.store, self.folder = fs.FileSystem.from_uri(folder)
         self.name = f"tokens-{number:06d}"
+        self.draft = f"{self.folder}/_{self.name}-{uuid.uuid4().hex}"  # attempts of the same task may run side by side
         self.id_type, self.token_type = id_type, token_type
         self.schema = pa.schema({"ids": pa.list_(token_type, SEQUENCE), "mask": pa.list_(pa.bool_(), SEQUENCE)})
-        self.out = self.store.open_output_stream(f"{self.folder}/_{self.name}.arrow")
+        self.out = self.store.open_output_stream(f"{self.draft}.arrow")
         self.file = pa.ipc.new_file(self.out, self.schema)
         self.waiting: list[np.ndarray] = []
         self.n_waiting = self.total = 0
@@ -68,10 +70,10 @@ class SequenceWriter:
         self.file.close()
         self.out.close()
         index = pa.table({"doc_id": pa.array(self.ids, self.id_type), "start": pa.array(self.starts, pa.int64()), "n_tokens": pa.array(self.lengths, pa.int64())})
-        with self.store.open_output_stream(f"{self.folder}/_{self.name}.index") as out, pa.ipc.new_file(out, index.schema) as writer:
+        with self.store.open_output_stream(f"{self.draft}.index") as out, pa.ipc.new_file(out, index.schema) as writer:
             writer.write_table(index)
         for kind in ("index", "arrow"):
-            self.store.move(f"{self.folder}/_{self.name}.{kind}", f"{self.folder}/{self.name}.{kind}")
+            self.store.move(f"{self.draft}.{kind}", f"{self.folder}/{self.name}.{kind}")
 
 
 def _open(uri: str) -> pa.ipc.RecordBatchFileReader:
