@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.llm.common import read_table
+from ledgerlight.llm.text_labels import label_texts, learn_labels, page_text
 
 #: Rules of the pages query: host, slash and start of the path.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -110,11 +111,13 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], is_bad: Column, id_col:
     )
 
 
-def mostly_symbols(html: Column) -> Column:
-    """Label of a page by its own markup: bad where more than one character in 50 is a symbol that prose hardly uses."""
-    return 50 * (F.length(html) - F.length(F.translate(html, "*$%#|~^", ""))) > F.length(html)
-
-
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page of the crawl by its url."""
-    return judge_urls(read_table(spark, data_dir, "pages"), RULES, mostly_symbols(F.col("html")))
+    """Allow or block every page of the crawl by its url.
+
+    Pages are labelled by a classifier that learned from the labelled
+    documents: bad are those of low quality and toxic ones.
+    """
+    docs, labels, pages = (read_table(spark, data_dir, name) for name in ("documents", "labels", "pages"))
+    classifier = learn_labels(docs, labels, (F.col("quality") == 0) | (F.col("toxic") == 1))
+    labelled = label_texts(pages.select("page_id", "url", "html"), page_text(F.col("html")), classifier)
+    return judge_urls(labelled.select("row.page_id", "row.url", "bad"), RULES, F.col("bad"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from ledgerlight.llm import chat_format, neighbours, url_filter
+from ledgerlight.llm import chat_format, neighbours, text_labels, url_filter
 
 
 def test_neighbours_reach_recall_and_skip_unusable_vectors(spark):
@@ -85,6 +85,33 @@ def test_bad_branch_far_down_a_path_is_blocked(spark):
     assert all(r.template.split("/")[6] == "spam" for r in got if r.verdict == "block")
 
 
+def test_labelled_documents_teach_which_pages_are_bad(spark, tmp_path):
+    # Made-up texts: good and bad ones share most of their words.
+    rng = np.random.default_rng(8)
+
+    def text(bad):
+        words = [*rng.choice([f"w{i}" for i in range(60)], 30), *rng.choice(["rubbish", "nonsense"] if bad else ["garden", "music"], 3)]
+        return " ".join(rng.permutation(words))
+
+    docs = [(i, text(i % 3 == 0), "x") for i in range(300)] + [(None, "rubbish", "x"), (900, None, "x")]
+    labels = [(i, int(i % 6 != 0), int(i % 6 == 3)) for i in range(200)] + [(900, 1, 0), (901, None, None), (None, 0, 0), (5000, 0, 1)]
+    pages = [(i, f"https://h.org/{'low' if i < 80 else 'high'}/{i}", f"<script>garden</script><nav>rubbish</nav><p class='music'>{text(i < 80)}</p>", True) for i in range(240)]
+    pages += [(500, "https://h.org/low/x", None, True), (501, None, "<p>rubbish</p>", None)]
+    spark.createDataFrame(docs, "doc_id long, text string, label string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame(pages, "page_id long, url string, html string, bad boolean").write.parquet(f"{tmp_path}/pages.parquet")
+
+    documents, known = (spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in ("documents", "labels"))
+    classifier = text_labels.learn_labels(documents, known, (F.col("quality") == 0) | (F.col("toxic") == 1))
+    unseen = text_labels.label_texts(documents.where("doc_id between 200 and 299"), F.col("text"), classifier).collect()
+    assert sum(r.bad == (r.row.doc_id % 3 == 0) for r in unseen) >= 95
+    got = url_filter.page_verdicts(spark, str(tmp_path)).collect()
+    assert {r.page_id for r in got if r.verdict == "block"} == {*range(80), 500}
+    assert len(got) == len(pages)
+    assert text_labels.learn_labels(documents, known.limit(0), F.col("toxic") == 1) is None
+    assert {r.bad for r in text_labels.label_texts(documents, F.col("text"), None).collect()} == {None}
+
+
 def test_conversations_read_back(spark, tokenizer_dir):
     # Made-up turns, among them markers of the template itself.
     turns = [
