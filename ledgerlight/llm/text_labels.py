@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 SAMPLE_LABELS, BUCKETS = 20_000, 1 << 16
 #: Documents that must hold a word before it counts: rarer ones say nothing about other texts.
 LEAST_DOCUMENTS = 10
+#: Partitions of the sample.
+PARTITIONS = 8
 
 
 def words_and_symbols(text: Column) -> Column:
@@ -40,7 +42,9 @@ def learn_labels(docs: DataFrame, labels: DataFrame, is_bad: Column) -> Pipeline
     sample = known.orderBy(F.xxhash64("labelled"), "labelled", "label").limit(SAMPLE_LABELS)
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("labelled"))
     hashing = HashingTF(numFeatures=BUCKETS, inputCol="words", outputCol="counts")
-    counted = hashing.transform(texts.select("label", words_and_symbols(F.col("text")).alias("words"))).select("label", "counts").checkpoint()
+    counted = hashing.transform(texts.select("label", words_and_symbols(F.col("text")).alias("words"))).select("label", "counts")
+    # The sample is bounded, however many tasks read the documents; every step of the regression runs once per partition.
+    counted = counted.repartition(PARTITIONS).checkpoint()
     if counted.isEmpty():
         return None
     rarity = IDF(minDocFreq=LEAST_DOCUMENTS, inputCol="counts", outputCol="weighted").fit(counted)
