@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerlight.operators import anomaly as an
 from ledgerlight.operators import isolation_forest as iso
-from ledgerlight.plans import anomaly, anomaly_sql
+from ledgerlight.plans import anomaly, anomaly_sql, batches
 from tests.conftest import assert_same_rows, duck_rows
 
 
@@ -85,6 +86,20 @@ def test_local_and_spark_forests_share_path_rules():
     assert s.argmin() == 3 and np.all((s > -1) & (s < 0))
 
 
+def test_trees_grown_together_are_those_grown_alone():
+    rng = np.random.default_rng(5)
+    for n, psi in ((1, 1), (2, 2), (30, 30), (400, 256)):
+        x = np.column_stack([rng.normal(size=n), rng.integers(0, 3, n), np.ones(n)])
+        alone = []
+        for t in range(12):
+            stream = np.random.default_rng([42, t])
+            pick = np.sort(stream.choice(n, size=psi, replace=False)) if psi < n else np.arange(n)
+            alone += [(t, *node) for node in iso.grow_tree(x[pick], stream, int(np.ceil(np.log2(psi))))]
+        together = iso.grow_forest_local(x, 12, psi, 42)
+        shapes = [sorted(zip(f["tree"], f["depth"], f["feature"], f["threshold"], f["size"], strict=True)) for f in (pd.DataFrame(alone, columns=together.columns), together)]
+        assert shapes[0] == shapes[1]
+
+
 def test_c_of_small_sizes():
     assert list(iso.average_path([0, 1, 2])) == [0.0, 0.0, 1.0]
     assert abs(iso.average_path([256])[0] - (2 * (np.log(255) + 0.5772156649) - 2 * 255 / 256)) < 1e-12
@@ -97,6 +112,11 @@ def test_per_batch_fits_are_independent(spark, data_dir):
         assert r.f <= int(0.05 * (r.n - 1)) + 1
 
 
+def test_requests_share_the_tasks(spark, data_dir):
+    for job in (anomaly.detect_anomalies_per_batch, batches.segment_each_batch):
+        assert job(spark, data_dir).select(F.input_file_name()).distinct().count() > 1  # every task writes a file
+
+
 def test_threshold_ties_flag_nothing(spark):
     df = spark.createDataFrame([(i, 0.25) for i in range(50)], "transaction_id long, raw_score double")
     flagged, q = an.apply_threshold(df, 0.05)
