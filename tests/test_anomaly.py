@@ -86,6 +86,18 @@ def test_local_and_spark_forests_share_path_rules():
     assert s.argmin() == 3 and np.all((s > -1) & (s < 0))
 
 
+def test_leaf_lookup_gives_the_scores_of_the_walk():
+    rng = np.random.default_rng(3)
+    x = np.column_stack([rng.lognormal(4, 2, 1500), rng.integers(0, 24, 1500), np.zeros(1500)]).round(1)
+    forest = iso.Forest(iso.grow_forest_local(x[:900], 40, 256, 42), 256, 40, 42, ["a", "b", "c"])
+    # Values on a threshold belong to its right side.
+    on_edges = np.column_stack([forest.nodes["threshold"].to_numpy()] * 3)
+    for rows in (x, on_edges, x[:0]):
+        assert np.array_equal(iso.LeafIndex(forest.arrays(), 3).scores(rows), iso.path_scores(rows, forest.arrays()))
+    empty = iso.Forest(forest.nodes[:0], 0, 40, 42, ["a", "b", "c"])
+    assert np.isnan(iso.LeafIndex(empty.arrays(), 3).scores(x[:2])).all()
+
+
 def test_trees_grown_together_are_those_grown_alone():
     rng = np.random.default_rng(5)
     for n, psi in ((1, 1), (2, 2), (30, 30), (400, 256)):
