@@ -139,3 +139,17 @@ def test_top_factors_are_the_largest_importances(spark, data_dir):
     assert [x for _, _, x in factors] == sorted((x for _, _, x in factors), reverse=True)
     quality = churn.churn_holdout_quality(spark, data_dir).first()
     assert quality.customers > quality.churners > 0 and quality.auc > 0.6 and 0.5 < quality.accuracy <= 1
+
+
+def test_training_partitions_do_not_grow_with_the_table(spark, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def fit(self, data):
+        raise Seen(data.rdd.getNumPartitions())
+
+    monkeypatch.setattr(ch.RandomForestClassifier, "fit", fit)
+    rows = spark.range(500).selectExpr("id customer_id", "30L age", "id tenure_months", "1.5D monthly_usage_gb", "2L support_tickets", "'basic' plan_type", "id % 2 churned")
+    with pytest.raises(Seen) as seen:
+        ch.train(rows.repartition(90))
+    assert seen.value.args[0] <= 2 * spark.sparkContext.defaultParallelism
