@@ -36,6 +36,8 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Lower-cased; they count in any case.
 BOOLEAN_VALUES = ["true", "false"]
 
+#: Text whose fields a task holds before it hands them on (a single file may be longer).
+PART_CHARACTERS = 4 << 20
 PARSED_SCHEMA = "upload_id string, filename string, status string, error string, row int, fields array<string>"
 
 
@@ -77,13 +79,18 @@ def tokenize(content: str) -> tuple[str, str | None, list[str] | None, list[list
 
 
 def _parse_partition(batches):
+    columns = ["upload_id", "filename", "status", "error", "row", "fields"]
     for pdf in batches:
-        out = []
+        out, size = [], 0
         for uid, name, content in zip(pdf["upload_id"], pdf["filename"], pdf["content"]):
+            if size >= PART_CHARACTERS:
+                yield pd.DataFrame(out, columns=columns)
+                out, size = [], 0
+            size += len(content or "")
             status, error, header, rows = tokenize(content)
             out.append((uid, name, status, error, -1, header))
             out.extend((uid, name, status, error, i, r) for i, r in enumerate(rows))
-        yield pd.DataFrame(out, columns=["upload_id", "filename", "status", "error", "row", "fields"])
+        yield pd.DataFrame(out, columns=columns)
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:

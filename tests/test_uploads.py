@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlight.operators import uploads as up
 from ledgerlight.plans import uploads
 from ledgerlight.sources.analysis_store import AnalysisStore
-from ledgerlight.sources.csv_upload import MISSING_TOKENS, parse_uploads, tokenize
+from ledgerlight.sources.csv_upload import MISSING_TOKENS, _parse_partition, parse_uploads, tokenize
 
 # Made-up upload contents for the tests, including broken files.
 FILES = {
@@ -186,3 +186,9 @@ def test_findings_name_their_columns_and_figures(spark):
     got = [(r.upload_id, r.seq, r.kind, r.columns, r.correlation) for r in found]
     assert got == [("all", 1, "high_missing", "gap", None), ("all", 2, "correlation", "a, b", 1.0), ("none", 1, "clean", "", None)]
     assert found[0].message.endswith("gap 50.0%") and found[1].message.endswith("a and b: 1.0")
+
+
+def test_parsed_files_are_handed_on_in_parts():
+    files = pd.DataFrame([(f"u{i}", "f.csv", "a\n" + "x" * 2_000_000) for i in range(9)], columns=["upload_id", "filename", "content"])
+    parts = list(_parse_partition(iter([files])))
+    assert len(parts) == 3 and pd.concat(parts)["upload_id"].tolist() == [f"u{i}" for i in range(9) for _ in range(2)]
