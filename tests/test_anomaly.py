@@ -157,3 +157,8 @@ def test_summary_by_country_adds_up(spark, data_dir):
 def test_matches_reference_sql(spark, request, job, sql, folder):
     d = request.getfixturevalue(folder)
     assert_same_rows(job(spark, d).collect(), duck_rows(sql, d), rel=1e-12)
+
+
+def test_scores_are_stored_as_columns(spark, small_dir):
+    scored, _ = an.fit_and_score(anomaly.transactions(spark, small_dir))
+    assert "raw_score" in spark.read.parquet(*scored.inputFiles()).columns
