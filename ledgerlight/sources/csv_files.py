@@ -12,7 +12,7 @@ file can't tell by itself whether its first line begins a record.  Two passes se
 
 The parsed fields are written to the shared folder as text columns, so later
 passes read columns instead of parsing again.  One aggregate then picks each column's kind (numeric when every present field is a decimal
-number, boolean when every field is True or False, else text).
+number, boolean when every field is True or False, else text), and the columns are written once more in their types.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.session import new_work_path
+from ledgerlight.session import new_work_path, stored
 from ledgerlight.sources.csv_upload import BOOLEAN_VALUES, DECIMAL_NUMBER, MISSING_TOKENS, unique_names
 
 INTEGER_NUMBER = r"^[+-]?[0-9]+$"
@@ -36,6 +36,8 @@ INTEGER_NUMBER = r"^[+-]?[0-9]+$"
 FIELD = re.compile(r'(?:"(?:[^"]++|"")*+("?)[^,]*+|[^,]*+)(?:,|\Z)')
 #: Lines that a task parses at a time.
 CHUNK_LINES = 5_000
+#: Rows that are looked at first for fields that rule out a column's kinds.
+FIRST_ROWS = 1_000
 
 
 def open_after(line: str, is_open: bool) -> bool:
@@ -54,9 +56,17 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], Iterator[str]]]:
     """Byte ranges with their lines, in the order in which they come."""
-    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-    for place, own in groupby(rows, key=lambda row: row[:2]):
-        yield place, (row[2].decode("utf-8", "replace") for row in own)
+
+    def parts() -> Iterator[tuple[tuple[str, int], list[bytes]]]:
+        for batch in batches:
+            file, start, line = batch.columns
+            if batch.num_rows and file[0] == file[-1] and start[0] == start[-1]:  # ranges come one after the other, so it is one
+                yield (file[0].as_py(), start[0].as_py()), line.to_pylist()
+            else:
+                yield from (((f, s), [text]) for f, s, text in zip(file.to_pylist(), start.to_pylist(), line.to_pylist()))
+
+    for place, own in groupby(parts(), key=lambda part: part[0]):
+        yield place, (text.decode("utf-8", "replace") for _, lines in own for text in lines)
 
 
 def _quote_effects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,7 +191,8 @@ def read_text_columns(spark: SparkSession, path: str) -> DataFrame:
         text, header = _header(lines)
     except ValueError as error:
         raise ValueError(f"{path}: {error}") from None
-    effects = lines.mapInArrow(_quote_effects, "file string, start long, outside boolean, inside boolean, ends boolean")
+    # Lines without quotes leave the state as it is.
+    effects = lines.where("contains(line, X'22')").mapInArrow(_quote_effects, "file string, start long, outside boolean, inside boolean, ends boolean")
     begun = open_records(effects.where("outside or not inside or ends").collect())
     if any(open_since[-1] is not None for _, open_since in begun.values()):
         raise ValueError(f"{path}: unparseable: a quote is never closed")
@@ -216,25 +227,23 @@ def read_csv(spark: SparkSession, path: str, missing_tokens: list[str] = MISSING
     named = read_text_columns(spark, path)
     header, text = named.columns, named.toDF(*[f"c{i}" for i in range(len(named.columns))])
     cleaned = text.select(*[F.when(~F.col(c).isin(missing_tokens), F.col(c)).alias(c) for c in text.columns])
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(map(F.col, text.columns)):
-        aggs += [
-            F.count(c).alias(f"p{i}"),
-            F.count_if(c.rlike(DECIMAL_NUMBER)).alias(f"d{i}"),
-            F.count_if(c.rlike(INTEGER_NUMBER)).alias(f"i{i}"),
-            F.count_if(F.lower(c).isin(BOOLEAN_VALUES)).alias(f"b{i}"),
-        ]
-    stats = cleaned.agg(*aggs).first()
+    fits = {}
+    for c in text.columns:
+        fits |= {f"decimal_{c}": F.col(c).rlike(DECIMAL_NUMBER), f"integer_{c}": F.col(c).rlike(INTEGER_NUMBER), f"boolean_{c}": F.lower(c).isin(BOOLEAN_VALUES)}
+    # One field that does not fit rules a kind out, and the first rows hold one for most; only the other kinds are tried on all rows.
+    few = cleaned.limit(FIRST_ROWS).agg(*[F.count_if(~fit).alias(kind) for kind, fit in fits.items()]).first()
+    open_kinds = [F.count_if(~fit).alias(kind) for kind, fit in fits.items() if not few[kind]]
+    stats = cleaned.agg(F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(c) for c in text.columns], *open_kinds).first().asDict()
     if stats["rows"] == 0:
         raise ValueError(f"{path}: no data rows")
     typed = []
-    for i, (c, name) in enumerate(zip(map(F.col, text.columns), header)):
-        present, rows = stats[f"p{i}"], stats["rows"]
-        if stats[f"d{i}"] == present:
-            whole = stats[f"i{i}"] == present and present == rows
-            typed.append(c.try_cast("bigint" if whole else "double").alias(name))
-        elif stats[f"b{i}"] == present and present == rows:
-            typed.append((F.lower(c) == "true").alias(name))
+    for c in text.columns:
+        full = stats[c] == stats["rows"]
+        if stats.get(f"decimal_{c}") == 0:
+            whole = full and stats.get(f"integer_{c}") == 0
+            typed.append(F.col(c).try_cast("bigint" if whole else "double").alias(c))
+        elif full and stats.get(f"boolean_{c}") == 0:
+            typed.append((F.lower(c) == "true").alias(c))
         else:
-            typed.append(c.alias(name))
-    return cleaned.select(*typed)
+            typed.append(F.col(c))
+    return stored(cleaned.select(*typed), "csv-typed").toDF(*header)

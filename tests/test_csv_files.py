@@ -66,3 +66,13 @@ def test_empty_and_unparseable_files_raise(spark, small_ranges, tmp_path, text):
     path.write_text(text)
     with pytest.raises(ValueError, match="broken.csv"):
         csv_files.read_csv(spark, str(path))
+
+
+def test_columns_are_stored_in_their_types(spark, tmp_path):
+    # The last row decides the kinds of late and flag, long after the first rows that are looked at.
+    lines = [f"{i},{i},true,x{i}" for i in range(3000)] + ["3000,2.5,maybe,"]
+    (tmp_path / "made up.csv").write_text("\n".join(["n,late,flag,text", *lines]))
+    df = csv_files.read_csv(spark, str(tmp_path / "made up.csv"))
+    types = ["bigint", "double", "string", "string"]
+    assert [t for _, t in df.dtypes] == [t for _, t in spark.read.parquet(*df.inputFiles()).dtypes] == types
+    assert df.where("n = 3000").first()[:] == (3000, 2.5, "maybe", None) and df.count() == 3001
