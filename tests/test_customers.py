@@ -52,3 +52,13 @@ def test_latest_verdict_of_each_flagged_transaction_counts(spark):
 def test_reviews_of_the_feed(spark, small_dir):
     row = anomaly.anomaly_screening_quality(spark, small_dir).first()
     assert row.flagged_fraud <= min(row.flagged_reviewed, row.confirmed_fraud) and row.recall == pytest.approx(row.flagged_fraud / row.confirmed_fraud)
+
+
+def test_only_reviewed_transactions_are_scored_for_the_verdicts(spark, small_dir, monkeypatch):
+    scored, score = [], anomaly.an.score_with_model
+    monkeypatch.setattr(anomaly.an, "score_with_model", lambda model, tx, keep=None: scored.append(tx) or score(model, tx, keep))
+    row = anomaly.anomaly_screening_quality(spark, small_dir).first()
+    assert row.reviewed_transactions <= scored[0].count() < anomaly.transactions(spark, small_dir).count()
+    monkeypatch.undo()
+    flags = anomaly.screened(spark, small_dir)
+    assert row == screening_quality(flags, anomaly.tables.read_distinct(spark, small_dir, "fraud_reviews")).first()
