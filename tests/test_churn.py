@@ -153,3 +153,12 @@ def test_training_partitions_do_not_grow_with_the_table(spark, monkeypatch):
     with pytest.raises(Seen) as seen:
         ch.train(rows.repartition(90))
     assert seen.value.args[0] <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_training_keeps_no_table_per_level_of_the_trees(spark, monkeypatch):
+    kept = []
+    fit = ch.RandomForestClassifier.fit
+    monkeypatch.setattr(ch.RandomForestClassifier, "fit", lambda self, data: kept.append(self.getCacheNodeIds()) or fit(self, data))
+    rows = spark.range(400).selectExpr("id customer_id", "20 + id % 50 age", "id % 70 tenure_months", "1.5D * (id % 9) monthly_usage_gb", "id % 8 support_tickets", "'basic' plan_type", "int(id % 8 > 5) churned")
+    model = ch.train(rows, max_depth=3, num_trees=20)
+    assert kept == [False] and model.factors()[0][1] == "support_tickets"
