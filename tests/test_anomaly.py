@@ -162,3 +162,23 @@ def test_matches_reference_sql(spark, request, job, sql, folder):
 def test_scores_are_stored_as_columns(spark, small_dir):
     scored, _ = an.fit_and_score(anomaly.transactions(spark, small_dir))
     assert "raw_score" in spark.read.parquet(*scored.inputFiles()).columns
+
+
+def test_a_new_model_scores_the_transactions_once(spark, tmp_path, monkeypatch):
+    """Made-up transactions, some delivered twice."""
+    rows = spark.range(600).selectExpr(
+        "id % 500 as transaction_id", "id % 50 as customer_id", "cast(id % 500 * id % 97 as double) as amount", "id % 500 % 24 as hour_of_day",
+        "id % 500 % 7 as day_of_week", "'retail' as merchant_category", "if(id % 500 % 3 = 0, 'DE', null) as country",
+        "timestamp_ntz'2026-01-01 00:00:00' as created_at", "cast(null as string) as memo",
+    )
+    rows.dropDuplicates(["transaction_id"]).union(rows.dropDuplicates(["transaction_id"]).limit(100)).write.parquet(f"{tmp_path}/transactions.parquet")
+    passes, score = [], anomaly.an.iso.score
+    monkeypatch.setattr(anomaly.an.iso, "score", lambda *args: passes.append(1) or score(*args))
+
+    def flags():
+        found = anomaly.screened(spark, str(tmp_path), keep=["customer_id"])
+        return sorted(map(tuple, found.select("transaction_id", "customer_id", "anomaly_score", "is_anomaly").collect()))
+
+    first = flags()
+    assert len(passes) == 1 and len(first) == 500 and any(r[3] for r in first)
+    assert flags() == first and len(passes) == 2
