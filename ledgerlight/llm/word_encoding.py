@@ -13,12 +13,19 @@ import os
 import re
 from array import array
 
+import numpy as np
+
 from ledgerlight.llm.common import worker_state
 
 #: Words that a worker process remembers; beyond it the memory is emptied, which costs time, not correctness.
 REMEMBERED_WORDS = 200_000
 #: The same for words with the space before them, of byte-level vocabularies.
 REMEMBERED_PIECES = 800_000
+#: New words that the library encodes as one text.
+JOINED_WORDS = 2_000
+
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
 
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # Runs of ASCII letters and of common punctuation stand alone in most vocabularies.  Such a run ends only before a character
@@ -55,17 +62,37 @@ class SpacedEncoder:
         self.typecode = typecode
         self.after_space: dict[str, bytes | None] = {}
         self.verbatim: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.has_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.has_space[[i for piece, i in vocabulary.items() if SPACE in piece]] = True
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         return [array(self.typecode, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
+    def _spaced_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word with a space before it; the words hold no space and neither start nor end with white space.
+
+        Many words are encoded as one text, which costs less than as many texts.
+        Only the first id of a word holds a space, so these ids part the words again.
+        """
+        groups = [words[i : i + JOINED_WORDS] for i in range(0, len(words), JOINED_WORDS)]
+        found: list[bytes] = []
+        for group, whole in zip(groups, self._ids([" " + " ".join(g) for g in groups])):
+            firsts = np.flatnonzero(self.has_space[np.frombuffer(whole, self.typecode)])
+            if len(firsts) == len(group):
+                cuts = [*(firsts * array(self.typecode).itemsize).tolist(), len(whole)]
+                found += [whole[a:b] for a, b in zip(cuts, cuts[1:])]
+            else:  # the vocabulary has special strings that take the spaces beside them
+                found += self._ids([" " + w for w in group])
+        return found
+
     def _learn(self, words: set[str], starts: set[str]) -> None:
         if len(self.after_space) + len(self.verbatim) > REMEMBERED_PIECES:
             self.after_space, self.verbatim = {}, {}
-        new = [w for w in words if w not in self.after_space]
+        new = words.difference(self.after_space)
         plain = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
         self.after_space.update(dict.fromkeys(new))
-        self.after_space.update(zip(plain, self._ids([" " + w for w in plain])))
+        self.after_space.update(zip(plain, self._spaced_ids(plain)))
         new = [w for w in starts if w not in self.verbatim]
         self.verbatim.update(zip(new, self._ids(new)))
 

@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from ledgerlight.llm import token_counts, token_files, word_lexicon
 from ledgerlight.llm.word_encoding import SpacedEncoder, encode_words, load_tokenizer, split_parts, splitter
@@ -80,6 +80,22 @@ def test_pieces_encode_like_the_whole(text, tokenizer_dir):
     assert ids == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
 
 
+def test_new_words_are_encoded_together(tokenizer_dir, tmp_path):
+    """Made-up words, among them special strings, also of a vocabulary where these take the space before them."""
+    path, own = f"{tokenizer_dir}/byte_bpe_50k.json", str(tmp_path / "own.json")
+    changed = Tokenizer.from_file(path)
+    changed.add_special_tokens([AddedToken("<mark>", lstrip=True)])
+    changed.save(own)
+    words = [f"w{i}{end}" for i in range(3000) for end in ("", ".\nNext", "é!", "<|endoftext|>")]
+    for file, text in [(path, " ".join(words)), (own, " ".join([*words, "<mark>", "after"]))]:
+        encoder, asked = SpacedEncoder(file), []
+        library = encoder._ids
+        encoder._ids = lambda pieces: asked.append(len(pieces)) or library(pieces)
+        ids = np.frombuffer(encoder.encode([text])[0], np.uint16).tolist()
+        assert ids == Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids
+        assert file == own or sum(asked) < 20
+
+
 def test_word_parts_encode_like_whole_texts(tokenizer_dir):
     """Made-up texts of every kind of border: letters, punctuation, digits, marks, white space and special strings."""
     rng = random.Random(1)
